@@ -41,21 +41,32 @@ def write_box_score_csv(df: DataFrame, table: str, path: str) -> None:
     labelled.write.mode("overwrite").options(**_DIALECT).csv(path)
 
 
+# Marks a quoted empty field ("") while reading, so that it reads back as ''
+# and only an unquoted empty field reads as null.
+_QUOTED_EMPTY = "\u0000"
+
+
 def read_box_score_csv(spark: SparkSession, table: str, path: str) -> DataFrame:
     """Read a headed CSV table back into its typed schema.
 
     Columns are bound by position to the English names; the header line is
-    skipped.
+    skipped. An empty field is null and a quoted empty field ("") is ''.
     """
     columns = SCHEMAS[table]
     as_text = T.StructType([T.StructField(name, T.StringType(), True) for name, _t, _h in columns])
-    raw = spark.read.options(**_DIALECT, multiLine="true", mode="PERMISSIVE").schema(as_text).csv(path)
+    raw = (
+        spark.read.options(**_DIALECT)
+        .options(multiLine="true", mode="PERMISSIVE", emptyValue=_QUOTED_EMPTY)
+        .schema(as_text)
+        .csv(path)
+    )
     typed = []
     for name, dtype, _header in columns:
+        text = F.when(F.col(name) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(name))
         if isinstance(dtype, T.IntegerType):
-            typed.append(parse_int(F.col(name)).alias(name))
+            typed.append(parse_int(text).alias(name))
         elif isinstance(dtype, T.LongType):
-            typed.append(parse_long(F.col(name)).alias(name))
+            typed.append(parse_long(text).alias(name))
         else:
-            typed.append(F.col(name))
+            typed.append(text.alias(name))
     return raw.select(*typed)
