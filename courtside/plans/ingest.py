@@ -60,6 +60,16 @@ def build_outputs(frontier: DataFrame, captures: DataFrame) -> dict[str, DataFra
     heads = frontier_heads(frontier, captures)
     # Parse every 200 page once and keep the (small) result.
     checked = cut_lineage(parse_ok_captures(captures))
+    return outputs_from(heads, checked)
+
+
+def outputs_from(heads: DataFrame, checked: DataFrame) -> dict[str, DataFrame]:
+    """The five output tables from frontier heads and checked (parsed) pages.
+
+    ``heads`` has one row per frontier id with its chosen capture (see
+    ``crawl.frontier_heads``); ``checked`` holds the verdicts of parsed pages
+    keyed by capture id (see ``crawl.parse_ok_captures``).
+    """
     outcomes = cut_lineage(classify(heads, checked))
 
     accepted = outcomes.where(F.col("outcome") == "game").select("game_id", "capture_id")
