@@ -129,7 +129,10 @@ def status_gate(lookup: DataFrame) -> DataFrame:
 
 
 def parse_captures(
-    captures: DataFrame, only_ok: bool = False, min_partitions: int | None = None
+    captures: DataFrame,
+    only_ok: bool = False,
+    min_partitions: int | None = None,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Parse result of every capture with a body (only status 200 ones if ``only_ok``).
 
@@ -143,10 +146,10 @@ def parse_captures(
     keep = F.col("html").isNotNull()
     if only_ok:
         keep = keep & (F.col("status") == 200)
-    bodies = captures.where(keep).select("capture_id", "html")
+    bodies = captures.where(keep).select("capture_id", "html", *carry)
     if bodies.rdd.getNumPartitions() < wanted:
         bodies = bodies.repartition(wanted)
-    return parse_pages(bodies, key="capture_id")
+    return parse_pages(bodies, key="capture_id", carry=carry)
 
 
 def parse_ok_captures(captures: DataFrame, min_partitions: int | None = None) -> DataFrame:

@@ -90,14 +90,19 @@ def _arrow_schema():
     )
 
 
-def parse_pages(pages: DataFrame, key: str = "capture_id", html: str = "html") -> DataFrame:
+def parse_pages(
+    pages: DataFrame, key: str = "capture_id", html: str = "html", carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Raw selector texts of every page with a body, keyed by ``page_key``.
 
-    Only the key and the HTML are sent to Python; a page that the parser
-    cannot read at all gets ``parse_error`` and null fields instead of
-    failing the task.
+    Only the key, the HTML and the ``carry`` columns (passed through
+    unchanged, so that no join is needed afterwards) are sent to Python; a
+    page that the parser cannot read at all gets ``parse_error`` and null
+    fields instead of failing the task.
     """
     package_root = _PACKAGE_ROOT
+    carried_fields = [pages.schema[c] for c in carry]
+    out_schema = T.StructType(PAGE_FIELDS_SCHEMA.fields + carried_fields)
 
     def parse_batches(batches):
         import sys
@@ -121,12 +126,15 @@ def parse_pages(pages: DataFrame, key: str = "capture_id", html: str = "html") -
                     fields = failed_fields(error)
                 fields["page_key"] = k
                 rows.append(fields)
-            yield pa.RecordBatch.from_pylist(rows, schema=schema)
+            parsed = pa.RecordBatch.from_pylist(rows, schema=schema)
+            carried = [batch.column(i) for i in range(2, batch.num_columns)]
+            names = schema.names + batch.schema.names[2:]
+            yield pa.RecordBatch.from_arrays(list(parsed.columns) + carried, names=names)
 
     source = pages.where(F.col(html).isNotNull()).select(
-        F.col(key).cast("long").alias("page_key"), F.col(html)
+        F.col(key).cast("long").alias("page_key"), F.col(html), *carry
     )
-    return source.mapInArrow(parse_batches, PAGE_FIELDS_SCHEMA)
+    return source.mapInArrow(parse_batches, out_schema)
 
 
 def game_id_of_url(url: Column) -> Column:
@@ -485,20 +493,18 @@ def flat_lines(fields: DataFrame) -> DataFrame:
     )
 
 
-def layout_drift(checked: DataFrame, captures: DataFrame) -> DataFrame:
+def layout_drift(checked: DataFrame) -> DataFrame:
     """Failed 200 pages grouped by kind of failure, with when each kind was seen.
 
     Columns: kind, pages, urls (distinct), first_seen, last_seen and an
     example_url. A new kind, or a kind whose last_seen is recent and whose
     count grows, warns that the site's markup has changed.
+    ``checked`` carries each page's ``url`` and ``fetched_at``.
     """
     failed = checked.where(~F.col("teams_ok")).select(
-        F.col("page_key").alias("capture_id"),
-        F.regexp_replace(F.col("detail"), "[0-9]+", "N").alias("kind"),
+        F.regexp_replace(F.col("detail"), "[0-9]+", "N").alias("kind"), "url", "fetched_at"
     )
-    seen = captures.select("capture_id", "url", "fetched_at")
-    joined = failed.join(seen, "capture_id")
-    return joined.groupBy("kind").agg(
+    return failed.groupBy("kind").agg(
         F.count(F.lit(1)).alias("pages"),
         F.approx_count_distinct("url").alias("urls"),
         F.min("fetched_at").alias("first_seen"),

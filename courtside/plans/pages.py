@@ -69,11 +69,9 @@ def referee_slots(spark: SparkSession, folder: str) -> DataFrame:
 
 def _checked_with_ids(spark: SparkSession, folder: str) -> DataFrame:
     captures = page_captures(spark, folder)
-    checked = pages.with_checks(parse_captures(captures, only_ok=True))
-    ids = captures.select(
-        F.col("capture_id").alias("page_key"), pages.game_id_of_url(F.col("url")).alias("game_id")
-    )
-    return checked.join(ids, "page_key")
+    fields = parse_captures(captures, only_ok=True, carry=("url",))
+    with_ids = fields.withColumn("game_id", pages.game_id_of_url(F.col("url"))).drop("url")
+    return pages.with_checks(with_ids)
 
 
 def extract_games(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,12 +102,8 @@ def extract_team_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def flatten_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every player row of every 200 page, with team and expanded values, unvalidated."""
-    captures = page_captures(spark, folder)
-    fields = parse_captures(captures, only_ok=True)
-    ids = captures.select(
-        F.col("capture_id").alias("page_key"), pages.game_id_of_url(F.col("url")).alias("game_id")
-    )
-    return pages.flat_lines(fields.join(ids, "page_key"))
+    fields = parse_captures(page_captures(spark, folder), only_ok=True, carry=("url",))
+    return pages.flat_lines(fields.withColumn("game_id", pages.game_id_of_url(F.col("url"))))
 
 
 def bind_headers(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,6 +116,5 @@ def bind_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_layout_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Pages whose markup no longer fits the extraction, counted by kind of failure."""
-    captures = page_captures(spark, folder)
-    checked = pages.with_checks(parse_captures(captures, only_ok=True))
-    return pages.layout_drift(checked, captures)
+    fields = parse_captures(page_captures(spark, folder), only_ok=True, carry=("url", "fetched_at"))
+    return pages.layout_drift(pages.with_checks(fields))
