@@ -91,18 +91,17 @@ def latest_capture(captures: DataFrame) -> DataFrame:
 
 
 def latest_capture_heads(captures: DataFrame) -> DataFrame:
-    """Like ``latest_capture`` without the body: url, capture_id, status, has_html."""
-    latest = captures.groupBy("url").agg(
-        F.max(
-            F.struct(*_latest_order(), "status", F.col("html").isNotNull().alias("has_html"))
-        ).alias("c")
-    )
+    """Like ``latest_capture`` without the body: url, capture_id, status, fetched_at.
+
+    The body column is not read at all, so choosing captures costs a scan of
+    four narrow columns.
+    """
+    latest = captures.groupBy("url").agg(F.max(F.struct(*_latest_order(), "status")).alias("c"))
     return latest.select(
         "url",
         F.col("c.capture_id").alias("capture_id"),
         F.col("c.status").alias("status"),
         F.col("c.fetched_at").alias("fetched_at"),
-        F.col("c.has_html").alias("has_html"),
     )
 
 
@@ -115,11 +114,9 @@ def frontier_lookup(frontier: DataFrame, captures: DataFrame) -> DataFrame:
 
 
 def frontier_heads(frontier: DataFrame, captures: DataFrame) -> DataFrame:
-    """(game_id, url, capture_id, status, has_html) without page bodies."""
+    """(game_id, url, capture_id, status) without page bodies."""
     latest = latest_capture_heads(captures)
-    return frontier.join(latest, "url", "left").select(
-        "game_id", "url", "capture_id", "status", "has_html"
-    )
+    return frontier.join(latest, "url", "left").select("game_id", "url", "capture_id", "status")
 
 
 def status_gate(lookup: DataFrame) -> DataFrame:
@@ -160,13 +157,16 @@ def parse_ok_captures(captures: DataFrame, min_partitions: int | None = None) ->
 def classify(heads: DataFrame, checked: DataFrame) -> DataFrame:
     """One row per frontier id with its outcome.
 
-    Columns: game_id, capture_id, status, outcome ('game' or 'reject'),
-    error_class (unexpected: no capture or no status; http: status other
-    than 200; parse: a 200 page that any extraction rejects, an empty or
-    missing body included), detail, player_lines and team_lines.
+    ``checked`` has a row for every 200 capture with a body, so a 200
+    capture without one there had no body. Columns: game_id, capture_id,
+    status, outcome ('game' or 'reject'), error_class (unexpected: no
+    capture or no status; http: status other than 200; parse: a 200 page
+    that any extraction rejects, an empty or missing body included),
+    detail, player_lines and team_lines.
     """
     verdicts = checked.select(
         F.col("page_key").alias("capture_id"),
+        F.lit(True).alias("_parsed"),
         "teams_ok",
         F.col("detail").alias("parse_detail"),
         F.when(F.col("teams_ok"), player_line_count(checked)).otherwise(0).alias("_players"),
@@ -182,7 +182,7 @@ def classify(heads: DataFrame, checked: DataFrame) -> DataFrame:
         F.when(F.col("capture_id").isNull(), F.lit("no capture of the page URL"))
         .when(F.col("status").isNull(), F.lit("the fetch got no response"))
         .when(F.col("status") != 200, F.concat(F.lit("HTTP status "), F.col("status").cast("string")))
-        .when(~F.col("has_html"), F.lit("the page has no body"))
+        .when(F.col("_parsed").isNull(), F.lit("the page has no body"))
         .when(~F.coalesce(F.col("teams_ok"), F.lit(False)), F.col("parse_detail"))
     )
     is_game = error.isNull()

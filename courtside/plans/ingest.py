@@ -39,7 +39,7 @@ from courtside.schema import (
     TEAM_SCHEMA,
     TEAM_VALUE_COLUMNS,
 )
-from courtside.workspace import cut_lineage
+from courtside.workspace import cut_lineage, path_exists
 
 OUTPUT_TABLES = ("games", "player_stats", "team_stats", "rejects", "outcomes")
 _SCHEMAS = {
@@ -109,16 +109,9 @@ def run_ingest(ranges: DataFrame, captures: DataFrame, out_dir: str) -> DataFram
     return read_output(ranges.sparkSession, out_dir, "outcomes")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def _stored(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     path = output_path(out_dir, table)
-    if _exists(spark, path):
+    if path_exists(spark, path):
         return read_output(spark, out_dir, table)
     return spark.createDataFrame([], _SCHEMAS[table])
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtside.workspace import path_exists
+
 
 def batch_path(table_dir: str, batch_id: int) -> str:
     return f"{table_dir.rstrip('/')}/batch={batch_id}"
@@ -23,16 +25,9 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(table_dir, batch_id))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def read_changes(spark: SparkSession, table_dir: str, schema) -> DataFrame:
     """Every batch's rows with a ``batch`` column (empty when nothing was written)."""
-    if not _exists(spark, table_dir):
+    if not path_exists(spark, table_dir):
         return spark.createDataFrame([], schema).withColumn("batch", F.lit(0).cast("int"))
     return spark.read.schema(schema).option("basePath", table_dir).parquet(table_dir).select(
         *schema.fieldNames(), F.col("batch").cast("int")

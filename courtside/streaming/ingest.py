@@ -24,8 +24,8 @@ from pyspark.sql import types as T
 
 from courtside.operators.crawl import game_frontier, parse_ok_captures
 from courtside.plans.ingest import OUTPUT_TABLES, _SCHEMAS, outputs_from
-from courtside.streaming.changelog import _exists, batch_path, read_changes, write_batch
-from courtside.workspace import cut_lineage
+from courtside.streaming.changelog import batch_path, read_changes, write_batch
+from courtside.workspace import cut_lineage, path_exists
 
 HEAD_SCHEMA = T.StructType(
     [
@@ -33,27 +33,23 @@ HEAD_SCHEMA = T.StructType(
         T.StructField("url", T.StringType()),
         T.StructField("status", T.IntegerType()),
         T.StructField("fetched_at", T.TimestampType()),
-        T.StructField("has_html", T.BooleanType()),
     ]
 )
 BOOTSTRAP_BATCH = -1
 
 
 def _heads(captures: DataFrame) -> DataFrame:
-    return captures.select(
-        "capture_id", "url", "status", "fetched_at", F.col("html").isNotNull().alias("has_html")
-    )
+    return captures.select("capture_id", "url", "status", "fetched_at")
 
 
 def _latest_heads(heads: DataFrame) -> DataFrame:
     latest = heads.groupBy("url").agg(
-        F.max(F.struct("fetched_at", "capture_id", "status", "has_html")).alias("c")
+        F.max(F.struct("fetched_at", "capture_id", "status")).alias("c")
     )
     return latest.select(
         "url",
         F.col("c.capture_id").alias("capture_id"),
         F.col("c.status").alias("status"),
-        F.col("c.has_html").alias("has_html"),
     )
 
 
@@ -71,12 +67,11 @@ def start_capture_ingest(
     frontier = cut_lineage(game_frontier(ranges))
     pages_schema = None
 
-    if not _exists(spark, batch_path(f"{out_dir}/outcomes", BOOTSTRAP_BATCH)):
+    if not path_exists(spark, batch_path(f"{out_dir}/outcomes", BOOTSTRAP_BATCH)):
         heads = frontier.select(
             "game_id", "url",
             F.lit(None).cast("long").alias("capture_id"),
             F.lit(None).cast("int").alias("status"),
-            F.lit(None).cast("boolean").alias("has_html"),
         )
         empty = parse_ok_captures(captures_stream.sparkSession.createDataFrame([], _capture_schema()))
         _write_outputs(outputs_from(heads, empty), out_dir, BOOTSTRAP_BATCH)
@@ -93,7 +88,7 @@ def start_capture_ingest(
             touched = frontier.join(urls, "url", "left_semi")
             seen = read_changes(spark, f"{out_dir}/_heads", HEAD_SCHEMA).join(urls, "url", "left_semi")
             heads = touched.join(_latest_heads(seen), "url", "left").select(
-                "game_id", "url", "capture_id", "status", "has_html"
+                "game_id", "url", "capture_id", "status"
             )
             parsed = read_changes(spark, f"{out_dir}/_pages", pages_schema).drop("batch")
             parsed = parsed.join(

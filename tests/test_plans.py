@@ -47,3 +47,20 @@ def test_ingest_parses_each_page_once(spark, sf0001, scratch):
         ingest.cut_lineage = original
     # The parse result is materialised once; nothing downstream parses again.
     assert calls[0] == 1 and sum(calls[1:]) == 0
+
+
+def test_choosing_captures_never_reads_page_bodies(spark, sf0001):
+    from courtside.operators import crawl
+    from courtside.sources.tables import crawl_ranges, page_captures
+
+    heads = crawl.frontier_heads(crawl.game_frontier(crawl_ranges(spark, sf0001)), page_captures(spark, sf0001))
+    scans = [line for line in _plan(heads).splitlines() if "FileScan" in line and "page_captures" in line]
+    assert scans and all("html" not in line for line in scans)
+
+
+def test_status_filter_reaches_the_scan(spark, sf0001):
+    from courtside.operators import crawl
+    from courtside.sources.tables import page_captures
+
+    plan = _plan(crawl.parse_captures(page_captures(spark, sf0001), only_ok=True))
+    assert "EqualTo(status,200)" in plan and "IsNotNull(html)" in plan
