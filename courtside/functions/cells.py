@@ -20,6 +20,12 @@ UNICODE_SPACE = (
     "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x85\\xA0\\u1680\\u2000-\\u200A"
     "\\u2028\\u2029\\u202F\\u205F\\u3000]"
 )
+# The same 29 characters as a plain string, for trimming without a regex.
+UNICODE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 ACUTE_ACCENT = "´"
 INTEGER_PATTERN = "^[+-]?[0-9]+$"
@@ -27,7 +33,7 @@ INTEGER_PATTERN = "^[+-]?[0-9]+$"
 
 def strip_text(text: Column) -> Column:
     """Remove leading and trailing Unicode white space; inner space is kept."""
-    return F.regexp_replace(text, f"^{UNICODE_SPACE}+|{UNICODE_SPACE}+\\z", "")
+    return F.btrim(text, F.lit(UNICODE_SPACE_CHARS))
 
 
 def normalize_apostrophe(text: Column) -> Column:

@@ -33,10 +33,19 @@ _DIALECT = {
 }
 
 
-def write_box_score_csv(df: DataFrame, table: str, path: str) -> None:
+def write_box_score_csv(df: DataFrame, table: str, path: str, min_files: int | None = None) -> None:
     """Write ``df`` (one of games, player_stats, team_stats) as headed CSV,
-    replacing earlier output at ``path``."""
+    replacing earlier output at ``path``.
+
+    Files are read back one task per file (line breaks may sit inside
+    quoted fields), so an input with fewer splits than ``min_files``
+    (default: the session's parallelism) is first spread round-robin; large
+    inputs already write one file per split and are not reshuffled.
+    """
     columns = SCHEMAS[table]
+    wanted = min_files or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < wanted:
+        df = df.repartition(wanted)
     labelled = df.select(*[F.col(name).alias(header) for name, _t, header in columns])
     labelled.write.mode("overwrite").options(**_DIALECT).csv(path)
 
