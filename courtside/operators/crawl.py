@@ -241,3 +241,41 @@ def capture_retry_list(heads: DataFrame, captures: DataFrame) -> DataFrame:
         F.col("status").alias("last_status"),
         F.coalesce(F.col("attempts"), F.lit(0)).cast("long").alias("attempts"),
     )
+
+
+# The same results stated in SQL over views of the stored tables, for tests.
+_LISTED_SQL = """
+SELECT range_id, url_base, unnest(range(first_id, end_id)) AS game_id
+FROM crawl_ranges WHERE end_id > first_id
+"""
+
+GAME_FRONTIER_SQL = f"""
+SELECT game_id, url_base || CAST(game_id AS VARCHAR) AS url
+FROM (SELECT game_id, arg_min(url_base, range_id) AS url_base FROM ({_LISTED_SQL}) GROUP BY game_id)
+"""
+
+LATEST_CAPTURE_SQL = """
+SELECT url, capture_id, status, fetched_at, html FROM (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, capture_id DESC) AS n
+  FROM page_captures
+) WHERE n = 1
+"""
+
+FRONTIER_LOOKUP_SQL = f"""
+SELECT f.game_id, f.url, c.capture_id, c.status, c.html
+FROM ({GAME_FRONTIER_SQL}) f LEFT JOIN ({LATEST_CAPTURE_SQL}) c ON f.url = c.url
+"""
+
+STATUS_GATE_SQL = f"""
+SELECT game_id, status, coalesce(capture_id IS NOT NULL AND status = 200, false) AS accepted
+FROM ({FRONTIER_LOOKUP_SQL})
+"""
+
+CAPTURE_RETRY_LIST_SQL = f"""
+SELECT l.game_id, l.url, l.status AS last_status, coalesce(a.n, 0) AS attempts
+FROM ({FRONTIER_LOOKUP_SQL}) l
+LEFT JOIN (SELECT url, count(*) AS n FROM page_captures GROUP BY url) a ON l.url = a.url
+WHERE l.capture_id IS NULL OR l.status IS NULL OR l.status <> 200
+"""
+
+PAGE_SCAN_SQL = "SELECT capture_id, url, status, fetched_at, html FROM page_captures"

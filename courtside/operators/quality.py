@@ -75,3 +75,54 @@ def player_name_variants(lines: DataFrame) -> DataFrame:
     return per_key.where(F.col("variants") > 1).select(
         "name_key", F.col("variants").cast("long"), F.col("lines").cast("long")
     )
+
+
+def _int_list_sql(column: str) -> str:
+    parts = f"string_split({column}, ',')"
+    return (
+        f"CASE WHEN list_bool_and(list_transform({parts}, lambda x: regexp_full_match(x, '[+-]?[0-9]+')))"
+        f" THEN list_transform({parts}, lambda x: CAST(x AS INTEGER)) END"
+    )
+
+
+TYPED_GAMES_SQL = f"""
+SELECT game_id,
+       CASE WHEN regexp_full_match(played_at, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} - [0-9]{{2}}:[0-9]{{2}}')
+            THEN try_strptime(played_at, '%d/%m/%Y - %H:%M') END AS played_at,
+       {_int_list_sql("home_periods")} AS home_periods,
+       {_int_list_sql("away_periods")} AS away_periods
+FROM game_log
+"""
+
+
+def _pct_sql(column: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({column}, '[0-9]+,[0-9]')"
+        f" THEN TRY_CAST(replace({column}, ',', '.') AS DECIMAL(4,1)) END AS {column}"
+    )
+
+
+TYPED_PLAYER_LINES_SQL = f"""
+SELECT game_id, team, player,
+       CASE WHEN regexp_full_match(minutes, '[0-9]+:[0-5][0-9]')
+            THEN TRY_CAST(TRY_CAST(split_part(minutes, ':', 1) AS BIGINT) * 60
+                          + CAST(split_part(minutes, ':', 2) AS BIGINT) AS INTEGER) END AS seconds,
+       {", ".join(_pct_sql(c) for c in PERCENT_COLUMNS)}
+FROM player_box
+"""
+
+# Unicode white space as an RE2 character class (the same 29 characters).
+_SPACE_RE2 = (
+    "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
+    "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+)
+_NAME_KEY_SQL = (
+    "upper(regexp_replace(regexp_replace(replace(player, chr(180), chr(39)), "
+    f"'^{_SPACE_RE2}+|{_SPACE_RE2}+$', '', 'g'), '{_SPACE_RE2}+', ' ', 'g'))"
+)
+
+PLAYER_NAME_VARIANTS_SQL = f"""
+SELECT name_key, count(DISTINCT player) AS variants, count(*) AS lines
+FROM (SELECT {_NAME_KEY_SQL} AS name_key, player FROM player_box WHERE player IS NOT NULL)
+GROUP BY name_key HAVING count(DISTINCT player) > 1
+"""

@@ -8,7 +8,6 @@ checkpoint directory and return what they wrote, read back or counted.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from courtside.operators import approx, players, quality, referees, teams
 from courtside.schema import EXPORT_TABLES
