@@ -213,7 +213,8 @@ def page_fields(html: str) -> dict:
     }
 
 
-def failed_fields(error: Exception) -> dict:
+def empty_fields() -> dict:
+    """The fields of a row without a page body: all null."""
     return {
         "home_name": None,
         "home_score": None,
@@ -225,5 +226,10 @@ def failed_fields(error: Exception) -> dict:
         "venue": None,
         "address": None,
         "tables": None,
-        "parse_error": f"{type(error).__name__}: {error}"[:500],
+        "parse_error": None,
     }
+
+
+def failed_fields(error: Exception) -> dict:
+    """The fields of a page the reader could not read, with the reason."""
+    return dict(empty_fields(), parse_error=f"{type(error).__name__}: {error}"[:500])

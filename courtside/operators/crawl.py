@@ -170,7 +170,7 @@ def classify(heads: DataFrame, checked: DataFrame) -> DataFrame:
         "teams_ok",
         F.col("detail").alias("parse_detail"),
         F.when(F.col("teams_ok"), player_line_count(checked)).otherwise(0).alias("_players"),
-        F.when(F.col("teams_ok"), F.size("tables")).otherwise(0).alias("_teams"),
+        F.when(F.col("teams_ok"), F.size("totals_values")).otherwise(0).alias("_teams"),
     )
     joined = heads.join(verdicts, "capture_id", "left")
     error = (

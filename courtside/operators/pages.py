@@ -91,14 +91,19 @@ def _arrow_schema():
 
 
 def parse_pages(
-    pages: DataFrame, key: str = "capture_id", html: str = "html", carry: tuple[str, ...] = ()
+    pages: DataFrame,
+    key: str = "capture_id",
+    html: str = "html",
+    carry: tuple[str, ...] = (),
+    keep_bodiless: bool = False,
 ) -> DataFrame:
     """Raw selector texts of every page with a body, keyed by ``page_key``.
 
     Only the key, the HTML and the ``carry`` columns (passed through
     unchanged, so that no join is needed afterwards) are sent to Python; a
     page that the parser cannot read at all gets ``parse_error`` and null
-    fields instead of failing the task.
+    fields instead of failing the task. With ``keep_bodiless``, rows without
+    a body are kept too, with null fields.
     """
     package_root = _PACKAGE_ROOT
     carried_fields = [pages.schema[c] for c in carry]
@@ -111,7 +116,7 @@ def parse_pages(
             sys.path.insert(0, package_root)
         import pyarrow as pa
 
-        from courtside.functions.html import failed_fields, page_fields
+        from courtside.functions.html import empty_fields, failed_fields, page_fields
         from courtside.operators.pages import _arrow_schema
 
         schema = _arrow_schema()
@@ -120,10 +125,13 @@ def parse_pages(
             bodies = batch.column(1).to_pylist()
             rows = []
             for k, body in zip(keys, bodies):
-                try:
-                    fields = page_fields(body)
-                except Exception as error:  # a page must never fail the task
-                    fields = failed_fields(error)
+                if body is None:
+                    fields = empty_fields()
+                else:
+                    try:
+                        fields = page_fields(body)
+                    except Exception as error:  # a page must never fail the task
+                        fields = failed_fields(error)
                 fields["page_key"] = k
                 rows.append(fields)
             parsed = pa.RecordBatch.from_pylist(rows, schema=schema)
@@ -131,9 +139,8 @@ def parse_pages(
             names = schema.names + batch.schema.names[2:]
             yield pa.RecordBatch.from_arrays(list(parsed.columns) + carried, names=names)
 
-    source = pages.where(F.col(html).isNotNull()).select(
-        F.col(key).cast("long").alias("page_key"), F.col(html), *carry
-    )
+    source = pages if keep_bodiless else pages.where(F.col(html).isNotNull())
+    source = source.select(F.col(key).cast("long").alias("page_key"), F.col(html), *carry)
     return source.mapInArrow(parse_batches, out_schema)
 
 

@@ -1,19 +1,20 @@
 """The crawl job run continuously as page captures arrive.
 
-Each micro-batch of captures:
-
-1. records the batch's capture heads (no bodies) and parses its 200 pages
-   once, writing both as change folders;
-2. finds the frontier ids whose URL the batch touched, and picks each one's
-   latest capture among *all* heads seen so far, so a late-arriving older
-   fetch never replaces a newer one;
-3. classifies those ids again and writes their new outcome and child rows
-   (games, player lines, team totals, rejects) as the batch's changes.
+The stream of captures is read in arrival order. Each capture's page is
+parsed and checked right after the scan (bodies never cross a shuffle).
+A keyed stateful operator (``applyInPandasWithState``, keyed by URL) keeps
+in Spark's fault-tolerant state store only the fetch time and capture id of
+each URL's current capture, and emits a capture only when it is newer than
+that one: a late-arriving older fetch never replaces a newer one. Each
+micro-batch of newly chosen captures is classified again with the batch
+job's rules and its games, player lines, team totals, rejects and outcomes
+are written as that batch's changes (see ``changelog``).
 
 The current tables are, for every game id, the rows written by the latest
 batch that touched it (``current_tables``). Before the first batch, every
-frontier id is written as not yet captured. Replaying a batch after a
-restart rewrites only that batch's folders, so nothing is duplicated.
+frontier id is written as not yet captured. A replayed batch rewrites only
+its own folders and the state store restarts from its checkpoint, so a
+restart never duplicates anything.
 """
 
 from __future__ import annotations
@@ -22,35 +23,76 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtside.operators.crawl import game_frontier, parse_ok_captures
+from courtside.operators.crawl import game_frontier
+from courtside.operators.pages import parse_pages, with_checks
 from courtside.plans.ingest import OUTPUT_TABLES, _SCHEMAS, outputs_from
 from courtside.streaming.changelog import batch_path, read_changes, write_batch
 from courtside.workspace import cut_lineage, path_exists
 
-HEAD_SCHEMA = T.StructType(
-    [
-        T.StructField("capture_id", T.LongType()),
-        T.StructField("url", T.StringType()),
-        T.StructField("status", T.IntegerType()),
-        T.StructField("fetched_at", T.TimestampType()),
-    ]
-)
 BOOTSTRAP_BATCH = -1
+# Page fields the classification and the output tables need.
+CHECKED_COLUMNS = [
+    "home_name", "home_score", "away_name", "away_score", "spans", "played_at", "referees",
+    "venue", "address", "parse_error", "player_values", "totals_values",
+    "games_ok", "players_ok", "teams_ok", "detail",
+]
+_WINNER_STATE = T.StructType(
+    [T.StructField("fetched_us", T.LongType()), T.StructField("capture_id", T.LongType())]
+)
+
+
+def checked_captures(captures: DataFrame) -> DataFrame:
+    """Every capture with its page checked (null fields when it has no 200 body)."""
+    parsed = F.coalesce((F.col("status") == 200) & F.col("html").isNotNull(), F.lit(False))
+    bodies = captures.select(
+        "capture_id",
+        "url",
+        "status",
+        F.unix_micros("fetched_at").alias("fetched_us"),
+        parsed.alias("parsed"),
+        F.when(parsed, F.col("html")).alias("html"),
+    )
+    fields = parse_pages(
+        bodies, key="capture_id", carry=("url", "status", "fetched_us", "parsed"), keep_bodiless=True
+    )
+    checked = with_checks(fields)
+    return checked.select(
+        F.col("page_key").alias("capture_id"), "url", "status", "fetched_us", "parsed", *CHECKED_COLUMNS
+    )
 
 
-def _heads(captures: DataFrame) -> DataFrame:
-    return captures.select("capture_id", "url", "status", "fetched_at")
+def _newer_captures(key, frames, state):
+    """Emit the group's newest capture if it beats the URL's current one."""
+    import pandas as pd
 
+    rows = pd.concat(list(frames), ignore_index=True)
+    newest = rows.sort_values(["fetched_us", "capture_id"], kind="stable").iloc[[-1]]
+    candidate = (int(newest["fetched_us"].iloc[0]), int(newest["capture_id"].iloc[0]))
+    if state.exists and tuple(state.get) >= candidate:
+        return
+    state.update(candidate)
+    yield newest
 
-def _latest_heads(heads: DataFrame) -> DataFrame:
-    latest = heads.groupBy("url").agg(
-        F.max(F.struct("fetched_at", "capture_id", "status")).alias("c")
+
+def newest_captures(checked: DataFrame) -> DataFrame:
+    """Captures that became their URL's latest, as a stream of updates."""
+    return checked.groupBy("url").applyInPandasWithState(
+        _newer_captures,
+        outputStructType=checked.schema,
+        stateStructType=_WINNER_STATE,
+        outputMode="update",
+        timeoutConf="NoTimeout",
     )
-    return latest.select(
-        "url",
-        F.col("c.capture_id").alias("capture_id"),
-        F.col("c.status").alias("status"),
+
+
+def _outputs_for(frontier: DataFrame, winners: DataFrame) -> dict[str, DataFrame]:
+    heads = frontier.join(winners.select("url", "capture_id", "status"), "url").select(
+        "game_id", "url", "capture_id", "status"
+    )
+    checked = winners.where(F.col("parsed")).select(
+        F.col("capture_id").alias("page_key"), *CHECKED_COLUMNS
     )
+    return outputs_from(heads, checked)
 
 
 def _write_outputs(outputs: dict, out_dir: str, batch_id: int) -> None:
@@ -65,40 +107,26 @@ def start_capture_ingest(
     """Start the continuous crawl job; returns the streaming query."""
     spark = ranges.sparkSession
     frontier = cut_lineage(game_frontier(ranges))
-    pages_schema = None
+    checked = checked_captures(captures_stream)
 
     if not path_exists(spark, batch_path(f"{out_dir}/outcomes", BOOTSTRAP_BATCH)):
+        nothing = spark.createDataFrame([], checked.schema)
         heads = frontier.select(
-            "game_id", "url",
-            F.lit(None).cast("long").alias("capture_id"),
-            F.lit(None).cast("int").alias("status"),
+            "game_id", "url", F.lit(None).cast("long").alias("capture_id"), F.lit(None).cast("int").alias("status")
         )
-        empty = parse_ok_captures(captures_stream.sparkSession.createDataFrame([], _capture_schema()))
-        _write_outputs(outputs_from(heads, empty), out_dir, BOOTSTRAP_BATCH)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        nonlocal pages_schema
-        batch = batch.persist()
-        try:
-            write_batch(_heads(batch), f"{out_dir}/_heads", batch_id)
-            checked = parse_ok_captures(batch)
-            pages_schema = checked.schema
-            write_batch(checked, f"{out_dir}/_pages", batch_id)
-            urls = batch.select("url").distinct()
-            touched = frontier.join(urls, "url", "left_semi")
-            seen = read_changes(spark, f"{out_dir}/_heads", HEAD_SCHEMA).join(urls, "url", "left_semi")
-            heads = touched.join(_latest_heads(seen), "url", "left").select(
-                "game_id", "url", "capture_id", "status"
-            )
-            parsed = read_changes(spark, f"{out_dir}/_pages", pages_schema).drop("batch")
-            parsed = parsed.join(
-                heads.select(F.col("capture_id").alias("page_key")), "page_key", "left_semi"
-            )
-            _write_outputs(outputs_from(heads, parsed), out_dir, batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = captures_stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+        checked_none = nothing.select(F.col("capture_id").alias("page_key"), *CHECKED_COLUMNS)
+        _write_outputs(outputs_from(heads, checked_none), out_dir, BOOTSTRAP_BATCH)
+
+    def process(winners: DataFrame, batch_id: int) -> None:
+        winners = cut_lineage(winners)
+        _write_outputs(_outputs_for(frontier, winners), out_dir, batch_id)
+
+    writer = (
+        newest_captures(checked)
+        .writeStream.outputMode("update")
+        .foreachBatch(process)
+        .option("checkpointLocation", checkpoint)
+    )
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
     query = writer.start()
     if once:
@@ -106,12 +134,6 @@ def start_capture_ingest(
     return query
 
 
-def _capture_schema():
-    from courtside.schema import CAPTURE_SCHEMA
-
-    return CAPTURE_SCHEMA
-
-
 def current_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     """The current games, player_stats, team_stats, rejects and outcomes tables."""
     outcomes = read_changes(spark, f"{out_dir}/outcomes", _SCHEMAS["outcomes"])
