@@ -251,7 +251,7 @@ def player_points_forecast(lines: DataFrame, games: DataFrame, half_life_days: f
 
     The forecast is the mean of the player's points weighted by
     2^((day - last day in the data) / half_life_days): recent lines count
-    most. One aggregate with a partial step; the weights' reference day is a
+    most. One aggregate with a partial step; the weights' anchor day is a
     single scalar of the whole table.
     """
     days = games.select("game_id", F.to_date(played_at_timestamp(F.col("played_at"))).alias("day")).where(

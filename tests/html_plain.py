@@ -68,7 +68,7 @@ class Builder(HTMLParser):
             kids.append(data)
 
 
-def reference_fields(html: str) -> dict:
+def plain_fields(html: str) -> dict:
     b = Builder()
     b.feed(html)
     b.close()

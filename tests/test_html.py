@@ -2,7 +2,7 @@ import duckdb
 import pytest
 
 from courtside.functions.html import page_fields
-from tests.html_reference import reference_fields
+from tests.html_plain import plain_fields
 from tests import pages_fixture as fx
 
 
@@ -46,14 +46,14 @@ def test_missing_and_empty_elements():
 
 
 @pytest.mark.parametrize("html", [v[0] for v in fx.VARIANTS.values() if v[0]])
-def test_variants_match_the_reference_reader(html):
-    assert page_fields(html) == reference_fields(html)
+def test_variants_match_the_plain_reader(html):
+    assert page_fields(html) == plain_fields(html)
 
 
-def test_stored_pages_match_the_reference_reader(odd):
+def test_stored_pages_match_the_plain_reader(odd):
     rows = duckdb.connect().execute(
         f"SELECT html FROM '{odd}/page_captures.parquet' WHERE html IS NOT NULL"
     ).fetchall()
     assert rows
     for (html,) in rows:
-        assert page_fields(html) == reference_fields(html)
+        assert page_fields(html) == plain_fields(html)
