@@ -77,6 +77,18 @@ def referee_slot_rows(game_fouls: DataFrame) -> DataFrame:
     return game_fouls.select(F.inline(slots), "home_fouls", "away_fouls")
 
 
+def referee_slot_fouls(game_fouls: DataFrame, slot_column: str) -> DataFrame:
+    """(referee, home_fouls, away_fouls, total_fouls) for one referee column.
+
+    The per-slot report on its own; ``referee_total_fouls`` computes all
+    three slots in one aggregate.
+    """
+    agg = game_fouls.groupBy(F.col(slot_column).alias("referee")).agg(
+        F.avg("home_fouls").alias("home_fouls"), F.avg("away_fouls").alias("away_fouls")
+    )
+    return agg.withColumn("total_fouls", F.col("home_fouls") + F.col("away_fouls"))
+
+
 def referee_avg_fouls(game_fouls: DataFrame) -> DataFrame:
     """Mean home and away fouls per (slot, referee); a null referee is a group."""
     return referee_slot_rows(game_fouls).groupBy("slot", "referee").agg(

@@ -11,7 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtside.operators import approx, players, quality, referees, teams
 from courtside.schema import EXPORT_TABLES
-from courtside.sources.csv_files import read_box_score_csv, write_box_score_csv
+from courtside.sources.csv_files import (
+    read_box_score_csv,
+    read_box_score_csv_inferred,
+    write_box_score_csv,
+)
 from courtside.sources.tables import game_log, player_box, read_table
 from courtside.workspace import fresh_folder
 
@@ -47,6 +51,12 @@ def load_box_score_csv(spark: SparkSession, folder: str) -> DataFrame:
     return read_box_score_csv(spark, "player_stats", paths["player_stats"])
 
 
+def csv_scan_inferred(spark: SparkSession, folder: str) -> DataFrame:
+    """Team totals exported to CSV and read back with inferred column types."""
+    paths = export_csv(spark, folder, fresh_folder(spark, "csv"), {"team_box": "team_stats"})
+    return read_box_score_csv_inferred(spark, "team_stats", paths["team_stats"])
+
+
 def box_score_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """The analysis job: the three CSV exports read back, five top-20 boards.
 

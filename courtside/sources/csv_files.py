@@ -79,3 +79,20 @@ def read_box_score_csv(spark: SparkSession, table: str, path: str) -> DataFrame:
         else:
             typed.append(text.alias(name))
     return raw.select(*typed)
+
+
+def read_box_score_csv_inferred(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """Read a headed CSV table letting Spark infer the column types.
+
+    This is how the exports were first analysed; the inferred types depend
+    on the data (a column of 'mm:ss' minutes can become a timestamp, '00'
+    jerseys become 0), so ``read_box_score_csv`` with its fixed schema is
+    the default. Columns are renamed to the English names by position.
+    """
+    columns = SCHEMAS[table]
+    raw = (
+        spark.read.options(**_DIALECT)
+        .options(multiLine="true", inferSchema="true", emptyValue=_QUOTED_EMPTY)
+        .csv(path)
+    )
+    return raw.toDF(*[name for name, _t, _h in columns])

@@ -41,3 +41,15 @@ def test_stored_tables_round_trip(spark, odd, scratch):
         write_box_score_csv(source, table, f"{scratch}/{table}")
         back = read_box_score_csv(spark, table, f"{scratch}/{table}")
         assert as_bag(source.collect()) == as_bag(back.collect())
+
+
+def test_inferred_read_types_the_numbers(spark, sf0001, scratch):
+    from courtside.sources.csv_files import read_box_score_csv_inferred
+    from courtside.sources.tables import team_box
+
+    write_box_score_csv(team_box(spark, sf0001), "team_stats", f"{scratch}/t")
+    back = read_box_score_csv_inferred(spark, "team_stats", f"{scratch}/t")
+    types = dict(back.dtypes)
+    assert back.columns[:3] == ["game_id", "team", "minutes"]
+    assert types["points"] == "int" and types["fouls"] == "int"
+    assert back.count() == team_box(spark, sf0001).count()

@@ -94,3 +94,19 @@ def test_duplicate_games_counts_copies_and_versions(spark):
 def test_game_queries_match_sql(spark, odd, name, build, sql):
     df = build(game_log(spark, odd), team_box(spark, odd), player_box(spark, odd))
     assert_same_rows(df, odd, sql)
+
+
+def test_single_slot_report_equals_the_all_slot_one(spark):
+    fouls = _fouls(spark)
+    one = {r["referee"]: tuple(r[1:]) for r in referees.referee_slot_fouls(fouls, "referee_2").collect()}
+    all_slots = {(r["referee"]): (r["home_fouls"], r["away_fouls"], r["total_fouls"])
+                 for r in referees.referee_total_fouls(fouls).where("slot = 2").collect()}
+    assert one == all_slots
+
+
+def test_highs_and_means_take_any_stat(spark):
+    from courtside.operators import players
+
+    highs = {r["player"]: r["max_steals"] for r in players.player_highs(league.lines(spark), ["steals"]).collect()}
+    means = {r["player"]: r["avg_blocks"] for r in players.player_means(league.lines(spark), ["blocks"]).collect()}
+    assert highs["ASH"] == 2 and means["ASH"] == 0.5
