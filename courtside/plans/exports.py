@@ -45,6 +45,17 @@ def export_box_score_csv(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(counts, "table string, rows long")
 
 
+# Rows written per table: the stored row counts.
+EXPORT_COUNTS_SQL = """
+SELECT 'games' AS "table", count(*) AS rows FROM game_log
+UNION ALL SELECT 'player_stats', count(*) FROM player_box
+UNION ALL SELECT 'team_stats', count(*) FROM team_box
+"""
+
+# Reading the exported player lines back gives the stored table.
+LOAD_PLAYER_LINES_SQL = "SELECT * FROM player_box"
+
+
 def load_box_score_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Player lines exported to CSV and read back with the fixed schema."""
     paths = export_csv(spark, folder, fresh_folder(spark, "csv"), {"player_box": "player_stats"})
@@ -104,6 +115,16 @@ def dedup_exports(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(counts, "table string, rows_in long, rows_out long")
 
 
+DEDUP_COUNTS_SQL = """
+SELECT 'game_log' AS "table", (SELECT count(*) FROM game_log) AS rows_in,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM game_log)) AS rows_out
+UNION ALL SELECT 'player_box', (SELECT count(*) FROM player_box),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM player_box))
+UNION ALL SELECT 'team_box', (SELECT count(*) FROM team_box),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM team_box))
+"""
+
+
 def typed_player_lines(spark: SparkSession, folder: str) -> DataFrame:
     return quality.typed_player_lines(player_box(spark, folder))
 

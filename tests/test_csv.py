@@ -53,3 +53,12 @@ def test_inferred_read_types_the_numbers(spark, sf0001, scratch):
     assert back.columns[:3] == ["game_id", "team", "minutes"]
     assert types["points"] == "int" and types["fouls"] == "int"
     assert back.count() == team_box(spark, sf0001).count()
+
+
+def test_export_and_dedup_jobs_match_sql(spark, odd):
+    from courtside.plans import exports
+    from tests.helpers import assert_same_rows
+
+    assert_same_rows(exports.export_box_score_csv(spark, odd), odd, exports.EXPORT_COUNTS_SQL)
+    assert_same_rows(exports.load_box_score_csv(spark, odd), odd, exports.LOAD_PLAYER_LINES_SQL)
+    assert_same_rows(exports.dedup_exports(spark, odd), odd, exports.DEDUP_COUNTS_SQL)
