@@ -63,6 +63,10 @@ PLAYER_WIDTH = len(PLAYER_VALUE_COLUMNS)
 TEAM_WIDTH = len(TEAM_VALUE_COLUMNS)
 # Cells of a totals row that hold no team value: starter, jersey, name, +/-.
 TOTALS_SKIPPED_CELLS = (0, 1, 2, 21)
+# Pages per Arrow batch sent back from the parse stage. The input batch size
+# is the session's spark.sql.execution.arrow.maxRecordsPerBatch; lower it
+# when pages are very large.
+OUTPUT_SLICE = 512
 
 
 def _arrow_schema():
@@ -121,23 +125,25 @@ def parse_pages(
 
         schema = _arrow_schema()
         for batch in batches:
-            keys = batch.column(0).to_pylist()
-            bodies = batch.column(1).to_pylist()
-            rows = []
-            for k, body in zip(keys, bodies):
-                if body is None:
-                    fields = empty_fields()
-                else:
-                    try:
-                        fields = page_fields(body)
-                    except Exception as error:  # a page must never fail the task
-                        fields = failed_fields(error)
-                fields["page_key"] = k
-                rows.append(fields)
-            parsed = pa.RecordBatch.from_pylist(rows, schema=schema)
-            carried = [batch.column(i) for i in range(2, batch.num_columns)]
-            names = schema.names + batch.schema.names[2:]
-            yield pa.RecordBatch.from_arrays(list(parsed.columns) + carried, names=names)
+            # Parse and emit in slices so that an output batch stays small
+            # however many pages the input batch holds.
+            for start in range(0, batch.num_rows, OUTPUT_SLICE):
+                part = batch.slice(start, OUTPUT_SLICE)
+                rows = []
+                for k, body in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+                    if body is None:
+                        fields = empty_fields()
+                    else:
+                        try:
+                            fields = page_fields(body)
+                        except Exception as error:  # a page must never fail the task
+                            fields = failed_fields(error)
+                    fields["page_key"] = k
+                    rows.append(fields)
+                parsed = pa.RecordBatch.from_pylist(rows, schema=schema)
+                carried = [part.column(i) for i in range(2, part.num_columns)]
+                names = schema.names + part.schema.names[2:]
+                yield pa.RecordBatch.from_arrays(list(parsed.columns) + carried, names=names)
 
     source = pages if keep_bodiless else pages.where(F.col(html).isNotNull())
     source = source.select(F.col(key).cast("long").alias("page_key"), F.col(html), *carry)
