@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.cells import played_at_timestamp
+from courtside.operators.joins import attach_per_key
 from courtside.operators.quality import name_key
 from courtside.workspace import cut_lineage
 
@@ -257,9 +258,11 @@ def player_points_forecast(lines: DataFrame, games: DataFrame, half_life_days: f
     days = games.select("game_id", F.to_date(played_at_timestamp(F.col("played_at"))).alias("day")).where(
         F.col("day").isNotNull()
     ).groupBy("game_id").agg(F.max("day").alias("day"))
-    dated = lines.where(F.col("player").isNotNull() & F.col("points").isNotNull()).select(
+    scored = lines.where(F.col("player").isNotNull() & F.col("points").isNotNull()).select(
         "game_id", "player", "points"
-    ).join(days, "game_id")
+    )
+    # A game stored many times must not put all its lines in one task.
+    dated = attach_per_key(scored, days, ["game_id"])
     last_day = dated.agg(F.max("day")).first()[0]
     if last_day is None:
         return dated.select("player").limit(0)
@@ -288,7 +291,7 @@ def player_identity(lines: DataFrame, games: DataFrame) -> DataFrame:
     named = lines.where(F.col("player").isNotNull()).select(
         "game_id", "team", "player", name_key(F.col("player")).alias("name_key")
     )
-    dated = named.join(days, "game_id", "left")
+    dated = attach_per_key(named, days, ["game_id"], how="left")
     spellings = dated.groupBy("name_key", "team", "player").agg(F.count(F.lit(1)).alias("lines"))
     stints = dated.groupBy("name_key", "team").agg(
         F.min("day").alias("first_played"), F.max("day").alias("last_played")

@@ -29,6 +29,7 @@ from courtside.operators.crawl import (
     game_frontier,
     parse_ok_captures,
 )
+from courtside.operators.joins import attach_per_key
 from courtside.operators.pages import bind_values, game_columns, player_lines_of, totals_of
 from courtside.schema import (
     GAMES_SCHEMA,
@@ -137,11 +138,13 @@ def resume_ingest(ranges: DataFrame, captures: DataFrame, out_dir: str) -> DataF
     # Child tables are rewritten without the partial rows of unfinished ids;
     # the kept rows are materialised first, since the folder is replaced.
     for name in ("player_stats", "team_stats"):
-        kept = _stored(spark, out_dir, name).join(todo.select("game_id"), "game_id", "left_anti")
+        kept = attach_per_key(_stored(spark, out_dir, name), todo.select("game_id"), ["game_id"], how="left_anti")
         merged = cut_lineage(kept.unionByName(new[name]))
         merged.write.mode("overwrite").parquet(output_path(out_dir, name))
     # Outcomes of done ids stay; those of unfinished ids are replaced.
-    old_outcomes = _stored(spark, out_dir, "outcomes").join(todo.select("game_id"), "game_id", "left_anti")
+    old_outcomes = attach_per_key(
+        _stored(spark, out_dir, "outcomes"), todo.select("game_id"), ["game_id"], how="left_anti"
+    )
     outcomes = cut_lineage(old_outcomes.unionByName(new["outcomes"]))
     outcomes.write.mode("overwrite").parquet(output_path(out_dir, "outcomes"))
     # Games and rejects last: an id counts as done only once its rows exist.
@@ -163,6 +166,8 @@ def upsert_games(
     accepted = crawl["games"].select("game_id").distinct()
     merged = {}
     for name in ("games", "player_stats", "team_stats"):
-        kept = stored[name].join(accepted, "game_id", "left_anti")
+        # Stored copies of one game may be many: a size-checked broadcast or
+        # salted anti-join keeps them from landing in one task.
+        kept = attach_per_key(stored[name], accepted, ["game_id"], how="left_anti")
         merged[name] = kept.unionByName(crawl[name].select(*stored[name].columns))
     return merged
