@@ -43,7 +43,7 @@ from courtside.schema import (
 from courtside.workspace import cut_lineage, path_exists
 
 OUTPUT_TABLES = ("games", "player_stats", "team_stats", "rejects", "outcomes")
-_SCHEMAS = {
+OUTPUT_SCHEMAS = {
     "games": GAMES_SCHEMA,
     "player_stats": PLAYER_SCHEMA,
     "team_stats": TEAM_SCHEMA,
@@ -100,7 +100,7 @@ def _write(tables: dict[str, DataFrame], out_dir: str, mode: str = "overwrite")
 
 
 def read_output(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
-    return spark.read.schema(_SCHEMAS[table]).parquet(output_path(out_dir, table))
+    return spark.read.schema(OUTPUT_SCHEMAS[table]).parquet(output_path(out_dir, table))
 
 
 def run_ingest(ranges: DataFrame, captures: DataFrame, out_dir: str) -> DataFrame:
@@ -114,7 +114,7 @@ def _stored(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     path = output_path(out_dir, table)
     if path_exists(spark, path):
         return read_output(spark, out_dir, table)
-    return spark.createDataFrame([], _SCHEMAS[table])
+    return spark.createDataFrame([], OUTPUT_SCHEMAS[table])
 
 
 def resume_ingest(ranges: DataFrame, captures: DataFrame, out_dir: str) -> DataFrame:

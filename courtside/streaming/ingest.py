@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from courtside.operators.crawl import game_frontier
 from courtside.operators.pages import parse_pages, with_checks
-from courtside.plans.ingest import OUTPUT_TABLES, _SCHEMAS, outputs_from
+from courtside.plans.ingest import OUTPUT_TABLES, OUTPUT_SCHEMAS, outputs_from
 from courtside.streaming.changelog import batch_path, read_changes, write_batch
 from courtside.workspace import cut_lineage, path_exists
 
@@ -136,10 +136,10 @@ def start_capture_ingest(
 
 def current_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     """The current games, player_stats, team_stats, rejects and outcomes tables."""
-    outcomes = read_changes(spark, f"{out_dir}/outcomes", _SCHEMAS["outcomes"])
+    outcomes = read_changes(spark, f"{out_dir}/outcomes", OUTPUT_SCHEMAS["outcomes"])
     latest = outcomes.groupBy("game_id").agg(F.max("batch").alias("batch"))
     tables = {}
     for name in OUTPUT_TABLES:
-        changes = read_changes(spark, f"{out_dir}/{name}", _SCHEMAS[name])
+        changes = read_changes(spark, f"{out_dir}/{name}", OUTPUT_SCHEMAS[name])
         tables[name] = changes.join(latest, ["game_id", "batch"], "left_semi").drop("batch")
     return tables
