@@ -77,7 +77,8 @@ def player_name_variants(lines: DataFrame) -> DataFrame:
     )
 
 
-def _int_list_sql(column: str) -> str:
+def int_list_sql(column: str) -> str:
+    """SQL of ``parse_int_list``: the list of comma-separated integers, or null."""
     parts = f"string_split({column}, ',')"
     return (
         f"CASE WHEN list_bool_and(list_transform({parts}, lambda x: regexp_full_match(x, '[+-]?[0-9]+')))"
@@ -89,8 +90,8 @@ TYPED_GAMES_SQL = f"""
 SELECT game_id,
        CASE WHEN regexp_full_match(played_at, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} - [0-9]{{2}}:[0-9]{{2}}')
             THEN try_strptime(played_at, '%d/%m/%Y - %H:%M') END AS played_at,
-       {_int_list_sql("home_periods")} AS home_periods,
-       {_int_list_sql("away_periods")} AS away_periods
+       {int_list_sql("home_periods")} AS home_periods,
+       {int_list_sql("away_periods")} AS away_periods
 FROM game_log
 """
 

@@ -175,3 +175,43 @@ SELECT referee, count(*) AS assignments, avg(home_fouls) AS home_fouls,
        avg(away_fouls) AS away_fouls, avg(home_fouls) + avg(away_fouls) AS total_fouls
 FROM slots WHERE referee IS NOT NULL GROUP BY referee
 """
+
+
+def referee_home_bias(game_fouls: DataFrame) -> DataFrame:
+    """Per referee over all slots: mean home-minus-away fouls with a 95% interval.
+
+    Only assignments where both sides' fouls are known count. Columns:
+    referee, assignments, mean_diff, sd_diff, ci_low, ci_high (normal
+    approximation; the interval is null with fewer than two assignments).
+    """
+    rows = referee_slot_rows(game_fouls).where(
+        F.col("referee").isNotNull() & F.col("home_fouls").isNotNull() & F.col("away_fouls").isNotNull()
+    )
+    diff = (F.col("home_fouls") - F.col("away_fouls")).cast("double")
+    agg = rows.groupBy("referee").agg(
+        F.count(F.lit(1)).alias("assignments"),
+        F.avg(diff).alias("mean_diff"),
+        F.stddev_samp(diff).alias("sd_diff"),
+    )
+    half = F.lit(1.96) * F.col("sd_diff") / F.sqrt(F.col("assignments"))
+    return agg.select(
+        "referee",
+        "assignments",
+        "mean_diff",
+        "sd_diff",
+        (F.col("mean_diff") - half).alias("ci_low"),
+        (F.col("mean_diff") + half).alias("ci_high"),
+    )
+
+
+REFEREE_HOME_BIAS_SQL = f"""
+WITH fouls AS ({GAME_FOULS_JOIN_SQL}), slots AS ({_SLOT_UNION_SQL}),
+d AS (SELECT referee, CAST(home_fouls - away_fouls AS DOUBLE) AS diff FROM slots
+      WHERE referee IS NOT NULL AND home_fouls IS NOT NULL AND away_fouls IS NOT NULL),
+a AS (SELECT referee, count(*) AS assignments, avg(diff) AS mean_diff, stddev_samp(diff) AS sd_diff
+      FROM d GROUP BY referee)
+SELECT referee, assignments, mean_diff, sd_diff,
+       mean_diff - 1.96 * sd_diff / sqrt(assignments) AS ci_low,
+       mean_diff + 1.96 * sd_diff / sqrt(assignments) AS ci_high
+FROM a
+"""

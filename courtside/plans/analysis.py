@@ -116,3 +116,11 @@ def score_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_games(spark: SparkSession, folder: str) -> DataFrame:
     return teams.duplicate_games(game_log(spark, folder))
+
+
+def team_period_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return teams.team_period_profile(game_log(spark, folder))
+
+
+def referee_home_bias(spark: SparkSession, folder: str) -> DataFrame:
+    return referees.referee_home_bias(_game_fouls(spark, folder))

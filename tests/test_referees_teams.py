@@ -89,6 +89,8 @@ def test_duplicate_games_counts_copies_and_versions(spark):
         ("records", lambda g, t, p: teams.team_records(g), teams.TEAM_RECORDS_SQL),
         ("totals", lambda g, t, p: teams.team_totals_check(t, p), teams.TEAM_TOTALS_CHECK_SQL),
         ("dups", lambda g, t, p: teams.duplicate_games(g), teams.DUPLICATE_GAMES_SQL),
+        ("periods", lambda g, t, p: teams.team_period_profile(g), teams.TEAM_PERIOD_PROFILE_SQL),
+        ("bias", lambda g, t, p: referees.referee_home_bias(referees.game_fouls_join(g, t)), referees.REFEREE_HOME_BIAS_SQL),
     ],
 )
 def test_game_queries_match_sql(spark, odd, name, build, sql):
