@@ -98,11 +98,12 @@ class Document:
             children.append(text)
 
     def _open(self, open_: list, tag: str, attrs: str) -> Element:
-        found = _CLASS_ATTR.search(attrs)
         cls = None
-        if found:
-            value = next(v for v in found.groups() if v is not None)
-            cls = unescape(value) if "&" in value else value
+        if "class" in attrs or "CLASS" in attrs.upper():
+            found = _CLASS_ATTR.search(attrs)
+            if found:
+                value = next(v for v in found.groups() if v is not None)
+                cls = unescape(value) if "&" in value else value
         node = Element(tag, cls, len(self.elements))
         self.elements.append(node)
         open_[-1].children.append(node)
@@ -111,24 +112,32 @@ class Document:
     def _build(self, html: str) -> None:
         elements = self.elements
         open_ = [self.root]
+        open_element = self._open
         for raw_tag, raw_attrs, raw_body, close, tag, attrs, text in _TOKEN.findall(html):
             if text:
-                self._add_text(open_[-1], unescape(text) if "&" in text else text)
+                if "&" in text:
+                    text = unescape(text)
+                children = open_[-1].children
+                if children and children[-1].__class__ is str:
+                    children[-1] += text
+                else:
+                    children.append(text)
             elif tag:
                 tag = tag.lower()
                 if close:
                     for i in range(len(open_) - 1, 0, -1):
                         if open_[i].tag == tag:
+                            end = len(elements)
                             for closed in open_[i:]:
-                                closed.end = len(elements)
+                                closed.end = end
                             del open_[i:]
                             break
                     continue
-                node = self._open(open_, tag, attrs)
+                node = open_element(open_, tag, attrs)
                 if tag not in VOID_TAGS and not attrs.rstrip().endswith("/"):
                     open_.append(node)
             elif raw_tag:
-                node = self._open(open_, raw_tag.lower(), raw_attrs)
+                node = open_element(open_, raw_tag.lower(), raw_attrs)
                 self._add_text(node, raw_body)
         for still_open in open_[1:]:
             still_open.end = len(elements)
