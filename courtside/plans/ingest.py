@@ -20,6 +20,8 @@ output in the same folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ from courtside.schema import (
     TEAM_SCHEMA,
     TEAM_VALUE_COLUMNS,
 )
-from courtside.workspace import cut_lineage, path_exists
+from courtside.workspace import cut_lineage, path_exists, rename_path
 
 OUTPUT_TABLES = ("games", "player_stats", "team_stats", "rejects", "outcomes")
 OUTPUT_SCHEMAS = {
@@ -117,6 +119,34 @@ def _stored(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     return spark.createDataFrame([], OUTPUT_SCHEMAS[table])
 
 
+STAGED_SUFFIX = ".next"
+
+
+def _finish_swaps(spark: SparkSession, out_dir: str) -> None:
+    """Complete a table swap that an earlier resume left half done."""
+    for name in OUTPUT_TABLES:
+        target = output_path(out_dir, name)
+        staged = target + STAGED_SUFFIX
+        if path_exists(spark, staged) and not path_exists(spark, target):
+            rename_path(spark, staged, target)
+
+
+def _replace_table(spark: SparkSession, df: DataFrame, out_dir: str, name: str) -> None:
+    """Replace a table so that its rows are never missing.
+
+    The new rows are written to a staged folder first; then the current
+    folder is moved aside (kept as ``<name>.replaced-<id>``) and the staged
+    one takes its name. A stop between the two renames is completed by the
+    next resume (``_finish_swaps``).
+    """
+    target = output_path(out_dir, name)
+    staged = target + STAGED_SUFFIX
+    df.write.mode("overwrite").parquet(staged)
+    if path_exists(spark, target):
+        rename_path(spark, target, f"{target}.replaced-{uuid.uuid4().hex[:12]}")
+    rename_path(spark, staged, target)
+
+
 def resume_ingest(ranges: DataFrame, captures: DataFrame, out_dir: str) -> DataFrame:
     """Finish an interrupted crawl job in ``out_dir``.
 
@@ -126,6 +156,7 @@ def resume_ingest(ranges: DataFrame, captures: DataFrame, out_dir: str) -> DataF
     nothing. Returns the outcome table of all frontier ids.
     """
     spark = ranges.sparkSession
+    _finish_swaps(spark, out_dir)
     frontier = game_frontier(ranges)
     done = (
         _stored(spark, out_dir, "games").select("game_id")
@@ -134,19 +165,13 @@ def resume_ingest(ranges: DataFrame, captures: DataFrame, out_dir: str) -> DataF
     )
     todo = cut_lineage(frontier.join(done, "game_id", "left_anti"))
     new = build_outputs(todo, captures)
+    unfinished = todo.select("game_id")
 
-    # Child tables are rewritten without the partial rows of unfinished ids;
-    # the kept rows are materialised first, since the folder is replaced.
-    for name in ("player_stats", "team_stats"):
-        kept = attach_per_key(_stored(spark, out_dir, name), todo.select("game_id"), ["game_id"], how="left_anti")
-        merged = cut_lineage(kept.unionByName(new[name]))
-        merged.write.mode("overwrite").parquet(output_path(out_dir, name))
-    # Outcomes of done ids stay; those of unfinished ids are replaced.
-    old_outcomes = attach_per_key(
-        _stored(spark, out_dir, "outcomes"), todo.select("game_id"), ["game_id"], how="left_anti"
-    )
-    outcomes = cut_lineage(old_outcomes.unionByName(new["outcomes"]))
-    outcomes.write.mode("overwrite").parquet(output_path(out_dir, "outcomes"))
+    # Child tables and outcomes lose the rows of unfinished ids and gain the
+    # new ones; each is staged and swapped in, never rewritten in place.
+    for name in ("player_stats", "team_stats", "outcomes"):
+        kept = attach_per_key(_stored(spark, out_dir, name), unfinished, ["game_id"], how="left_anti")
+        _replace_table(spark, kept.unionByName(new[name]), out_dir, name)
     # Games and rejects last: an id counts as done only once its rows exist.
     for name in ("games", "rejects"):
         new[name].write.mode("append").parquet(output_path(out_dir, name))

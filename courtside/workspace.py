@@ -61,3 +61,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hadoop_path)
+
+
+def rename_path(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a file or folder on its file system (atomic on HDFS and local disks)."""
+    jvm = spark.sparkContext._jvm
+    src = jvm.org.apache.hadoop.fs.Path(source)
+    fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.rename(src, jvm.org.apache.hadoop.fs.Path(target))

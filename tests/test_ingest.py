@@ -136,3 +136,16 @@ def test_upsert_replaces_recrawled_games_and_is_idempotent(spark, run):
     assert games.where("game_id = 1").first()["home_team"] == "ALPHA"
     assert games.where("game_id = 4").count() == 1
     assert once["player_stats"].where("game_id = 1").count() == 1
+
+
+def test_resume_completes_a_swap_stopped_between_renames(spark, run, tmp_path):
+    from courtside.workspace import rename_path
+
+    out = str(tmp_path / "swapped")
+    for name in ingest.OUTPUT_TABLES:
+        run[name].write.parquet(f"{out}/{name}")
+    # A stop after the old folder was moved aside leaves only the staged copy.
+    rename_path(spark, f"{out}/player_stats", f"{out}/player_stats{ingest.STAGED_SUFFIX}")
+    ingest.resume_ingest(_ranges(spark), _captures(spark), out)
+    for name in ingest.OUTPUT_TABLES:
+        assert _table_bag(spark, out, name) == sorted(tuple(r) for r in run[name].collect()), name
