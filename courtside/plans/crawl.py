@@ -18,6 +18,7 @@ from courtside.workspace import fresh_folder
 
 
 def game_frontier(spark: SparkSession, folder: str) -> DataFrame:
+    """Every game id the crawl ranges list, once, with its page URL."""
     return crawl.game_frontier(crawl_ranges(spark, folder))
 
 
@@ -30,15 +31,18 @@ def page_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_capture(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest capture of every fetched URL, body included."""
     return crawl.latest_capture(page_captures(spark, folder))
 
 
 def frontier_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every frontier id with its URL's latest capture, or none."""
     frontier = crawl.game_frontier(crawl_ranges(spark, folder))
     return crawl.frontier_lookup(frontier, page_captures(spark, folder))
 
 
 def status_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Every frontier id with its capture status and whether the page is parsed."""
     frontier = crawl.game_frontier(crawl_ranges(spark, folder))
     return crawl.status_gate(crawl.frontier_heads(frontier, page_captures(spark, folder)))
 
@@ -51,14 +55,17 @@ def _outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reject_games(spark: SparkSession, folder: str) -> DataFrame:
+    """Every frontier id as a valid game or a reject with its class."""
     return crawl.reject_games(_outcomes(spark, folder))
 
 
 def crawl_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per crawl range: ids listed and their outcomes by class."""
     return crawl.crawl_coverage(crawl_ranges(spark, folder), _outcomes(spark, folder))
 
 
 def capture_retry_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Frontier pages to fetch again: latest fetch failed or none made."""
     captures = page_captures(spark, folder)
     frontier = crawl.game_frontier(crawl_ranges(spark, folder))
     return crawl.capture_retry_list(crawl.frontier_heads(frontier, captures), captures)
@@ -77,18 +84,22 @@ def ingest_game_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_games(spark: SparkSession, folder: str) -> DataFrame:
+    """The games table written by the crawl job."""
     return ingest.read_output(spark, run_ingest(spark, folder), "games")
 
 
 def ingest_player_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The player lines written by the crawl job."""
     return ingest.read_output(spark, run_ingest(spark, folder), "player_stats")
 
 
 def ingest_team_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The team totals written by the crawl job."""
     return ingest.read_output(spark, run_ingest(spark, folder), "team_stats")
 
 
 def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The rejects written by the crawl job, with class, status and reason."""
     return ingest.read_output(spark, run_ingest(spark, folder), "rejects")
 
 

@@ -126,28 +126,35 @@ UNION ALL SELECT 'team_box', (SELECT count(*) FROM team_box),
 
 
 def typed_player_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Player lines with minutes as seconds and percentages as decimals."""
     return quality.typed_player_lines(player_box(spark, folder))
 
 
 def typed_games(spark: SparkSession, folder: str) -> DataFrame:
+    """Games with the date as a timestamp and periods as integer arrays."""
     return quality.typed_games(game_log(spark, folder))
 
 
 def normalize_apostrophe(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct player name with U+00B4 read as an apostrophe."""
     return quality.player_names(player_box(spark, folder))
 
 
 def player_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Name spellings that differ only in case, spacing or apostrophe."""
     return quality.player_name_variants(player_box(spark, folder))
 
 
 def approx_distinct_players(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines and an estimate of distinct player names per team."""
     return approx.approx_distinct_players(player_box(spark, folder))
 
 
 def approx_points_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and 90th percentile of points per line for each team."""
     return approx.approx_points_quantiles(player_box(spark, folder))
 
 
 def approx_top_scorers(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 named players with the most total points."""
     return approx.approx_top_scorers(player_box(spark, folder), 20)

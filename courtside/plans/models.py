@@ -9,16 +9,20 @@ from courtside.sources.tables import game_log, player_box
 
 
 def team_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares margin ratings per team with one home advantage."""
     return models.team_ratings(game_log(spark, folder))
 
 
 def home_win_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Home-win probability of each game from 2025-07-01 on, from earlier form."""
     return models.home_win_model(game_log(spark, folder))
 
 
 def player_points_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Recency-weighted points forecast of each named player's next game."""
     return models.player_points_forecast(player_box(spark, folder), game_log(spark, folder))
 
 
 def player_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    """Stable player ids across spellings and teams, namesakes apart."""
     return models.player_identity(player_box(spark, folder), game_log(spark, folder))

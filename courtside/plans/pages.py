@@ -20,50 +20,62 @@ def _fields(spark: SparkSession, folder: str, only_ok: bool = False) -> DataFram
 
 
 def html_first_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Team names, date text and venue of every stored page, by selector path."""
     return pages.first_texts(_fields(spark, folder))
 
 
 def html_all_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every period-score span text of every stored page, in document order."""
     return pages.period_span_texts(_fields(spark, folder))
 
 
 def html_table_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Stripped cell texts of every row of every stats table."""
     return pages.table_rows(_fields(spark, folder))
 
 
 def strip_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stats cell's text with outer white space removed."""
     return pages.stripped_cells(_fields(spark, folder))
 
 
 def split_shots(spark: SparkSession, folder: str) -> DataFrame:
+    """Every shot cell split into made, attempted and percentage, with validity."""
     return pages.shot_cells(pages.stripped_cells(_fields(spark, folder)))
 
 
 def expand_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stats row widened into its values (shot cells give three)."""
     return pages.expanded_rows(pages.table_rows(_fields(spark, folder)))
 
 
 def player_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The player rows of every stats table (header and totals rows dropped)."""
     return pages.player_rows(_fields(spark, folder))
 
 
 def totals_row(spark: SparkSession, folder: str) -> DataFrame:
+    """The last (totals) row of every stats table."""
     return pages.totals_rows(_fields(spark, folder))
 
 
 def totals_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals rows without their four unused cells."""
     return pages.totals_cells(pages.totals_rows(_fields(spark, folder)))
 
 
 def team_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """The team of every stats table: home for the first, away for the rest."""
     return pages.team_attribution(_fields(spark, folder))
 
 
 def period_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Home and away period strings of every page with period spans."""
     return pages.period_scores(_fields(spark, folder))
 
 
 def referee_slots(spark: SparkSession, folder: str) -> DataFrame:
+    """The three referee slots of every page with a referees block."""
     return pages.referee_slots(_fields(spark, folder))
 
 

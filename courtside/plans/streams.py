@@ -27,6 +27,7 @@ def table_stream(spark: SparkSession, folder: str, name: str, schema) -> DataFra
 
 
 def capture_status_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Captures per UTC fetch hour and status, counted as a stream."""
     out = fresh_folder(spark, "status-hourly")
     source = table_stream(spark, folder, "page_captures", CAPTURE_SCHEMA)
     aggregates.stream_status_hourly(spark, source, out, f"{out}/_checkpoint")
@@ -34,6 +35,7 @@ def capture_status_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_player_averages(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean points, rebounds and assists per player, kept current as a stream."""
     out = fresh_folder(spark, "player-averages")
     source = table_stream(spark, folder, "player_box", PLAYER_SCHEMA)
     aggregates.stream_player_averages(spark, source, out, f"{out}/_checkpoint")
@@ -41,6 +43,7 @@ def stream_player_averages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_capture_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The crawl job run as a stream; the current outcome per game id."""
     out = fresh_folder(spark, "stream-ingest")
     source = table_stream(spark, folder, "page_captures", CAPTURE_SCHEMA)
     stream_ingest.start_capture_ingest(crawl_ranges(spark, folder), source, out, f"{out}/_checkpoint")
