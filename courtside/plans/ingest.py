@@ -31,7 +31,7 @@ from courtside.operators.crawl import (
     game_frontier,
     parse_ok_captures,
 )
-from courtside.operators.joins import attach_per_key
+from courtside.operators.joins import BROADCAST_ROWS, attach_per_key
 from courtside.operators.pages import bind_values, game_columns, player_lines_of, totals_of
 from courtside.schema import (
     GAMES_SCHEMA,
@@ -59,10 +59,21 @@ def output_path(out_dir: str, table: str) -> str:
 
 
 def build_outputs(frontier: DataFrame, captures: DataFrame) -> dict[str, DataFrame]:
-    """The five output tables of the crawl job for the given frontier ids."""
-    heads = frontier_heads(frontier, captures)
-    # Parse every 200 page once and keep the (small) result.
-    checked = cut_lineage(parse_ok_captures(captures))
+    """The five output tables of the crawl job for the given frontier ids.
+
+    Only the chosen capture of each frontier id needs parsing. When those
+    are few enough to broadcast (counted first), the capture scan is
+    semi-joined to them on the map side before parsing, so stale copies and
+    pages of other ids are never parsed (a resume touches only its ids);
+    otherwise every 200 page is parsed rather than shuffle page bodies.
+    """
+    heads = cut_lineage(frontier_heads(frontier, captures))
+    chosen = heads.where(F.col("capture_id").isNotNull()).select("capture_id")
+    to_parse = captures
+    if chosen.count() <= BROADCAST_ROWS:
+        to_parse = captures.join(F.broadcast(chosen), "capture_id", "left_semi")
+    # Parse each page once and keep the (small) result.
+    checked = cut_lineage(parse_ok_captures(to_parse))
     return outputs_from(heads, checked)
 
 

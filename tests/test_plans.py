@@ -45,8 +45,9 @@ def test_ingest_parses_each_page_once(spark, sf0001, scratch):
         )
     finally:
         ingest.cut_lineage = original
-    # The parse result is materialised once; nothing downstream parses again.
-    assert calls[0] == 1 and sum(calls[1:]) == 0
+    # Exactly one materialised result holds the one parse stage; nothing
+    # downstream parses again.
+    assert sum(calls) == 1 and max(calls) == 1
 
 
 def test_choosing_captures_never_reads_page_bodies(spark, sf0001):
