@@ -49,11 +49,13 @@ def approx_top_scorers(lines: DataFrame, k: int = 20) -> DataFrame:
     larger than a sketch per task), then a distributed top-k; the estimate is
     therefore exact, well inside any error bound.
     """
+    # A named player whose points are all null totals 0 (a sum over nothing).
     totals = (
         lines.where(F.col("player").isNotNull())
         .groupBy("player")
-        .agg(F.sum(F.col("points").cast("long")).cast("double").alias("est_points"))
-        .where(F.col("est_points").isNotNull())
+        .agg(
+            F.coalesce(F.sum(F.col("points").cast("long")), F.lit(0)).cast("double").alias("est_points")
+        )
     )
     order = [F.col("est_points").desc(), F.col("player").asc()]
     return top_k(totals, order, k).select("rank", "player", "est_points")

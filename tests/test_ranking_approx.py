@@ -54,3 +54,11 @@ def test_top_scorers_are_exact(spark, odd):
     assert len(got) == 20 and len({r["player"] for r in got}) == 20
     for r in got:
         assert r["est_points"] == totals[r["player"]] and totals[r["player"]] >= 0.99 * best[19]
+
+
+def test_top_scorers_count_players_without_points(spark):
+    lines = spark.createDataFrame(
+        [("A", 10), ("A", None), ("B", None), (None, 50)], "player string, points int"
+    )
+    got = [(r["rank"], r["player"], r["est_points"]) for r in approx.approx_top_scorers(lines).orderBy("rank").collect()]
+    assert got == [(1, "A", 10.0), (2, "B", 0.0)]
