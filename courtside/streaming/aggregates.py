@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtside.streaming.changelog import latest_by_key, read_changes, write_batch
+from courtside.streaming.changelog import compact_keyed, latest_by_key, read_changes, write_batch
 
 HOURLY_SCHEMA = T.StructType(
     [
@@ -101,3 +101,13 @@ def stream_player_averages(
 def read_player_averages(spark: SparkSession, out_dir: str) -> DataFrame:
     changes = read_changes(spark, f"{out_dir}/changes", AVERAGES_SCHEMA)
     return latest_by_key(changes, ["player"])
+
+
+def compact_status_hourly(spark: SparkSession, out_dir: str) -> int | None:
+    """Snapshot the hourly counts so readers skip the older batch folders."""
+    return compact_keyed(spark, f"{out_dir}/changes", HOURLY_SCHEMA, ["hour", "status"])
+
+
+def compact_player_averages(spark: SparkSession, out_dir: str) -> int | None:
+    """Snapshot the player averages so readers skip the older batch folders."""
+    return compact_keyed(spark, f"{out_dir}/changes", AVERAGES_SCHEMA, ["player"])

@@ -26,7 +26,13 @@ from pyspark.sql import types as T
 from courtside.operators.crawl import game_frontier
 from courtside.operators.pages import parse_pages, with_checks
 from courtside.plans.ingest import OUTPUT_TABLES, OUTPUT_SCHEMAS, outputs_from
-from courtside.streaming.changelog import batch_path, read_changes, write_batch
+from courtside.streaming.changelog import (
+    batch_path,
+    committed_snapshot,
+    read_changes,
+    write_batch,
+    write_snapshot,
+)
 from courtside.workspace import cut_lineage, path_exists
 
 BOOTSTRAP_BATCH = -1
@@ -143,3 +149,28 @@ def current_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
         changes = read_changes(spark, f"{out_dir}/{name}", OUTPUT_SCHEMAS[name])
         tables[name] = changes.join(latest, ["game_id", "batch"], "left_semi").drop("batch")
     return tables
+
+
+def compact_ingest(spark: SparkSession, out_dir: str) -> int | None:
+    """Snapshot the five current tables up to the latest finished batch.
+
+    A batch is finished once its outcomes are written (they are written
+    last). Every table's snapshot keeps, per game id, the rows of the
+    latest batch up to then, with their batch numbers, so readers resolve
+    the same tables with or without it. Returns the batch compacted to.
+    """
+    outcomes = read_changes(spark, f"{out_dir}/outcomes", OUTPUT_SCHEMAS["outcomes"])
+    upto = outcomes.agg(F.max("batch")).first()[0]
+    if upto is None:
+        return None
+    latest = (
+        outcomes.where(F.col("batch") <= upto).groupBy("game_id").agg(F.max("batch").alias("batch"))
+    )
+    latest = cut_lineage(latest)
+    for name in OUTPUT_TABLES:
+        table_dir = f"{out_dir}/{name}"
+        if committed_snapshot(spark, table_dir) == upto:
+            continue
+        changes = read_changes(spark, table_dir, OUTPUT_SCHEMAS[name]).where(F.col("batch") <= upto)
+        write_snapshot(changes.join(latest, ["game_id", "batch"], "left_semi"), table_dir, upto)
+    return upto

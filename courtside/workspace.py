@@ -69,3 +69,13 @@ def rename_path(spark: SparkSession, source: str, target: str) -> bool:
     src = jvm.org.apache.hadoop.fs.Path(source)
     fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.rename(src, jvm.org.apache.hadoop.fs.Path(target))
+
+
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly inside ``path`` (empty when it is missing)."""
+    if not path_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [st.getPath().getName() for st in fs.listStatus(hadoop_path) if st.isDirectory()]
