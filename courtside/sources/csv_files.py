@@ -58,20 +58,24 @@ _QUOTED_EMPTY = "\u0000"
 def read_box_score_csv(spark: SparkSession, table: str, path: str) -> DataFrame:
     """Read a headed CSV table back into its typed schema.
 
-    Columns are bound by position to the English names; the header line is
-    skipped. An empty field is null and a quoted empty field ("") is ''.
+    The reader gets a fixed schema of text columns named by the project's
+    header labels and checks every file's header line against it, so a file
+    with other or reordered columns fails instead of shifting values. The
+    labels are then mapped to the English column names and the values typed.
+    An empty field is null and a quoted empty field ("") is ''.
     """
     columns = SCHEMAS[table]
-    as_text = T.StructType([T.StructField(name, T.StringType(), True) for name, _t, _h in columns])
+    by_label = T.StructType([T.StructField(label, T.StringType(), True) for _n, _t, label in columns])
     raw = (
         spark.read.options(**_DIALECT)
-        .options(multiLine="true", mode="PERMISSIVE", emptyValue=_QUOTED_EMPTY)
-        .schema(as_text)
+        .options(multiLine="true", mode="PERMISSIVE", emptyValue=_QUOTED_EMPTY, enforceSchema="false")
+        .schema(by_label)
         .csv(path)
     )
     typed = []
-    for name, dtype, _header in columns:
-        text = F.when(F.col(name) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(name))
+    for name, dtype, label in columns:
+        value = raw[f"`{label}`"]
+        text = F.when(value == _QUOTED_EMPTY, F.lit("")).otherwise(value)
         if isinstance(dtype, T.IntegerType):
             typed.append(parse_int(text).alias(name))
         elif isinstance(dtype, T.LongType):

@@ -26,8 +26,10 @@ def test_header_uses_the_project_labels(spark, scratch):
 
 
 def test_signed_and_bad_integers(spark, scratch):
+    from courtside.schema import PLAYER_COLUMNS
+
     path = f"{scratch}/p.csv"
-    header = ",".join(["id_partido", "equipo"] + ["x"] * 30)
+    header = ",".join(label for _n, _t, label in PLAYER_COLUMNS)
     values = ["+10" if i == 29 else ("abc" if i == 4 else "") for i in range(30)]
     with open(path, "w", encoding="utf-8") as out:
         out.write(header + "\n" + ",".join(["7", "T"] + values) + "\n")
@@ -62,3 +64,17 @@ def test_export_and_dedup_jobs_match_sql(spark, odd):
     assert_same_rows(exports.export_box_score_csv(spark, odd), odd, exports.EXPORT_COUNTS_SQL)
     assert_same_rows(exports.load_box_score_csv(spark, odd), odd, exports.LOAD_PLAYER_LINES_SQL)
     assert_same_rows(exports.dedup_exports(spark, odd), odd, exports.DEDUP_COUNTS_SQL)
+
+
+def test_a_file_with_other_headers_is_refused(spark, scratch):
+    import pytest
+
+    from courtside.schema import PLAYER_COLUMNS
+
+    path = f"{scratch}/bad.csv"
+    labels = [label for _n, _t, label in PLAYER_COLUMNS]
+    header = ",".join([labels[1], labels[0]] + labels[2:])  # first two labels swapped
+    with open(path, "w", encoding="utf-8") as out:
+        out.write(header + "\n" + ",".join(["T", "7"] + [""] * 30) + "\n")
+    with pytest.raises(Exception):
+        read_box_score_csv(spark, "player_stats", path).collect()
