@@ -104,16 +104,15 @@ def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_recaptured_games(spark: SparkSession, folder: str) -> DataFrame:
-    """Crawl, then merge the accepted games into copies of the exported tables.
+    """Crawl, then merge the accepted games into the exported tables.
 
-    The merged tables are written to a fresh folder (the data folder is only
-    read); the merged games table is returned.
+    The data folder is only read, so its exports are first copied to a work
+    folder, which is then merged into in place; the merged games table is
+    returned.
     """
     crawled = run_ingest(spark, folder)
-    crawl_tables = {n: ingest.read_output(spark, crawled, n) for n in ("games", "player_stats", "team_stats")}
-    stored = {box: read_table(spark, folder, export) for export, box in EXPORT_TABLES.items()}
-    merged = ingest.upsert_games(stored, crawl_tables)
-    out_dir = fresh_folder(spark, "upsert")
-    for name, df in merged.items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
-    return spark.read.parquet(f"{out_dir}/games")
+    exports = fresh_folder(spark, "exports")
+    for export, box in EXPORT_TABLES.items():
+        read_table(spark, folder, export).write.parquet(f"{exports}/{box}")
+    ingest.merge_into_exports(spark, crawled, exports)
+    return spark.read.schema(ingest.EXPORT_SCHEMAS["games"]).parquet(f"{exports}/games")

@@ -135,7 +135,11 @@ STAGED_SUFFIX = ".next"
 
 def _finish_swaps(spark: SparkSession, out_dir: str) -> None:
     """Complete a table swap that an earlier resume left half done."""
-    for name in OUTPUT_TABLES:
+    _finish_swaps_for(spark, out_dir, OUTPUT_TABLES)
+
+
+def _finish_swaps_for(spark: SparkSession, out_dir: str, tables) -> None:
+    for name in tables:
         target = output_path(out_dir, name)
         staged = target + STAGED_SUFFIX
         if path_exists(spark, staged) and not path_exists(spark, target):
@@ -207,3 +211,26 @@ def upsert_games(
         kept = attach_per_key(stored[name], accepted, ["game_id"], how="left_anti")
         merged[name] = kept.unionByName(crawl[name].select(*stored[name].columns))
     return merged
+
+
+EXPORT_SCHEMAS = {"games": GAMES_SCHEMA, "player_stats": PLAYER_SCHEMA, "team_stats": TEAM_SCHEMA}
+
+
+def merge_into_exports(spark: SparkSession, crawl_dir: str, export_dir: str) -> None:
+    """Merge a finished crawl run into an export folder, in place.
+
+    ``crawl_dir`` holds a crawl job's output and ``export_dir`` the three
+    exported tables (``games``, ``player_stats``, ``team_stats``). Every
+    stored row of an accepted game id is replaced by the crawl's rows; other
+    rows stay. Each table is replaced by a staged copy swapped in by rename,
+    and merging the same crawl twice gives the same tables.
+    """
+    crawl_tables = {n: read_output(spark, crawl_dir, n) for n in EXPORT_SCHEMAS}
+    stored = {
+        n: spark.read.schema(schema).parquet(output_path(export_dir, n))
+        for n, schema in EXPORT_SCHEMAS.items()
+    }
+    merged = upsert_games(stored, crawl_tables)
+    _finish_swaps_for(spark, export_dir, EXPORT_SCHEMAS)
+    for name, df in merged.items():
+        _replace_table(spark, df, export_dir, name)

@@ -149,3 +149,22 @@ def test_resume_completes_a_swap_stopped_between_renames(spark, run, tmp_path):
     ingest.resume_ingest(_ranges(spark), _captures(spark), out)
     for name in ingest.OUTPUT_TABLES:
         assert _table_bag(spark, out, name) == sorted(tuple(r) for r in run[name].collect()), name
+
+
+def test_merge_into_exports_in_place_twice(spark, run, tmp_path):
+    from tests import league
+
+    crawl_dir = str(tmp_path / "crawl")
+    for name in ingest.OUTPUT_TABLES:
+        run[name].write.parquet(f"{crawl_dir}/{name}")
+    exports = str(tmp_path / "exports")
+    league.games(spark).unionByName(league.games(spark).where("game_id = 1")).write.parquet(f"{exports}/games")
+    league.lines(spark).write.parquet(f"{exports}/player_stats")
+    league.team_totals(spark).write.parquet(f"{exports}/team_stats")
+    ingest.merge_into_exports(spark, crawl_dir, exports)
+    once = {n: sorted(map(tuple, spark.read.parquet(f"{exports}/{n}").collect()), key=str) for n in ingest.EXPORT_SCHEMAS}
+    ingest.merge_into_exports(spark, crawl_dir, exports)
+    twice = {n: sorted(map(tuple, spark.read.parquet(f"{exports}/{n}").collect()), key=str) for n in ingest.EXPORT_SCHEMAS}
+    assert once == twice
+    games = spark.read.parquet(f"{exports}/games")
+    assert games.where("game_id = 1").count() == 1 and games.where("game_id = 4").count() == 1
