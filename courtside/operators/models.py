@@ -9,8 +9,9 @@
   before the day of the game: record and margin per game so far. Form is a
   running sum over (team, day) totals, so a team that plays a large share of
   all games never puts its games in one task.
-* ``player_points_forecast``: a recency-weighted mean of a player's points,
-  computed as one aggregate (no per-player window).
+* ``player_points_forecast``: a recency-weighted mean of a player's points
+  shrunk towards the league mean by the estimated between-player variance,
+  from one aggregate (no per-player window).
 * ``player_identity``: spelling-insensitive names split into stints per
   team; stints that follow each other in time are one player (a transfer),
   overlapping ones are namesakes.
@@ -247,13 +248,18 @@ def home_win_model(games: DataFrame, split_day: str = "2025-07-01") -> DataFrame
     return scored.select("game_id", vector_to_array("probability").getItem(1).alias("p_home_win"))
 
 
-def player_points_forecast(lines: DataFrame, games: DataFrame, half_life_days: float = 120.0) -> DataFrame:
-    """(player, games, last_played, forecast_points) for every named player.
+def player_points_forecast(lines: DataFrame, games: DataFrame, half_life_days: float = 365.0) -> DataFrame:
+    """(player, games, last_played, forecast_points, shrink) for every named player.
 
-    The forecast is the mean of the player's points weighted by
-    2^((day - last day in the data) / half_life_days): recent lines count
-    most. One aggregate with a partial step; the weights' anchor day is a
-    single scalar of the whole table.
+    The forecast of a player's next game is their recency-weighted mean
+    points (weight 2^(-age / half_life_days), age in days before the last
+    day in the data), shrunk towards the league mean: with w the player's
+    summed weight and k = within-player variance / between-player variance
+    (method of moments over all players), forecast = (sum(w * points) + k *
+    league_mean) / (w + k), and ``shrink`` = k / (w + k). When players do
+    not differ beyond chance, k is infinite and every forecast is the league
+    mean. Per-player sums are one aggregate with a partial step; the
+    variances are aggregates of that per-player table.
     """
     days = games.select("game_id", F.to_date(played_at_timestamp(F.col("played_at"))).alias("day")).where(
         F.col("day").isNotNull()
@@ -265,13 +271,46 @@ def player_points_forecast(lines: DataFrame, games: DataFrame, half_life_days: f
     dated = attach_per_key(scored, days, ["game_id"])
     last_day = dated.agg(F.max("day")).first()[0]
     if last_day is None:
-        return dated.select("player").limit(0)
+        return dated.select(
+            "player",
+            F.lit(0).cast("long").alias("games"),
+            F.col("day").alias("last_played"),
+            F.lit(None).cast("double").alias("forecast_points"),
+            F.lit(None).cast("double").alias("shrink"),
+        ).limit(0)
     age = F.datediff(F.lit(last_day), F.col("day"))
     weight = F.pow(F.lit(2.0), -age / F.lit(half_life_days))
-    return dated.groupBy("player").agg(
-        F.count(F.lit(1)).alias("games"),
-        F.max("day").alias("last_played"),
-        (F.sum(weight * F.col("points")) / F.sum(weight)).alias("forecast_points"),
+    per_player = cut_lineage(
+        dated.groupBy("player").agg(
+            F.count(F.lit(1)).alias("games"),
+            F.max("day").alias("last_played"),
+            F.avg("points").alias("mean"),
+            F.var_samp("points").alias("var"),
+            F.sum(weight * F.col("points")).alias("wp"),
+            F.sum(weight).alias("w"),
+        )
+    )
+    moments = per_player.agg(
+        (F.sum((F.col("games") - 1) * F.col("var")) / F.sum(F.col("games") - 1)).alias("within"),
+        F.var_samp("mean").alias("var_means"),
+        F.avg(1.0 / F.col("games")).alias("inv_n"),
+        (F.sum(F.col("games") * F.col("mean")) / F.sum("games")).alias("league"),
+    ).first()
+    league = float(moments["league"])
+    within = float(moments["within"] or 0.0)
+    between = float(moments["var_means"] or 0.0) - within * float(moments["inv_n"] or 0.0)
+    if between > 0.0:
+        k = F.lit(within / between)
+        forecast = (F.col("wp") + k * F.lit(league)) / (F.col("w") + k)
+        shrink = k / (F.col("w") + k)
+    else:
+        forecast, shrink = F.lit(league), F.lit(1.0)
+    return per_player.select(
+        "player",
+        "games",
+        "last_played",
+        forecast.cast("double").alias("forecast_points"),
+        shrink.cast("double").alias("shrink"),
     )
 
 

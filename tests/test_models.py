@@ -67,3 +67,77 @@ def test_identity_splits_namesakes_and_links_transfers(spark):
     assert ids[("X", "Pérez, A.")] == ids[("X", "PÉREZ,  A.")]
     assert ids[("X", "Pérez, A.")] != ids[("Y", "Pérez, A.")]
     assert ids[("Z", "Pérez, A.")] in (ids[("X", "Pérez, A.")], ids[("Y", "Pérez, A.")])
+
+
+def _held_out_errors(spark, games, lines):
+    """Squared errors of the forecast and of the league mean on each player's
+    first game after 2025-07-01, forecasting from the earlier lines only."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from courtside.functions.cells import played_at_timestamp
+
+    days = games.select("game_id", F.to_date(played_at_timestamp(F.col("played_at"))).alias("day")).groupBy(
+        "game_id").agg(F.max("day").alias("day"))
+    dated = lines.where("player IS NOT NULL AND points IS NOT NULL").join(days, "game_id")
+    cut = F.to_date(F.lit("2025-07-01"))
+    history_ids = dated.where(F.col("day") < cut).select("game_id").distinct()
+    forecast = models.player_points_forecast(lines.join(history_ids, "game_id", "left_semi"), games)
+    first_after = Window.partitionBy("player").orderBy("day", "game_id")
+    actual = dated.where(F.col("day") >= cut).withColumn("n", F.row_number().over(first_after)).where("n = 1")
+    league_mean = dated.where(F.col("day") < cut).agg(F.avg("points")).first()[0]
+    return actual.join(forecast, "player").select(
+        F.pow(F.col("points") - F.col("forecast_points"), 2).alias("err"),
+        F.pow(F.col("points") - F.lit(league_mean), 2).alias("base"),
+    ).agg(F.avg("err").alias("err"), F.avg("base").alias("base"), F.count(F.lit(1)).alias("n")).first()
+
+
+def test_forecast_is_no_worse_than_the_league_mean_on_held_out_games(spark, data_root):
+    # In the stored tables players barely differ, so the forecast must fall
+    # back on the league mean rather than chase noise.
+    import os
+
+    from courtside.sources.tables import game_log, player_box
+
+    folder = os.path.join(data_root, "sf0.1")
+    scored = _held_out_errors(spark, game_log(spark, folder), player_box(spark, folder))
+    assert scored["n"] > 100 and scored["err"] <= scored["base"] * 1.005
+
+
+def test_forecast_beats_the_league_mean_when_players_differ(spark):
+    # Made-up league: 40 players with scoring levels 2..21 points, 30 games each.
+    import random
+
+    rng = random.Random(3)
+    game_rows, line_rows = [], []
+    for g in range(60):
+        month, day = 1 + g // 28 * 6, 1 + g % 28
+        game_rows.append((g, "H", 1, "A", 0, f"{day:02d}/{month:02d}/2025 - 18:00"))
+        for p in range(40):
+            if (g + p) % 2 == 0:
+                line_rows.append((g, f"P{p}", max(0, int(rng.gauss(2 + p / 2, 3)))))
+    games = _games(spark, game_rows)
+    lines = spark.createDataFrame(line_rows, "game_id long, player string, points int")
+    scored = _held_out_errors(spark, games, lines)
+    assert scored["n"] == 40 and scored["err"] < 0.7 * scored["base"]
+
+
+def test_layout_drift_counts_failures_by_kind(spark):
+    import datetime
+
+    from courtside.operators import crawl, pages
+    from courtside.schema import CAPTURE_SCHEMA
+    from tests import pages_fixture as fx
+
+    t0 = datetime.datetime(2025, 1, 1, tzinfo=datetime.timezone.utc)
+    rows = [(i, f"https://example.test/game/{i}", 200, t0 + datetime.timedelta(hours=i), html)
+            for i, html in enumerate([fx.page(), fx.page(pista=""), fx.page(pista=""),
+                                      fx.with_cell(5, "3/7"), fx.page(spans="<span>1</span>")])]
+    captures = spark.createDataFrame(rows, CAPTURE_SCHEMA)
+    fields = crawl.parse_captures(captures, only_ok=True, carry=("url", "fetched_at"))
+    got = {r["kind"]: r["pages"] for r in pages.layout_drift(pages.with_checks(fields)).collect()}
+    assert got == {
+        "a header element is missing": 2,
+        "a player row has a malformed shot cell or is not N values wide": 1,
+        "fewer than eight period spans": 1,
+    }
