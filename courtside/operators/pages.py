@@ -329,8 +329,7 @@ def referee_slots(fields: DataFrame) -> DataFrame:
 
 def _player_values(rows: Column) -> Column:
     """Expanded values of a table's player rows (all rows but the two first and the last)."""
-    n = F.size(rows)
-    kept = F.filter(rows, lambda r, i: (i >= 2) & (i < n - 1))
+    kept = F.slice(rows, F.lit(3), F.greatest(F.size(rows) - 3, F.lit(0)))
     return F.transform(kept, lambda r: expand_cells(F.transform(r, strip_text)))
 
 
