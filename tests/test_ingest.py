@@ -168,3 +168,17 @@ def test_merge_into_exports_in_place_twice(spark, run, tmp_path):
     assert once == twice
     games = spark.read.parquet(f"{exports}/games")
     assert games.where("game_id = 1").count() == 1 and games.where("game_id = 4").count() == 1
+
+
+def test_crawl_coverage_counts_each_range(spark, run):
+    rows = {r["range_id"]: tuple(r)[1:] for r in crawl.crawl_coverage(_ranges(spark), run["outcomes"]).collect()}
+    classes = {gid: v[2] for gid, v in fx.VARIANTS.items()}
+
+    def expected(lo, hi):
+        ids = range(lo, hi)
+        count = lambda c: sum(1 for g in ids if classes[g] == c)
+        return (len(ids), count(None), count("http"), count("parse"), count("unexpected"))
+
+    assert rows == {1: expected(1, 20), 2: expected(15, 26), 3: (0, 0, 0, 0, 0)}
+    for listed, games, http, parse, unexpected in rows.values():
+        assert listed == games + http + parse + unexpected
