@@ -505,21 +505,32 @@ def flat_lines(fields: DataFrame) -> DataFrame:
     )
 
 
-def layout_drift(checked: DataFrame) -> DataFrame:
+def layout_drift(checked: DataFrame, recent_days: int = 7) -> DataFrame:
     """Failed 200 pages grouped by kind of failure, with when each kind was seen.
 
-    Columns: kind, pages, urls (distinct), first_seen, last_seen and an
-    example_url. A new kind, or a kind whose last_seen is recent and whose
-    count grows, warns that the site's markup has changed.
-    ``checked`` carries each page's ``url`` and ``fetched_at``.
+    ``checked`` carries each page's ``url`` and ``fetched_at``. Columns:
+    kind, pages, urls (distinct, estimated), first_seen, last_seen,
+    example_url, recent_pages (failures fetched in the last ``recent_days``
+    days of the data) and recent_share (their share of all pages fetched in
+    that window). A new kind, or a recent share that climbs, warns that the
+    site's markup has changed before extraction breaks outright.
     """
+    latest = checked.agg(F.max("fetched_at")).first()[0]
+    if latest is None:
+        since = F.lit(None).cast("timestamp")
+    else:
+        since = F.lit(latest) - F.make_interval(days=F.lit(recent_days))
+    recent_total = checked.where(F.col("fetched_at") >= since).count()
     failed = checked.where(~F.col("teams_ok")).select(
         F.regexp_replace(F.col("detail"), "[0-9]+", "N").alias("kind"), "url", "fetched_at"
     )
+    recent = F.count(F.when(F.col("fetched_at") >= since, 1))
     return failed.groupBy("kind").agg(
         F.count(F.lit(1)).alias("pages"),
         F.approx_count_distinct("url").alias("urls"),
         F.min("fetched_at").alias("first_seen"),
         F.max("fetched_at").alias("last_seen"),
         F.min("url").alias("example_url"),
+        recent.alias("recent_pages"),
+        (recent / F.lit(max(recent_total, 1))).alias("recent_share"),
     )

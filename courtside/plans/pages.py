@@ -13,6 +13,7 @@ from courtside.operators import pages
 from courtside.operators.crawl import parse_captures
 from courtside.schema import PLAYER_VALUE_COLUMNS, TEAM_VALUE_COLUMNS
 from courtside.sources.tables import page_captures
+from courtside.workspace import cut_lineage
 
 
 def _fields(spark: SparkSession, folder: str, only_ok: bool = False) -> DataFrame:
@@ -129,4 +130,6 @@ def bind_headers(spark: SparkSession, folder: str) -> DataFrame:
 def page_layout_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Pages whose markup no longer fits the extraction, counted by kind of failure."""
     fields = parse_captures(page_captures(spark, folder), only_ok=True, carry=("url", "fetched_at"))
-    return pages.layout_drift(pages.with_checks(fields))
+    # Pages are parsed once; the drift report reads the small verdict table.
+    checked = cut_lineage(pages.with_checks(fields).select("teams_ok", "detail", "url", "fetched_at"))
+    return pages.layout_drift(checked)

@@ -135,7 +135,10 @@ def test_layout_drift_counts_failures_by_kind(spark):
                                       fx.with_cell(5, "3/7"), fx.page(spans="<span>1</span>")])]
     captures = spark.createDataFrame(rows, CAPTURE_SCHEMA)
     fields = crawl.parse_captures(captures, only_ok=True, carry=("url", "fetched_at"))
-    got = {r["kind"]: r["pages"] for r in pages.layout_drift(pages.with_checks(fields)).collect()}
+    drift = pages.layout_drift(pages.with_checks(fields)).collect()
+    got = {r["kind"]: r["pages"] for r in drift}
+    # All five pages fall in the last week of fetches.
+    assert all(r["recent_pages"] == r["pages"] and r["recent_share"] == r["pages"] / 5 for r in drift)
     assert got == {
         "a header element is missing": 2,
         "a player row has a malformed shot cell or is not N values wide": 1,
