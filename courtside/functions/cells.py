@@ -158,11 +158,18 @@ def comma_decimal(text: Column) -> Column:
     return F.when(text.rlike("^[0-9]+,[0-9]$"), dotted.try_cast("decimal(4,1)"))
 
 
-PLAYED_AT_PATTERN = "dd/MM/yyyy - HH:mm"
+PLAYED_AT_PATTERN = "^([0-9]{2})/([0-9]{2})/([0-9]{4}) - ([0-9]{2}):([0-9]{2})$"
 
 
 def played_at_timestamp(text: Column) -> Column:
-    """'dd/mm/yyyy - HH:MM' as a timestamp without time zone, else null."""
-    shape = text.rlike("^[0-9]{2}/[0-9]{2}/[0-9]{4} - [0-9]{2}:[0-9]{2}$")
-    parsed = F.try_to_timestamp(text, F.lit(PLAYED_AT_PATTERN)).cast("timestamp_ntz")
-    return F.when(shape, parsed)
+    """'dd/mm/yyyy - HH:MM' as a timestamp without time zone, else null.
+
+    The timestamp is built from the written fields, so the session time zone
+    plays no part (a wall-clock time inside a daylight-saving gap stays as
+    written); impossible dates and times give null.
+    """
+    def part(i: int) -> Column:
+        return F.regexp_extract(text, PLAYED_AT_PATTERN, i).cast("int")
+
+    built = F.try_make_timestamp_ntz(part(3), part(2), part(1), part(4), part(5), F.lit(0))
+    return F.when(text.rlike(PLAYED_AT_PATTERN), built)

@@ -101,3 +101,16 @@ def test_parse_int_list(spark):
     assert _one(spark, cells.parse_int_list, "1,+2,-3") == [1, 2, -3]
     assert _one(spark, cells.parse_int_list, "1,,3") is None
     assert _one(spark, cells.parse_int_list_sum, "10,20") == 30
+
+
+def test_played_at_ignores_the_session_time_zone(spark):
+    import datetime
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Madrid")
+    try:
+        # 02:30 on a daylight-saving night does not exist in Madrid; the text is kept as written.
+        assert _one(spark, cells.played_at_timestamp, "29/03/2026 - 02:30") == datetime.datetime(2026, 3, 29, 2, 30)
+        assert _one(spark, cells.played_at_timestamp, "06/10/2023 - 24:00") is None
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
