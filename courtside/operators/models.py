@@ -238,7 +238,7 @@ def home_win_model(games: DataFrame, split_day: str = "2025-07-01") -> DataFrame
 
     features = home_win_features(games)
     assembled = VectorAssembler(inputCols=["rate_diff", "margin_diff"], outputCol="features").transform(features)
-    cut = F.to_timestamp(F.lit(split_day))
+    cut = F.lit(split_day).cast("timestamp_ntz")
     train = assembled.where(F.col("played_at") < cut)
     test = assembled.where(F.col("played_at") >= cut)
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01).fit(train)
