@@ -1,8 +1,9 @@
 """Run one job from the command line.
 
-    spark-submit courtside/__main__.py JOB DATA_FOLDER OUTPUT
+    python -m courtside JOB DATA_FOLDER OUTPUT
     python -m courtside JOB DATA_FOLDER --show 20
     python -m courtside --list
+    spark-submit --py-files courtside.zip courtside/__main__.py JOB DATA_FOLDER OUTPUT
 
 JOB is the name of a ``(spark, folder)`` function in ``courtside.plans``.
 The result is written as Parquet to OUTPUT (replacing it), or shown.
