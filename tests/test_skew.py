@@ -116,3 +116,27 @@ def test_attach_per_key_salted_equals_plain_join(spark, how):
     salted = sorted(map(tuple, attach_per_key(big, small, ["k"], broadcast_rows=0, salts=4, how=how).collect()), key=str)
     broadcast = sorted(map(tuple, attach_per_key(big, small, ["k"], how=how).collect()), key=str)
     assert plain == salted == broadcast
+
+
+def test_latest_capture_of_a_url_fetched_a_third_of_the_time(spark):
+    import datetime
+
+    from courtside.operators import crawl
+    from courtside.schema import CAPTURE_SCHEMA
+
+    t0 = datetime.datetime(2025, 1, 1, tzinfo=datetime.timezone.utc)
+    # Made-up fetches: every third one is of the same URL; the newest of those has capture id 2997.
+    ids = spark.range(3000).repartition(8)
+    url = F.when(F.col("id") % 3 == 0, F.lit("https://example.test/game/1")).otherwise(
+        F.concat(F.lit("https://example.test/game/"), (F.col("id") + 10).cast("string")))
+    caps = ids.select(
+        F.col("id").alias("capture_id"), url.alias("url"), F.lit(200).alias("status"),
+        (F.lit(t0) + F.make_interval(mins=F.col("id").cast("int"))).alias("fetched_at"),
+        F.sha2(F.col("id").cast("string"), 256).alias("html"),
+    )
+    caps = spark.createDataFrame(caps.rdd, CAPTURE_SCHEMA)
+    latest = crawl.latest_capture(caps)
+    hot = latest.where("url = 'https://example.test/game/1'").first()
+    assert hot["capture_id"] == 2997 and latest.count() == 2001
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert "partial_max" in plan
