@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtside.workspace import cut_lineage
+
 # Largest per-key table that is broadcast (rows).
 BROADCAST_ROWS = 1_000_000
 SALTS = 32
@@ -38,6 +40,9 @@ def attach_per_key(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
+    # Materialised once: the size check and the join then read the small
+    # stored table instead of recomputing it from its (large) source.
+    per_key = cut_lineage(per_key)
     if per_key.count() <= broadcast_rows:
         return big.join(F.broadcast(per_key), keys, how)
     salt_values = F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))
