@@ -279,3 +279,26 @@ WHERE l.capture_id IS NULL OR l.status IS NULL OR l.status <> 200
 """
 
 PAGE_SCAN_SQL = "SELECT capture_id, url, status, fetched_at, html FROM page_captures"
+
+
+def competition_coverage(competitions: DataFrame, ranges: DataFrame, coverage: DataFrame) -> DataFrame:
+    """Per competition: its crawl ranges and their summed coverage counts.
+
+    ``coverage`` is ``crawl_coverage`` of the same ranges. An id listed by
+    two ranges counts in both, as there. Competitions without ranges show
+    zeros. Columns: competition_id, code, name, ranges, listed, games, http,
+    parse, unexpected.
+    """
+    counts = ["listed", "games", "http", "parse", "unexpected"]
+    per_range = coverage.join(ranges.select("range_id", "competition_id"), "range_id")
+    summed = per_range.groupBy("competition_id").agg(
+        F.count(F.lit(1)).alias("ranges"), *[F.sum(c).alias(c) for c in counts]
+    )
+    return competitions.select("competition_id", "code", "name").join(
+        summed, "competition_id", "left"
+    ).select(
+        "competition_id",
+        "code",
+        "name",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ["ranges"] + counts],
+    )

@@ -64,6 +64,13 @@ def crawl_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return crawl.crawl_coverage(crawl_ranges(spark, folder), _outcomes(spark, folder))
 
 
+def competition_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per competition: crawl ranges, ids listed, and games and failures by class."""
+    ranges = crawl_ranges(spark, folder)
+    coverage = crawl.crawl_coverage(ranges, _outcomes(spark, folder))
+    return crawl.competition_coverage(read_table(spark, folder, "competitions"), ranges, coverage)
+
+
 def capture_retry_list(spark: SparkSession, folder: str) -> DataFrame:
     """Frontier pages to fetch again: latest fetch failed or none made."""
     captures = page_captures(spark, folder)

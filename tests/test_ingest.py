@@ -182,3 +182,15 @@ def test_crawl_coverage_counts_each_range(spark, run):
     assert rows == {1: expected(1, 20), 2: expected(15, 26), 3: (0, 0, 0, 0, 0)}
     for listed, games, http, parse, unexpected in rows.values():
         assert listed == games + http + parse + unexpected
+
+
+def test_competition_coverage_sums_its_ranges(spark, run):
+    competitions = spark.createDataFrame(
+        [(1, "LMA", "Liga A", "M", "senior", BASE), (2, "LMB", "Liga B", "F", "senior", None)],
+        "competition_id long, code string, name string, gender string, category string, url_base string",
+    )
+    coverage = crawl.crawl_coverage(_ranges(spark), run["outcomes"])
+    per_range = [tuple(r)[1:] for r in coverage.collect()]
+    totals = tuple(sum(v[i] for v in per_range) for i in range(5))
+    got = {r["competition_id"]: tuple(r)[3:] for r in crawl.competition_coverage(competitions, _ranges(spark), coverage).collect()}
+    assert got == {1: (3,) + totals, 2: (0, 0, 0, 0, 0, 0)}
