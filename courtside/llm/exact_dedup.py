@@ -29,7 +29,7 @@ def mark_copies(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     """One row per row of ``docs``: which document of its group stays.
 
     Columns: doc_id, keep_id (largest doc_id among equal texts), group_size,
-    kept, text_sha256. A null text counts as empty. Exactly one row of every
+    kept, text_sha256, n_bytes. A null text counts as empty. Exactly one row of every
     group is kept, also when rows are stored twice under one doc_id; a null
     doc_id loses against any other. Other columns of ``docs`` are not read.
     """
@@ -37,6 +37,7 @@ def mark_copies(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
         docs.select(
             F.col("doc_id"),
             F.unhex(F.sha2(text_or_empty(), 256)).alias("digest"),
+            F.octet_length(text_or_empty()).cast("long").alias("n_bytes"),
         ).select(
             "*",
             F.xxhash64("digest").alias("short"),
@@ -67,6 +68,7 @@ def mark_copies(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
         "group_size",
         (F.col("winner.row") == F.col("row")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
+        "n_bytes",
     )
 
 

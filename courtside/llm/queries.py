@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 from courtside.llm import (
     compression_quality,
     exact_dedup,
+    license_scan,
+    line_dedup,
+    line_labels,
     mixing,
     near_dedup,
     packing,
+    pseudonyms,
+    repeated_spans,
 )
 from courtside.sources.tables import read_table
 
@@ -54,3 +59,44 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_dedup.near_duplicates(
         read_table(spark, folder, "documents"), shingle_words=3, percent=85
     )
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's license notices."""
+    return license_scan.license_notices(read_table(spark, folder, "documents"))
+
+
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data replaced by pseudonyms.
+
+    The key comes from the setting courtside.pseudonym.key; without it, a
+    fixed one is used, which hides nothing from readers of this code.
+    """
+    key = spark.conf.get("courtside.pseudonym.key", "unset")
+    return pseudonyms.pseudonymise(read_table(spark, folder, "documents"), key)
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the runs of lines that earlier ones have."""
+    return line_dedup.drop_repeated_lines(read_table(spark, folder, "documents"))
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's rule counts and the line labeller's verdict."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").select("doc_id", "quality")
+    field = line_labels.fit_lines(docs.join(labels, "doc_id").where(~held_out()))
+    return line_labels.apply_rules(docs, field)
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes of every document lie in strings that occur elsewhere too."""
+    found = repeated_spans.repeated_spans(read_table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        "kept_sha256",
+    )
