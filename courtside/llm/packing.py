@@ -13,7 +13,6 @@ sorted stream. It holds the open sequences, never the documents.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -31,12 +30,7 @@ END_OF_TEXT = 0
 # Pieces that one task packs: enough that its last open sequences hardly count.
 PIECES_PER_TASK = 50_000
 # Words whose ids a worker remembers; beyond this it starts anew.
-CACHED_WORDS = 1_000_000
-
-# Punctuation after an ASCII letter is always a token of its own, and white
-# space never is one, so texts can be cut at both without changing their ids.
-_SENTENCE_END = re.compile(rb"(?<=[a-z])[.,!]")
-
+CACHED_WORDS = 2_000_000
 
 class WordTokenizer:
     """Token ids of texts, looked up by word.
@@ -51,27 +45,35 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        words = [
-            _SENTENCE_END.sub(rb" \g<0>", (text or "").encode().lower()).split() for text in texts
-        ]
+    def encode(self, texts: list[bytes | None]) -> list[bytes]:
+        """Ids of each UTF-8 text as little-endian unsigned 32-bit integers."""
+        words = [(text or b"").lower().split() for text in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = list(set().union(*words) - self.known.keys())
-        if new:
-            found = self.tokenizer.encode(
-                [w.decode() for w in new], is_pretokenized=True, add_special_tokens=False
-            )
-            ids = np.array(found.ids, "<u4").tobytes()
-            # A word may have no id at all; the ids of the others are in order.
-            ends = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(new)), "right")
-            start = 0
-            for word, end in zip(new, (ends * 4).tolist(), strict=True):
-                self.known[word] = ids[start:end]
-                start = end
+        new = set().union(*words) - self.known.keys()
+        # Punctuation after an ASCII letter is always a token of its own, so
+        # such a word's ids are those of its parts.
+        ended = [w for w in new if w[-1] in b".,!" and w[-2:-1].isalpha()]
+        self._learn((new.difference(ended) | {part for w in ended for part in (w[:-1], w[-1:])}))
+        for word in ended:
+            self.known[word] = self.known[word[:-1]] + self.known[word[-1:]]
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
+    def _learn(self, words: set[bytes]) -> None:
+        new = list(words - self.known.keys())
+        if not new:
+            return
+        found = self.tokenizer.encode(
+            [w.decode() for w in new], is_pretokenized=True, add_special_tokens=False
+        )
+        ids = np.array(found.ids, "<u4").tobytes()
+        # A word may have no id at all; the ids of the others are in order.
+        ends = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(new)), "right")
+        start = 0
+        for word, end in zip(new, (ends * 4).tolist(), strict=True):
+            self.known[word] = ids[start:end]
+            start = end
+
 
 @lru_cache(maxsize=2)
 def _tokenizer(path: str) -> WordTokenizer:
@@ -123,7 +125,7 @@ def tokenise(
                     names=["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: len(columns)],
                 )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
         run, PIECE + (", ids binary" if with_ids else "")
     )
 
