@@ -50,17 +50,18 @@ class WordTokenizer:
         words = [(text or b"").lower().split() for text in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = set().union(*words) - self.known.keys()
+        new = set().union(*words).difference(self.known)
         # Punctuation after an ASCII letter is always a token of its own, so
         # such a word's ids are those of its parts.
         ended = [w for w in new if w[-1] in b".,!" and w[-2:-1].isalpha()]
-        self._learn((new.difference(ended) | {part for w in ended for part in (w[:-1], w[-1:])}))
+        parts = {part for w in ended for part in (w[:-1], w[-1:])}
+        self._learn(new.difference(ended) | parts)
         for word in ended:
             self.known[word] = self.known[word[:-1]] + self.known[word[-1:]]
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
     def _learn(self, words: set[bytes]) -> None:
-        new = list(words - self.known.keys())
+        new = list(words.difference(self.known))
         if not new:
             return
         found = self.tokenizer.encode(
