@@ -115,6 +115,8 @@ _TIES = pa.schema([("number", pa.int64()), ("places", pa.binary())])
 
 
 def _ties_by_text(texts: np.ndarray, places: np.ndarray) -> list[tuple[int, bytes]]:
+    if not len(texts):
+        return []
     order = np.argsort(texts, kind="stable")
     texts, places = texts[order], places[order]
     starts = np.flatnonzero(np.diff(texts, prepend=-1))
