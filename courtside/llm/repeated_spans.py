@@ -46,7 +46,7 @@ V = 273
 COVER = np.array([39, 59, 78, 83, 89, 91, 118, 125, 156, 166, 178, 181, 182, 199, 227, 236, 250])
 SAMPLE = LENGTH - V + 1
 # Texts that send their fingerprints together, in bytes, and text bytes per bucket.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 3 << 20
 BUCKET_BYTES = 16 << 20
 # Places of cover suffixes are rounded down to multiples of this.
 GRAIN = 64
@@ -82,16 +82,22 @@ def _cells(hashes: np.ndarray, buckets: int) -> Iterator[tuple[int, int, int]]:
         yield int(bucket[start]), start, end
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Rows one at a time, so that a batch of long values isn't held twice."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield tuple(c[i].as_py() for c in batch.columns)
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[list[tuple]]:
     """Rows of ``width`` columns, the last a text in UTF-8, some million bytes at a time."""
     held, size = [], 0
-    for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns[:width]), strict=True):
-            held.append(row)
-            size += len(row[-1])
-            if size >= BLOCK_BYTES:
-                yield held
-                held, size = [], 0
+    for row in _rows(batches):
+        held.append(row[:width])
+        size += len(row[width - 1])
+        if size >= BLOCK_BYTES:
+            yield held
+            held, size = [], 0
     if held:
         yield held
 
@@ -153,8 +159,7 @@ def tied_cover_suffixes(texts: DataFrame, buckets: int) -> DataFrame:
             yield _batch(found, _CELL)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (r for b in batches for r in zip(*(c.to_pylist() for c in b.columns), strict=True))
-        for bucket, cells in groupby(rows, key=lambda r: r[0]):
+        for bucket, cells in groupby(_rows(batches), key=lambda r: r[0]):
             if bucket < 0:
                 yield _batch([(-1 - bucket, c[3]) for c in cells], _TIES)
                 continue
@@ -242,8 +247,7 @@ def tied_suffixes(texts: DataFrame, buckets: int) -> DataFrame:
             yield _batch(cells, _HASHES)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (r for b in batches for r in zip(*(c.to_pylist() for c in b.columns), strict=True))
-        for bucket, group in groupby(rows, key=lambda r: r[0]):
+        for bucket, group in groupby(_rows(batches), key=lambda r: r[0]):
             cells = [(block, _values(h, np.uint64)) for _, block, h in group]
             hashes = np.concatenate([h for _, h in cells])
             order = np.argsort(hashes)
