@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from courtside.llm.columns import free_name
+from courtside.llm.columns import free_name, labelled_sample
 
 # Labelled texts used for fitting, at most; half build the dictionaries.
 LABELLED = 8_000
@@ -108,11 +108,7 @@ def fit_quality(labelled: DataFrame, sample: int = LABELLED) -> QualityModel:
     one kind only, every text gets the same score, that kind's share after
     adding one row of each.
     """
-    usable = labelled.where(
-        F.col("text").isNotNull() & F.col("quality").isin(0, 1) & (F.length("text") <= LONGEST)
-    )
-    chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    rows = [(r.text, int(r.quality)) for r in chosen.select("text", "quality").collect()]
+    rows = labelled_sample(labelled, sample, LONGEST)
     built, held = rows[::2], rows[1::2]
     sides = [[t for t, q in built if q == side] for side in (1, 0)]
     good = sum(q for _, q in rows)

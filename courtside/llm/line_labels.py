@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtside.llm.columns import labelled_sample
 from courtside.llm.words import _SPACE, mix, powers, slices, windows, word_hashes
 
 SYMBOLS = b"#*$%&|<>"
@@ -195,14 +196,7 @@ def fit_lines(labelled: DataFrame, sample: int = TRAINING_TEXTS, rounds: int = 1
     Trains on at most ``sample`` texts of up to TRAINING_CHARS characters,
     chosen by a hash of the id. Without usable rows every line is content.
     """
-    chosen = (
-        labelled.where(
-            F.col("quality").isin(0, 1) & (F.length("text").between(1, TRAINING_CHARS))
-        )
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(sample)
-    )
-    rows = [(r.text.encode(), int(r.quality)) for r in chosen.select("text", "quality").collect()]
+    rows = [(t.encode(), q) for t, q in labelled_sample(labelled, sample, TRAINING_CHARS)]
     _, lines = measure([t for t, _ in rows] or [b""])
     width = lines.features.shape[1]
     if not rows:
