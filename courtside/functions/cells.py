@@ -28,7 +28,7 @@ UNICODE_SPACE_CHARS = (
 )
 
 ACUTE_ACCENT = "´"
-INTEGER_PATTERN = "^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def strip_text(text: Column) -> Column:
@@ -138,14 +138,15 @@ def parse_int_list(text: Column) -> Column:
 
 
 def parse_int_list_sum(text: Column) -> Column:
-    """Sum of comma-separated integers; null if the text or any part is not one."""
+    """Sum of comma-separated integers; null if the text, a part or the sum is not an int."""
     values = parse_int_list(text)
-    return F.aggregate(values, F.lit(0), lambda acc, v: acc + v)
+    total = F.aggregate(values, F.lit(0).cast("long"), lambda acc, v: acc + v.cast("long"))
+    return total.try_cast("int")
 
 
 def minutes_to_seconds(text: Column) -> Column:
     """'m:ss' (m any digits, ss 00-59) as seconds, else null."""
-    pattern = "^([0-9]+):([0-5][0-9])$"
+    pattern = r"^([0-9]+):([0-5][0-9])\z"
     minutes = F.regexp_extract(text, pattern, 1).try_cast("long")
     seconds = F.regexp_extract(text, pattern, 2).try_cast("long")
     total = F.try_add(F.try_multiply(minutes, F.lit(60)), seconds)
@@ -155,10 +156,10 @@ def minutes_to_seconds(text: Column) -> Column:
 def comma_decimal(text: Column) -> Column:
     """'62,5'-style text (digits, a comma, one digit) as decimal(4,1), else null."""
     dotted = F.regexp_replace(text, ",", ".")
-    return F.when(text.rlike("^[0-9]+,[0-9]$"), dotted.try_cast("decimal(4,1)"))
+    return F.when(text.rlike(r"^[0-9]+,[0-9]\z"), dotted.try_cast("decimal(4,1)"))
 
 
-PLAYED_AT_PATTERN = "^([0-9]{2})/([0-9]{2})/([0-9]{4}) - ([0-9]{2}):([0-9]{2})$"
+PLAYED_AT_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) - ([0-9]{2}):([0-9]{2})\z"
 
 
 def played_at_timestamp(text: Column) -> Column:

@@ -29,19 +29,22 @@ VOID_TAGS = frozenset(
 )
 RAW_TEXT_TAGS = frozenset(("script", "style"))
 
-_ATTRS = r"((?:[^>\"']|\"[^\"]*\"|'[^']*')*)"
+# Quotes matter only right after an equals sign; a quote that never closes is
+# an ordinary character. The quantifiers never give back what they took, so a
+# page is read in one pass whatever is broken in it.
+_ATTRS = r"((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)"
 # One token per match: a script or style element with its raw body, a
 # comment or declaration (no group set), a start or end tag, or text. A tag
-# cut off by the end of the input is text, as the standard parser reads it.
+# cut off by the end of the input lacks its ">" and is text.
 _TOKEN = re.compile(
     r"<((?i:script|style))\b" + _ATTRS + r">(.*?)(?:</(?i:\1)\s*>|\Z)"
-    r"|<!--.*?-->"
-    r"|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][^\s/>]*)" + _ATTRS + r">"
+    r"|<!--.*?(?:-->|\Z)"
+    r"|<[!?][^>]*+(?:>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/>]*+)" + _ATTRS + r"(>?)"
     r"|([^<]+|<)",
     re.S,
 )
-_CLASS_ATTR = re.compile(r"(?:^|[\s/])class\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_ATTR = re.compile(r"([^\s/=]++)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>]*+)))?+")
 
 
 class Element:
@@ -63,12 +66,17 @@ class Element:
         return cls in self.tokens
 
     def strings(self):
-        """Text nodes below this element, in document order."""
-        for child in self.children:
-            if isinstance(child, str):
-                yield child
+        """Text nodes below this element, in document order, at any depth."""
+        open_ = [iter(self.children)]
+        while open_:
+            for child in open_[-1]:
+                if isinstance(child, str):
+                    yield child
+                else:
+                    open_.append(iter(child.children))
+                    break
             else:
-                yield from child.strings()
+                open_.pop()
 
     def stripped_text(self) -> str:
         """Each text node stripped of white space, joined with nothing."""
@@ -100,10 +108,11 @@ class Document:
     def _open(self, open_: list, tag: str, attrs: str) -> Element:
         cls = None
         if "class" in attrs or "CLASS" in attrs.upper():
-            found = _CLASS_ATTR.search(attrs)
-            if found:
-                value = next(v for v in found.groups() if v is not None)
-                cls = unescape(value) if "&" in value else value
+            for name, *values in _ATTR.findall(attrs):
+                if name.lower() == "class":
+                    value = "".join(values)
+                    cls = unescape(value) if "&" in value else value
+                    break
         node = Element(tag, cls, len(self.elements))
         self.elements.append(node)
         open_[-1].children.append(node)
@@ -113,7 +122,9 @@ class Document:
         elements = self.elements
         open_ = [self.root]
         open_element = self._open
-        for raw_tag, raw_attrs, raw_body, close, tag, attrs, text in _TOKEN.findall(html):
+        for raw_tag, raw_attrs, raw_body, close, tag, attrs, end_mark, text in _TOKEN.findall(html):
+            if tag and not end_mark:
+                text = f"<{close}{tag}{attrs}"
             if text:
                 if "&" in text:
                     text = unescape(text)
@@ -241,4 +252,4 @@ def empty_fields() -> dict:
 
 def failed_fields(error: Exception) -> dict:
     """The fields of a page the reader could not read, with the reason."""
-    return dict(empty_fields(), parse_error=f"{type(error).__name__}: {error}"[:500])
+    return dict(empty_fields(), parse_error=f"{type(error).__name__}: {error}")

@@ -7,8 +7,8 @@ per-key side comes straight out of an aggregate on the key. So:
 
 * when the per-key table is small (its row count is checked first), it is
   broadcast and the big side is not shuffled at all;
-* otherwise both sides are salted: every big row gets a salt from a hash of
-  its own columns (the same on a retry), the per-key rows are repeated once
+* otherwise both sides are salted: every big row gets a salt from its
+  place in its partition, so identical rows spread too, the per-key rows are repeated once
   per salt, and the join key becomes (key, salt), which spreads a hot key
   over ``salts`` tasks.
 """
@@ -46,6 +46,6 @@ def attach_per_key(
     if per_key.count() <= broadcast_rows:
         return big.join(F.broadcast(per_key), keys, how)
     salt_values = F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))
-    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*big.columns), F.lit(salts)))
+    salted_big = big.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(salts)))
     salted_keys = per_key.withColumn("_salt", F.explode(salt_values))
     return salted_big.join(salted_keys, keys + ["_salt"], how).drop("_salt")

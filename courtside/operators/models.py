@@ -149,6 +149,8 @@ def fit_team_ratings(games: DataFrame, tolerance: float = 1e-12, max_iterations:
         )
         p_h = res_h + beta * p_h
         rs = rs_new
+    else:
+        raise RuntimeError(f"team ratings did not converge in {limit} iterations")
     ratings = state.select("team", F.col("games").cast("long").alias("games"), F.col("x").alias("rating"))
     return ratings, x_h
 
@@ -354,6 +356,9 @@ def player_identity(lines: DataFrame, games: DataFrame) -> DataFrame:
         "last_played",
         F.concat_ws("#", F.col("name_key"), F.col("_person").cast("string")).alias("player_id"),
     )
-    return spellings.join(ids, ["name_key", "team"]).select(
+    # Lines without a team are a stint of their own, so the join matches nulls.
+    ids = ids.withColumnsRenamed({"name_key": "_key", "team": "_team"})
+    same_stint = (F.col("name_key") == F.col("_key")) & F.col("team").eqNullSafe(F.col("_team"))
+    return spellings.join(ids, same_stint).select(
         "player", "team", "name_key", "player_id", "lines", "first_played", "last_played"
     )

@@ -152,7 +152,7 @@ def parse_pages(
 
 def game_id_of_url(url: Column) -> Column:
     """The trailing digits of a page URL as a game id (null when there are none)."""
-    return F.regexp_extract(url, "([0-9]+)$", 1).try_cast("long")
+    return F.regexp_extract(url, r"([0-9]+)\z", 1).try_cast("long")
 
 
 # ----------------------------------------------------------------------------

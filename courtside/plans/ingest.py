@@ -107,9 +107,14 @@ def outputs_from(heads: DataFrame, checked: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _write(tables: dict[str, DataFrame], out_dir: str, mode: str = "overwrite") -> None:
-    for name in OUTPUT_TABLES:
-        tables[name].write.mode(mode).parquet(output_path(out_dir, name))
+# Games and rejects come last: an id counts as done once it has a row there, so
+# its other rows must exist by then.
+WRITE_ORDER = ("player_stats", "team_stats", "outcomes", "games", "rejects")
+
+
+def _write(tables: dict[str, DataFrame], out_dir: str) -> None:
+    for name in WRITE_ORDER:
+        tables[name].write.parquet(output_path(out_dir, name))
 
 
 def read_output(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
@@ -117,7 +122,11 @@ def read_output(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
 
 
 def run_ingest(ranges: DataFrame, captures: DataFrame, out_dir: str) -> DataFrame:
-    """Run the crawl job into ``out_dir``; returns the outcome table read back."""
+    """Run the crawl job into ``out_dir``; returns the outcome table read back.
+
+    The folder must not hold tables of an earlier run: two runs never mix.
+    An interrupted run is finished by ``resume_ingest``.
+    """
     tables = build_outputs(game_frontier(ranges), captures)
     _write(tables, out_dir)
     return read_output(ranges.sparkSession, out_dir, "outcomes")
@@ -162,6 +171,25 @@ def _replace_table(spark: SparkSession, df: DataFrame, out_dir: str, name: str)
     rename_path(spark, staged, target)
 
 
+def _finished_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The outcome rows of all ids with a games or rejects row, from the other tables."""
+    lines = [
+        _stored(spark, out_dir, table).groupBy("game_id").agg(F.count(F.lit(1)).cast("int").alias(name))
+        for table, name in (("player_stats", "player_lines"), ("team_stats", "team_lines"))
+    ]
+    games = _stored(spark, out_dir, "games").select(
+        "game_id",
+        F.lit("game").alias("outcome"),
+        F.lit(None).cast("string").alias("error_class"),
+        F.lit(200).alias("status"),
+    )
+    rejects = _stored(spark, out_dir, "rejects").select(
+        "game_id", F.lit("reject").alias("outcome"), "error_class", "status"
+    )
+    found = games.unionByName(rejects).join(lines[0], "game_id", "left").join(lines[1], "game_id", "left")
+    return found.na.fill(0, ["player_lines", "team_lines"]).select(*OUTCOME_SCHEMA.fieldNames())
+
+
 def resume_ingest(ranges: DataFrame, captures: DataFrame, out_dir: str) -> DataFrame:
     """Finish an interrupted crawl job in ``out_dir``.
 
@@ -181,11 +209,16 @@ def resume_ingest(ranges: DataFrame, captures: DataFrame, out_dir: str) -> DataF
     todo = cut_lineage(frontier.join(done, "game_id", "left_anti"))
     new = build_outputs(todo, captures)
     unfinished = todo.select("game_id")
+    finished = cut_lineage(_finished_outcomes(spark, out_dir))
 
     # Child tables and outcomes lose the rows of unfinished ids and gain the
     # new ones; each is staged and swapped in, never rewritten in place.
     for name in ("player_stats", "team_stats", "outcomes"):
-        kept = attach_per_key(_stored(spark, out_dir, name), unfinished, ["game_id"], how="left_anti")
+        if name == "outcomes":
+            kept = finished
+        else:
+            stored = _stored(spark, out_dir, name)
+            kept = attach_per_key(stored, unfinished, ["game_id"], how="left_anti")
         _replace_table(spark, kept.unionByName(new[name]), out_dir, name)
     # Games and rejects last: an id counts as done only once its rows exist.
     for name in ("games", "rejects"):
@@ -225,12 +258,13 @@ def merge_into_exports(spark: SparkSession, crawl_dir: str, export_dir: str) ->
     rows stay. Each table is replaced by a staged copy swapped in by rename,
     and merging the same crawl twice gives the same tables.
     """
+    # A swap that an earlier merge left half done is completed before any read.
+    _finish_swaps_for(spark, export_dir, EXPORT_SCHEMAS)
     crawl_tables = {n: read_output(spark, crawl_dir, n) for n in EXPORT_SCHEMAS}
     stored = {
         n: spark.read.schema(schema).parquet(output_path(export_dir, n))
         for n, schema in EXPORT_SCHEMAS.items()
     }
     merged = upsert_games(stored, crawl_tables)
-    _finish_swaps_for(spark, export_dir, EXPORT_SCHEMAS)
     for name, df in merged.items():
         _replace_table(spark, df, export_dir, name)

@@ -99,4 +99,12 @@ def read_box_score_csv_inferred(spark: SparkSession, table: str, path: str) -> D
         .options(multiLine="true", inferSchema="true", emptyValue=_QUOTED_EMPTY)
         .csv(path)
     )
-    return raw.toDF(*[name for name, _t, _h in columns])
+    named = raw.toDF(*[name for name, _t, _h in columns])
+    return named.select(
+        *[
+            F.when(F.col(c) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(c)).alias(c)
+            if kind == "string"
+            else F.col(c)
+            for c, kind in named.dtypes
+        ]
+    )

@@ -63,12 +63,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def rename_path(spark: SparkSession, source: str, target: str) -> bool:
-    """Rename a file or folder on its file system (atomic on HDFS and local disks)."""
+def rename_path(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder on its file system (atomic on HDFS and local disks).
+
+    Some file systems report a failure only by their answer; it is raised here.
+    """
     jvm = spark.sparkContext._jvm
     src = jvm.org.apache.hadoop.fs.Path(source)
     fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.rename(src, jvm.org.apache.hadoop.fs.Path(target))
+    if not fs.rename(src, jvm.org.apache.hadoop.fs.Path(target)):
+        raise OSError(f"could not rename {source} to {target}")
 
 
 def list_folders(spark: SparkSession, path: str) -> list[str]:

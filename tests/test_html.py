@@ -1,3 +1,4 @@
+import time
 import duckdb
 import pytest
 
@@ -57,3 +58,26 @@ def test_stored_pages_match_the_plain_reader(odd):
     assert rows
     for (html,) in rows:
         assert page_fields(html) == plain_fields(html)
+
+
+def header_page(before: str) -> str:
+    """A made-up page whose header follows ``before``."""
+    return (
+        f'{before}<div data-x="a class=b" class="columna equipo local">'
+        '<a class="nombre">Home</a></div>'
+    )
+
+
+def test_quotes_count_only_around_attribute_values():
+    for before in ("<a title=O'Neil>x</a>", '<a ">x</a>', "<p =''>", "<b class = 'z' it's>y</b>"):
+        assert page_fields(header_page(before))["home_name"] == "Home", before
+
+
+def test_nesting_depth_and_broken_tags_do_not_matter():
+    deep = "<table><tr>" + "<td>x" * 5000
+    fields = page_fields(f'<div class="responsive-scroll">{deep}')
+    assert len(fields["tables"][0]["rows"][0]) == 5000
+    for piece in ('<a "', "<a x='", "<!--", "<!", "<a =\"<b '", "<script "):
+        start = time.monotonic()
+        page_fields(header_page("") + piece * (1_000_000 // len(piece)))
+        assert time.monotonic() - start < 5, piece

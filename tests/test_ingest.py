@@ -194,3 +194,20 @@ def test_competition_coverage_sums_its_ranges(spark, run):
     totals = tuple(sum(v[i] for v in per_range) for i in range(5))
     got = {r["competition_id"]: tuple(r)[3:] for r in crawl.competition_coverage(competitions, _ranges(spark), coverage).collect()}
     assert got == {1: (3,) + totals, 2: (0, 0, 0, 0, 0, 0)}
+
+
+def test_a_run_stopped_after_any_table_resumes_to_the_full_result(spark, sf0001, tmp_path):
+    from courtside.plans import ingest
+    from courtside.sources.tables import crawl_ranges, page_captures
+
+    ranges, captures = crawl_ranges(spark, sf0001), page_captures(spark, sf0001)
+    tables = ingest.build_outputs(ingest.game_frontier(ranges), captures)
+    full = {n: sorted(map(str, df.collect())) for n, df in tables.items()}
+    # Stopped right after the child tables, and before the rejects.
+    for written in (2, 4):
+        out = str(tmp_path / f"stopped-{written}")
+        for name in ingest.WRITE_ORDER[:written]:
+            tables[name].write.parquet(ingest.output_path(out, name))
+        ingest.resume_ingest(ranges, captures, out)
+        for name, rows in full.items():
+            assert sorted(map(str, ingest.read_output(spark, out, name).collect())) == rows, (written, name)
