@@ -30,7 +30,7 @@ END_OF_TEXT = 0
 # Pieces that one task packs: enough that its last open sequences hardly count.
 PIECES_PER_TASK = 50_000
 # Words whose ids a worker remembers; beyond this it starts anew.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
 
 class WordTokenizer:
     """Token ids of texts, looked up by word.
