@@ -38,6 +38,8 @@ SECRET = (
     r"|(?<!\w)(?i:password|passwd|secret|token|api_?key)\s?[=:]\s?[\"']?[\w+/-]{8,}[\"']?"
 )
 ANY = "|".join((SECRET, EMAIL, IBAN, PHONE, ADDRESS, ISO_DATE, DAY_FIRST, SOCIAL, CARD))
+# Every match of ANY has one of these, which most texts lack and which is quick to see.
+HINT = r"[0-9@=:]|AKIA"
 
 FIRST_DAY = "1900-01-01"
 # Dates are permuted among 270 * 271 days, 1900-01-01 to 2100-04-30.
@@ -256,7 +258,10 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     found = docs.select(
         "doc_id",
         "text",
-        F.when(F.col("text").rlike(ANY), F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("found"),
+        F.when(
+            F.col("text").rlike(HINT) & F.col("text").rlike(ANY),
+            F.regexp_extract_all("text", F.lit(ANY), F.lit(0)),
+        ).alias("found"),
     ).withColumn("new", F.transform("found", lambda v: pseudonym(v, key)))
     between = F.split("text", ANY, -1)
     filled = F.zip_with("found", "new", lambda old, new: F.coalesce(new, old))
