@@ -15,12 +15,13 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.workspace import cut_lineage
@@ -31,6 +32,9 @@ END_OF_TEXT = 0
 PIECES_PER_TASK = 50_000
 # Words whose ids a worker remembers; beyond this it starts anew.
 CACHED_WORDS = 600_000
+# Documents handed to Python at once; each batch is held on both sides.
+DOCUMENTS_PER_BATCH = 1_000
+
 
 class WordTokenizer:
     """Token ids of texts, looked up by word.
@@ -197,6 +201,18 @@ def pack(
     )
 
 
+@contextmanager
+def _rows_per_batch(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Jobs run inside pass at most ``rows`` rows at once to Python."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer: str,
@@ -206,6 +222,17 @@ def pack_documents(
     """Every document's pieces with their place in the packed sequences.
 
     The pieces are stored once, so that counting them and packing them does
-    not tokenise twice. An empty table gives no rows.
+    not tokenise twice. Only their lengths are sorted and passed to the packing
+    tasks; the ids join the result. An empty table gives no rows.
     """
-    return pack(cut_lineage(tokenise(docs, tokenizer, max_tokens, with_ids)), max_tokens)
+    with _rows_per_batch(docs.sparkSession, DOCUMENTS_PER_BATCH):
+        pieces = cut_lineage(tokenise(docs, tokenizer, max_tokens, with_ids))
+    if not with_ids:
+        return pack(pieces, max_tokens)
+    # Row numbers of stored rows stay the same however often they are read;
+    # doc_id and piece may repeat.
+    numbered = pieces.withColumn("_row", F.monotonically_increasing_id())
+    packed = pack(numbered.drop("ids"), max_tokens)
+    return packed.join(numbered.select("_row", "ids"), "_row").select(
+        *pieces.columns, "sequence_id", "offset"
+    )
