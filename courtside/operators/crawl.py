@@ -12,9 +12,9 @@ Scale notes:
   exploded, so a huge range never sits in one task or one array.
 * Choosing the latest capture per URL is an aggregate over a small struct
   (``fetched_at``, ``capture_id``, ``status``, body present), with a
-  map-side partial step. Page bodies never enter a shuffle: pages are
-  parsed right after the scan, and only the small parse result is joined
-  to the chosen capture id.
+  map-side partial step. Jobs that need page contents parse right after the
+  scan and join only the small parse result to the chosen capture id. Where
+  the bodies themselves are asked for, they are shuffled at most once.
 """
 
 from __future__ import annotations
@@ -77,16 +77,14 @@ def _latest_order():
 
 
 def latest_capture(captures: DataFrame) -> DataFrame:
-    """One row per distinct URL: its latest capture, body included."""
-    latest = captures.groupBy("url").agg(
-        F.max(F.struct(*_latest_order(), "status", "html")).alias("c")
-    )
-    return latest.select(
-        "url",
-        F.col("c.capture_id").alias("capture_id"),
-        F.col("c.status").alias("status"),
-        F.col("c.fetched_at").alias("fetched_at"),
-        F.col("c.html").alias("html"),
+    """One row per distinct URL: its latest capture, body included.
+
+    The choice is made on narrow columns. The chosen ids are the side that is
+    hashed, so bodies are neither aggregated nor sorted.
+    """
+    chosen = latest_capture_heads(captures).select("capture_id").hint("shuffle_hash")
+    return captures.join(chosen, "capture_id", "left_semi").select(
+        "url", "capture_id", "status", "fetched_at", "html"
     )
 
 
@@ -107,9 +105,17 @@ def latest_capture_heads(captures: DataFrame) -> DataFrame:
 
 def frontier_lookup(frontier: DataFrame, captures: DataFrame) -> DataFrame:
     """(game_id, url, capture_id, status, html): each frontier id and its latest capture."""
-    latest = latest_capture(captures)
-    return frontier.join(latest, "url", "left").select(
-        "game_id", "url", "capture_id", "status", "html"
+    # Ids without a capture get keys of their own; as nulls they would meet in one task.
+    heads = frontier_heads(frontier, captures).withColumn(
+        "_key", F.coalesce("capture_id", -1 - F.col("game_id"))
+    )
+    bodies = captures.select(F.col("capture_id").alias("_key"), "html")
+    return heads.hint("shuffle_hash").join(bodies, "_key", "left").select(
+        "game_id",
+        "url",
+        "capture_id",
+        "status",
+        F.when(F.col("capture_id").isNotNull(), F.col("html")).alias("html"),
     )
 
 

@@ -4,7 +4,8 @@ A game row is matched to team totals rows by game id and exact team name
 (case and spaces count; a null name never matches). The matches are left
 joins, so a game keeps its row with null fouls when a side has no totals
 row, and repeated totals rows multiply the game, as the stored exports have
-always been read.
+always been read. Means do not need those multiplied rows: totals are reduced
+to one row per game and team first, and each game counts with its weight.
 
 Both joins carry ``game_id`` in their keys, so the hot team that plays a
 large share of all games is spread over many tasks by game id. The three
@@ -89,11 +90,59 @@ def referee_slot_fouls(game_fouls: DataFrame, slot_column: str) -> DataFrame:
     return agg.withColumn("total_fouls", F.col("home_fouls") + F.col("away_fouls"))
 
 
-def referee_avg_fouls(game_fouls: DataFrame) -> DataFrame:
+def _side_sums(team_totals: DataFrame, prefix: str) -> DataFrame:
+    """Per game and team: totals rows, those with known fouls, and their sum."""
+    return team_totals.groupBy(
+        F.col("game_id").alias(f"_{prefix}_game"), F.col("team").alias(f"_{prefix}_team")
+    ).agg(
+        F.count(F.lit(1)).alias(f"_{prefix}_rows"),
+        F.count("fouls").alias(f"_{prefix}_known"),
+        F.sum("fouls").alias(f"_{prefix}_sum"),
+    )
+
+
+def _slot_sums(games: DataFrame, team_totals: DataFrame) -> DataFrame:
+    """One row per game row and slot with what it adds to the referee's means.
+
+    A game with h home and a away totals rows stands for h * a joined rows
+    (a missing side counts as one row without fouls).
+    """
+    joined = games
+    for side in ("home", "away"):
+        joined = joined.join(
+            _side_sums(team_totals, side),
+            (F.col("game_id") == F.col(f"_{side}_game"))
+            & (F.col(f"{side}_team") == F.col(f"_{side}_team")),
+            "left",
+        )
+    home_rows = F.coalesce(F.col("_home_rows"), F.lit(1))
+    away_rows = F.coalesce(F.col("_away_rows"), F.lit(1))
+    slots = F.array(
+        *[
+            F.struct(F.lit(s).alias("slot"), F.col(f"referee_{s}").alias("referee"))
+            for s in SLOTS
+        ]
+    )
+    return joined.select(
+        F.inline(slots),
+        (home_rows * away_rows).alias("rows"),
+        (F.col("_home_known") * away_rows).alias("home_known"),
+        (F.col("_home_sum") * away_rows).alias("home_sum"),
+        (F.col("_away_known") * home_rows).alias("away_known"),
+        (F.col("_away_sum") * home_rows).alias("away_sum"),
+    )
+
+
+def _mean(side: str):
+    """Mean fouls of a side over joined rows where they are known, else null."""
+    known = F.sum(f"{side}_known")
+    return F.when(known > 0, F.sum(f"{side}_sum") / known).alias(f"{side}_fouls")
+
+
+def referee_avg_fouls(games: DataFrame, team_totals: DataFrame) -> DataFrame:
     """Mean home and away fouls per (slot, referee); a null referee is a group."""
-    return referee_slot_rows(game_fouls).groupBy("slot", "referee").agg(
-        F.avg("home_fouls").alias("home_fouls"),
-        F.avg("away_fouls").alias("away_fouls"),
+    return _slot_sums(games, team_totals).groupBy("slot", "referee").agg(
+        _mean("home"), _mean("away")
     )
 
 
@@ -110,13 +159,13 @@ FROM slots GROUP BY slot, referee
 """
 
 
-def referee_total_fouls(game_fouls: DataFrame) -> DataFrame:
+def referee_total_fouls(games: DataFrame, team_totals: DataFrame) -> DataFrame:
     """Per (slot, referee): mean home fouls, mean away fouls and their sum.
 
     The total is the sum of the two means, not the mean of per-game sums, so
     it differs when a side's fouls are missing; slots are never pooled.
     """
-    return referee_avg_fouls(game_fouls).select(
+    return referee_avg_fouls(games, team_totals).select(
         "slot",
         "referee",
         "home_fouls",
@@ -158,13 +207,11 @@ SELECT slot, rank, referee, home_fouls, away_fouls, total_fouls FROM (
 """
 
 
-def pooled_referee_fouls(game_fouls: DataFrame) -> DataFrame:
+def pooled_referee_fouls(games: DataFrame, team_totals: DataFrame) -> DataFrame:
     """Mean home and away fouls per referee over the three slots together."""
-    rows = referee_slot_rows(game_fouls).where(F.col("referee").isNotNull())
+    rows = _slot_sums(games, team_totals).where(F.col("referee").isNotNull())
     agg = rows.groupBy("referee").agg(
-        F.count(F.lit(1)).alias("assignments"),
-        F.avg("home_fouls").alias("home_fouls"),
-        F.avg("away_fouls").alias("away_fouls"),
+        F.sum("rows").alias("assignments"), _mean("home"), _mean("away")
     )
     return agg.withColumn("total_fouls", F.col("home_fouls") + F.col("away_fouls"))
 

@@ -102,22 +102,22 @@ def _game_fouls(spark: SparkSession, folder: str) -> DataFrame:
 
 def referee_avg_fouls(spark: SparkSession, folder: str) -> DataFrame:
     """Mean home and away fouls per referee, separately for each slot."""
-    return referees.referee_avg_fouls(_game_fouls(spark, folder))
+    return referees.referee_avg_fouls(game_log(spark, folder), team_box(spark, folder))
 
 
 def referee_total_fouls(spark: SparkSession, folder: str) -> DataFrame:
     """Mean home and away fouls and their sum per referee and slot."""
-    return referees.referee_total_fouls(_game_fouls(spark, folder))
+    return referees.referee_total_fouls(game_log(spark, folder), team_box(spark, folder))
 
 
 def referee_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Per slot, up to 1,000 referees by total fouls, fewest first."""
-    return referees.referee_ranking(referees.referee_total_fouls(_game_fouls(spark, folder)), 1000)
+    return referees.referee_ranking(referees.referee_total_fouls(game_log(spark, folder), team_box(spark, folder)), 1000)
 
 
 def pooled_referee_fouls(spark: SparkSession, folder: str) -> DataFrame:
     """Mean home and away fouls per referee over the three slots together."""
-    return referees.pooled_referee_fouls(_game_fouls(spark, folder))
+    return referees.pooled_referee_fouls(game_log(spark, folder), team_box(spark, folder))
 
 
 def team_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,7 +80,7 @@ def box_score_analysis(spark: SparkSession, folder: str) -> DataFrame:
     lines = read_box_score_csv(spark, "player_stats", paths["player_stats"])
     totals = read_box_score_csv(spark, "team_stats", paths["team_stats"])
     teams.team_avg_points(totals).write.mode("overwrite").parquet(f"{out_dir}/team_avg_points")
-    fouls = referees.referee_total_fouls(referees.game_fouls_join(games, totals))
+    fouls = referees.referee_total_fouls(games, totals)
     fouls.write.mode("overwrite").parquet(f"{out_dir}/referee_total_fouls")
     return players.top_players(lines, 20)
 
@@ -94,7 +94,7 @@ def referee_foul_report(spark: SparkSession, folder: str) -> DataFrame:
     games = read_box_score_csv(spark, "games", paths["games"])
     totals = read_box_score_csv(spark, "team_stats", paths["team_stats"])
     ranked = referees.referee_ranking(
-        referees.referee_total_fouls(referees.game_fouls_join(games, totals)), 1000
+        referees.referee_total_fouls(games, totals), 1000
     )
     return ranked
 

@@ -12,7 +12,7 @@ def _plan(df) -> str:
 def test_analytics_have_no_python_stage(spark, sf0001):
     lines = player_box(spark, sf0001)
     for df in (players.player_season_summary(lines), players.line_efficiency(lines),
-               referees.referee_total_fouls(referees.game_fouls_join(game_log(spark, sf0001), team_box(spark, sf0001)))):
+               referees.referee_total_fouls(game_log(spark, sf0001), team_box(spark, sf0001))):
         plan = _plan(df)
         assert "Python" not in plan and "ArrowEval" not in plan
 

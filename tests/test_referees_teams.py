@@ -25,7 +25,7 @@ def _fouls(spark):
 def test_total_fouls_add_the_two_means(spark):
     got = {
         (r["slot"], r["referee"]): (r["home_fouls"], r["away_fouls"], r["total_fouls"])
-        for r in referees.referee_total_fouls(_fouls(spark)).collect()
+        for r in referees.referee_total_fouls(league.games(spark), league.team_totals(spark)).collect()
     }
     assert got == EXPECTED_SLOTS
 
@@ -47,13 +47,13 @@ def test_repeated_totals_rows_multiply_the_game(spark):
 
 
 def test_ranking_puts_null_totals_and_null_referee_first(spark):
-    ranked = referees.referee_ranking(referees.referee_total_fouls(_fouls(spark))).collect()
+    ranked = referees.referee_ranking(referees.referee_total_fouls(league.games(spark), league.team_totals(spark))).collect()
     slot3 = [r["referee"] for r in sorted((r for r in ranked if r["slot"] == 3), key=lambda r: r["rank"])]
     assert slot3 == ["R1", "R4", "R2", "R3"]
 
 
 def test_pooled_referee_fouls(spark):
-    got = {r["referee"]: (r["assignments"], r["home_fouls"], r["away_fouls"]) for r in referees.pooled_referee_fouls(_fouls(spark)).collect()}
+    got = {r["referee"]: (r["assignments"], r["home_fouls"], r["away_fouls"]) for r in referees.pooled_referee_fouls(league.games(spark), league.team_totals(spark)).collect()}
     assert got["R1"] == (4, 21.0, 23.0)
     assert got["R4"] == (2, 25.0, None)
 
@@ -81,10 +81,10 @@ def test_duplicate_games_counts_copies_and_versions(spark):
     [
         ("home", lambda g, t, p: referees.home_fouls_join(g, t), referees.HOME_FOULS_JOIN_SQL),
         ("game", lambda g, t, p: referees.game_fouls_join(g, t), referees.GAME_FOULS_JOIN_SQL),
-        ("avg", lambda g, t, p: referees.referee_avg_fouls(referees.game_fouls_join(g, t)), referees.REFEREE_AVG_FOULS_SQL),
-        ("total", lambda g, t, p: referees.referee_total_fouls(referees.game_fouls_join(g, t)), referees.REFEREE_TOTAL_FOULS_SQL),
-        ("rank", lambda g, t, p: referees.referee_ranking(referees.referee_total_fouls(referees.game_fouls_join(g, t))), referees.REFEREE_RANKING_SQL),
-        ("pooled", lambda g, t, p: referees.pooled_referee_fouls(referees.game_fouls_join(g, t)), referees.POOLED_REFEREE_FOULS_SQL),
+        ("avg", lambda g, t, p: referees.referee_avg_fouls(g, t), referees.REFEREE_AVG_FOULS_SQL),
+        ("total", lambda g, t, p: referees.referee_total_fouls(g, t), referees.REFEREE_TOTAL_FOULS_SQL),
+        ("rank", lambda g, t, p: referees.referee_ranking(referees.referee_total_fouls(g, t)), referees.REFEREE_RANKING_SQL),
+        ("pooled", lambda g, t, p: referees.pooled_referee_fouls(g, t), referees.POOLED_REFEREE_FOULS_SQL),
         ("team_avg", lambda g, t, p: teams.team_avg_points(t), teams.TEAM_AVG_POINTS_SQL),
         ("records", lambda g, t, p: teams.team_records(g), teams.TEAM_RECORDS_SQL),
         ("totals", lambda g, t, p: teams.team_totals_check(t, p), teams.TEAM_TOTALS_CHECK_SQL),
@@ -102,7 +102,7 @@ def test_single_slot_report_equals_the_all_slot_one(spark):
     fouls = _fouls(spark)
     one = {r["referee"]: tuple(r[1:]) for r in referees.referee_slot_fouls(fouls, "referee_2").collect()}
     all_slots = {(r["referee"]): (r["home_fouls"], r["away_fouls"], r["total_fouls"])
-                 for r in referees.referee_total_fouls(fouls).where("slot = 2").collect()}
+                 for r in referees.referee_total_fouls(league.games(spark), league.team_totals(spark)).where("slot = 2").collect()}
     assert one == all_slots
 
 
