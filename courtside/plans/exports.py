@@ -8,12 +8,14 @@ checkpoint directory and return what they wrote, read back or counted.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from courtside.operators import approx, players, quality, referees, teams
+from courtside.operators import approx, players, profile, quality, referees, teams
 from courtside.schema import EXPORT_TABLES
 from courtside.sources.csv_files import (
     read_box_score_csv,
     read_box_score_csv_inferred,
+    read_csv_text,
     write_box_score_csv,
 )
 from courtside.sources.tables import game_log, player_box, read_table
@@ -68,6 +70,17 @@ def csv_scan_inferred(spark: SparkSession, folder: str) -> DataFrame:
     return read_box_score_csv_inferred(spark, "team_stats", paths["team_stats"])
 
 
+def export_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Type, filled and distinct values of every column of the three CSV exports."""
+    paths = export_csv(spark, folder, fresh_folder(spark, "csv"))
+    found = None
+    for export, table in EXPORT_TABLES.items():
+        columns = profile.profile_columns(read_csv_text(spark, paths[table]))
+        columns = columns.select(F.lit(export).alias("table"), "*")
+        found = columns if found is None else found.unionByName(columns)
+    return found
+
+
 def box_score_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """The analysis job: the three CSV exports read back, five top-20 boards.
 

@@ -85,6 +85,11 @@ def read_box_score_csv(spark: SparkSession, table: str, path: str) -> DataFrame:
     return raw.select(*typed)
 
 
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """A headed CSV table with its own labels and every value as text."""
+    return spark.read.options(**_DIALECT).options(multiLine="true").csv(path)
+
+
 def read_box_score_csv_inferred(spark: SparkSession, table: str, path: str) -> DataFrame:
     """Read a headed CSV table letting Spark infer the column types.
 
