@@ -62,12 +62,11 @@ def listed_ids(ranges: DataFrame, partitions: int | None = None) -> DataFrame:
 def game_frontier(ranges: DataFrame, partitions: int | None = None) -> DataFrame:
     """(game_id, url) for every id listed by some range, once.
 
-    Where ranges overlap, the URL prefix of the lowest ``range_id`` wins.
+    Where ranges overlap, the URL prefix of the lowest ``range_id`` wins. Only
+    numbers are aggregated, so ids are hashed instead of sorted.
     """
-    first = listed_ids(ranges, partitions).groupBy("game_id").agg(
-        F.min_by("url_base", "range_id").alias("url_base")
-    )
-    return first.select(
+    first = listed_ids(ranges, partitions).groupBy("game_id").agg(F.min("range_id").alias("range_id"))
+    return first.join(ranges.select("range_id", "url_base"), "range_id").select(
         "game_id", F.concat(F.col("url_base"), F.col("game_id").cast("string")).alias("url")
     )
 
