@@ -13,22 +13,28 @@
   shrunk towards the league mean by the estimated between-player variance,
   from one aggregate (no per-player window).
 * ``player_identity``: spelling-insensitive names split into stints per
-  team; stints that follow each other in time are one player (a transfer),
-  overlapping ones are namesakes.
+  team; stints that follow each other in time are one player (a transfer or a
+  return), overlapping ones are namesakes.
 """
 
 from __future__ import annotations
 
 import math
+from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courtside.functions.cells import played_at_timestamp
 from courtside.operators.joins import attach_per_key
 from courtside.operators.quality import name_key
 from courtside.workspace import cut_lineage
 
+# Days without a game after which a player's time at a team counts as over.
+BREAK_DAYS = 28
+
 
 def rated_games(games: DataFrame) -> DataFrame:
     """Distinct game rows with both scores and two different named teams: (home, away, margin)."""
@@ -316,15 +322,47 @@ def player_points_forecast(lines: DataFrame, games: DataFrame, half_life_days: f
     )
 
 
-def player_identity(lines: DataFrame, games: DataFrame) -> DataFrame:
+def _assign_players(stints: pa.Table) -> pa.Table:
+    """Numbers the players of one name; rows of one stint get the same number."""
+    rows = stints.select(["team", "stint", "first_played", "last_played"]).to_pylist()
+    keys = [tuple(r.values()) for r in rows]
+
+    def order(key: tuple) -> tuple:
+        team, stint, first, _ = key
+        return team is None or first is None, first or date.min, team or "", stint
+
+    last_day: list[date] = []
+    teams: list[set] = []
+    number = {}
+    for key in sorted(set(keys), key=order):
+        team, _, first, last = key
+        anyone = team is None or first is None
+        free = [p for p, day in enumerate(last_day) if anyone or day < first]
+        known = [p for p in free if team in teams[p]]
+        if free:
+            player = max(known or free, key=lambda p: (last_day[p], -p))
+        else:
+            player = len(last_day)
+            last_day.append(date.min)
+            teams.append(set())
+        last_day[player] = max(last_day[player], last or date.min)
+        teams[player].add(team)
+        number[key] = player + 1
+    return stints.append_column("person", pa.array([number[k] for k in keys], pa.int32()))
+
+
+def player_identity(lines: DataFrame, games: DataFrame, break_days: int = BREAK_DAYS) -> DataFrame:
     """Stable player ids over spellings and teams.
 
-    A name key ignores case, spacing and U+00B4. Each (name key, team) is a
-    stint with its first and last game day; within a name key, stints sorted
-    by first day join the previous player when they start after it ended (a
-    transfer) and start a new player when they overlap (a namesake).
+    A name key ignores case, spacing and U+00B4. Its games for one team form
+    stints, which end after ``break_days`` days without a game. In order of
+    their first day, stints go to a player of that name who is free by then:
+    one who has played for the team before (a return), else the one who played
+    last (a transfer). If nobody is free, it is a namesake. Lines without a
+    team or a day can't tell namesakes apart and go to a player who has such
+    lines or that team, else to the one who played last.
     Columns: player (as stored), team, name_key, player_id, lines,
-    first_played, last_played.
+    first_played, last_played (of the stints).
     """
     days = games.select("game_id", F.to_date(played_at_timestamp(F.col("played_at"))).alias("day")).groupBy(
         "game_id"
@@ -332,33 +370,32 @@ def player_identity(lines: DataFrame, games: DataFrame) -> DataFrame:
     named = lines.where(F.col("player").isNotNull()).select(
         "game_id", "team", "player", name_key(F.col("player")).alias("name_key")
     )
-    dated = attach_per_key(named, days, ["game_id"], how="left")
-    spellings = dated.groupBy("name_key", "team", "player").agg(F.count(F.lit(1)).alias("lines"))
-    stints = dated.groupBy("name_key", "team").agg(
-        F.min("day").alias("first_played"), F.max("day").alias("last_played")
+    # One row per spelling and day: a window never sees more than a calendar of them.
+    played = (
+        attach_per_key(named, days, ["game_id"], how="left")
+        .groupBy("name_key", "team", "player", "day")
+        .agg(F.count(F.lit(1)).alias("lines"))
     )
-    order = Window.partitionBy("name_key").orderBy(
-        F.col("first_played").asc_nulls_last(), F.col("team").asc_nulls_last()
+    by_day = Window.partitionBy("name_key", "team").orderBy(F.col("day").asc_nulls_last())
+    stint = Window.partitionBy("name_key", "team", "stint")
+    pause = F.date_diff("day", F.lag("day").over(by_day))
+    stints = (
+        played.withColumn("pause", pause)
+        .withColumn("stint", F.sum(F.when(F.col("pause") > break_days, 1).otherwise(0)).over(by_day))
+        .withColumn("first_played", F.min("day").over(stint))
+        .withColumn("last_played", F.max("day").over(stint))
+        .groupBy("name_key", "team", "stint", "player", "first_played", "last_played")
+        .agg(F.sum("lines").alias("lines"))
     )
-    ended_before = F.max("last_played").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    starts_new = F.when(
-        ended_before.isNull() | F.col("first_played").isNull() | (F.col("first_played") <= ended_before), 1
-    ).otherwise(0)
-    # Overlapping stints are namesakes: number them; a later, non-overlapping
-    # stint continues the latest player.
-    numbered = stints.withColumn("_new", starts_new).withColumn(
-        "_person", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    numbered = stints.groupBy("name_key").applyInArrow(
+        _assign_players, T.StructType([*stints.schema.fields, T.StructField("person", T.IntegerType())])
     )
-    ids = numbered.select(
-        "name_key",
-        "team",
-        "first_played",
-        "last_played",
-        F.concat_ws("#", F.col("name_key"), F.col("_person").cast("string")).alias("player_id"),
-    )
-    # Lines without a team are a stint of their own, so the join matches nulls.
-    ids = ids.withColumnsRenamed({"name_key": "_key", "team": "_team"})
-    same_stint = (F.col("name_key") == F.col("_key")) & F.col("team").eqNullSafe(F.col("_team"))
-    return spellings.join(ids, same_stint).select(
-        "player", "team", "name_key", "player_id", "lines", "first_played", "last_played"
+    player_id = F.concat_ws("#", F.col("name_key"), F.col("person").cast("string"))
+    return (
+        numbered.groupBy("player", "team", "name_key", player_id.alias("player_id"))
+        .agg(
+            F.sum("lines").alias("lines"),
+            F.min("first_played").alias("first_played"),
+            F.max("last_played").alias("last_played"),
+        )
     )

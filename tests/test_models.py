@@ -63,10 +63,33 @@ def test_identity_splits_namesakes_and_links_transfers(spark):
         "game_id long, team string, player string",
     )
     ids = {(r["team"], r["player"]): r["player_id"] for r in models.player_identity(lines, games).collect()}
-    # X and Y overlap in time: namesakes. Z starts after X ended: the same player moved.
+    # X and Y overlap in time: namesakes. Z starts after both ended: the first of them moved.
     assert ids[("X", "Pérez, A.")] == ids[("X", "PÉREZ,  A.")]
     assert ids[("X", "Pérez, A.")] != ids[("Y", "Pérez, A.")]
-    assert ids[("Z", "Pérez, A.")] in (ids[("X", "Pérez, A.")], ids[("Y", "Pérez, A.")])
+    assert ids[("Z", "Pérez, A.")] == ids[("X", "Pérez, A.")]
+
+
+def test_identity_keeps_returning_players_and_counts_every_line(spark):
+    games = _games(spark, [
+        (n, "X", 1, "Y", 0, f"{day} - 10:00")
+        for n, day in enumerate(["01/01/2024", "08/01/2024", "05/02/2024", "12/02/2024", "04/03/2024", "11/03/2024"])
+    ])
+    lines = spark.createDataFrame(
+        # Ruiz plays for X, then Y, then X again; Sanz for X and Y at once, twice.
+        [(n, "XXYYXX"[n], "Ruiz, B.") for n in range(6)]
+        + [(n, team, "Sanz, C.") for n in (0, 1, 4, 5) for team in "XY"]
+        # A line without a team, one of an unknown game, and a name that has no other.
+        + [(2, None, "Ruiz, B."), (99, "X", "Ruiz, B."), (99, None, "Vega, D.")],
+        "game_id long, team string, player string",
+    )
+    found = models.player_identity(lines, games).collect()
+    assert sum(r["lines"] for r in found) == lines.count()
+    ids = {}
+    for r in found:
+        ids.setdefault((r["player"], r["team"]), set()).add(r["player_id"])
+    assert set.union(*(v for (name, _), v in ids.items() if name == "Ruiz, B.")) == {"RUIZ, B.#1"}
+    assert ids["Sanz, C.", "X"] != ids["Sanz, C.", "Y"]
+    assert all(len(v) == 1 for v in ids.values()) and ("Vega, D.", None) in ids
 
 
 def _held_out_errors(spark, games, lines):
