@@ -14,6 +14,8 @@ file, and a written table is many part files.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,16 +35,32 @@ _DIALECT = {
 }
 
 
-def write_box_score_csv(df: DataFrame, table: str, path: str, min_files: int | None = None) -> None:
+def _labelled_columns(table: str, headers: Mapping[str, str] | None) -> list[tuple]:
+    """Name, type and CSV label of every column of ``table``."""
+    other = headers or {}
+    if unknown := other.keys() - {name for name, _t, _h in SCHEMAS[table]}:
+        raise ValueError(f"{table} has no columns {sorted(unknown)}")
+    return [(name, dtype, other.get(name, label)) for name, dtype, label in SCHEMAS[table]]
+
+
+def write_box_score_csv(
+    df: DataFrame,
+    table: str,
+    path: str,
+    min_files: int | None = None,
+    headers: Mapping[str, str] | None = None,
+) -> None:
     """Write ``df`` (one of games, player_stats, team_stats) as headed CSV,
     replacing earlier output at ``path``.
 
+    ``headers`` gives columns another label than the project's, by column name.
+
     Files are read back one task per file (line breaks may sit inside
     quoted fields), so an input with fewer splits than ``min_files``
     (default: the session's parallelism) is first spread round-robin; large
     inputs already write one file per split and are not reshuffled.
     """
-    columns = SCHEMAS[table]
+    columns = _labelled_columns(table, headers)
     wanted = min_files or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < wanted:
         df = df.repartition(wanted)
@@ -55,16 +73,19 @@ def write_box_score_csv(df: DataFrame, table: str, path: str, min_files: int | N
 _QUOTED_EMPTY = "\u0000"
 
 
-def read_box_score_csv(spark: SparkSession, table: str, path: str) -> DataFrame:
+def read_box_score_csv(
+    spark: SparkSession, table: str, path: str, headers: Mapping[str, str] | None = None
+) -> DataFrame:
     """Read a headed CSV table back into its typed schema.
 
     The reader gets a fixed schema of text columns named by the project's
     header labels and checks every file's header line against it, so a file
     with other or reordered columns fails instead of shifting values. The
     labels are then mapped to the English column names and the values typed.
-    An empty field is null and a quoted empty field ("") is ''.
+    An empty field is null and a quoted empty field ("") is ''. ``headers``
+    is what the table was written with.
     """
-    columns = SCHEMAS[table]
+    columns = _labelled_columns(table, headers)
     by_label = T.StructType([T.StructField(label, T.StringType(), True) for _n, _t, label in columns])
     raw = (
         spark.read.options(**_DIALECT)

@@ -25,6 +25,19 @@ def test_header_uses_the_project_labels(spark, scratch):
     assert first.endswith("valoracion,+/-")
 
 
+def test_headers_can_be_chosen(spark, sf0001, scratch):
+    import pytest
+
+    labels = {"game_id": "game", "venue": "hall"}
+    source = game_log(spark, sf0001)
+    write_box_score_csv(source, "games", f"{scratch}/g", headers=labels)
+    assert spark.read.text(f"{scratch}/g").first()[0].startswith("game,")
+    back = read_box_score_csv(spark, "games", f"{scratch}/g", headers=labels)
+    assert as_bag(source.collect()) == as_bag(back.collect())
+    with pytest.raises(ValueError):
+        write_box_score_csv(source, "games", f"{scratch}/h", headers={"no_such": "x"})
+
+
 def test_signed_and_bad_integers(spark, scratch):
     from courtside.schema import PLAYER_COLUMNS
 
