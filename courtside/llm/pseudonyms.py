@@ -23,7 +23,39 @@ from pyspark.sql import functions as F
 ROUNDS = 10
 
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
-IBAN = r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"
+# Lengths of account numbers by country, so that a word after one doesn't join it.
+ACCOUNT_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+
+def _account_pattern(length: int, countries: str) -> str:
+    fours, rest = divmod(length - 4, 4)
+    last = f" ?[A-Z0-9]{{{rest}}}" if rest else ""
+    return rf"(?:{countries.replace(' ', '|')})\d{{2}}(?: ?[A-Z0-9]{{4}}){{{fours}}}{last}"
+
+
+IBAN = (
+    rf"(?<!\w)(?:{'|'.join(_account_pattern(*item) for item in ACCOUNT_LENGTHS.items())}"
+    r"|[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)"
+)
 PHONE = (
     r"(?<![\w+])\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
     r"|(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)"
@@ -32,7 +64,17 @@ ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)"
 ISO_DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
 DAY_FIRST = r"(?<![\d/])\d{2}/\d{2}/\d{4}(?![\d/])"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
-CARD = r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-])"
+# What begins another value after a separator: an expiry date, time or address, a
+# phone number, or a card number in groups of 4, 6 and 5 digits.
+NEXT_VALUE = r"\d{1,3}[./:]\d|\d{3}[ -]\d{3}[ -]\d{4}(?!\d)|\d{4}[ -]\d{6}[ -]\d{4,5}(?!\d)"
+CARD = (
+    r"(?<![\d.-])(?:\d{13,19}(?![\d-])"
+    rf"|\d(?:(?:[ -](?!{NEXT_VALUE}))?\d){{12,18}}(?![\d-]))"
+)
+# The usual groups of a card number, to find one among other digits.
+CARD_GROUPS = (
+    r"(?<!\d)(?:\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{13,19})(?!\d)"
+)
 SECRET = (
     r"(?<!\w)AKIA[A-Z0-9]{16}(?!\w)"
     r"|(?<!\w)(?i:password|passwd|secret|token|api_?key)\s?[=:]\s?[\"']?[\w+/-]{8,}[\"']?"
@@ -136,6 +178,18 @@ def luhn_sum(digits: Column) -> Column:
 
 
 def _card(value: Column, key: str) -> Column:
+    """The whole match if its check digit is right, or else the card number inside it."""
+
+    def replaced(card: Column) -> Column:
+        before = F.call_function("substring_index", value, card, F.lit(1))
+        after = F.substr(value, F.length(before) + F.length(card) + 1)
+        return F.when(card != "", F.concat(before, _valid_card(card, key), after))
+
+    whole = luhn_sum(_digits(value)) % 10 == 0
+    return _once(F.when(whole, value).otherwise(F.regexp_extract(value, CARD_GROUPS, 0)), replaced)
+
+
+def _valid_card(value: Column, key: str) -> Column:
     digits = _digits(value)
     body = permuted_digits(F.substr(digits, F.lit(1), F.length(digits) - 1), key, "card")
     valid = _once(
