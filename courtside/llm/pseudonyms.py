@@ -9,6 +9,10 @@ every document, different ones stay different, and nobody without the key can
 tell which belong together. Names in e-mail addresses and credentials have no
 numeric range to permute; they get keyed letters or hex digits of their length.
 
+Phone numbers need a plus or the separators of a national format: bare digits
+can't be told from other numbers. A date with slashes is read day first, or month
+first where that is the only real day.
+
 All steps are SQL functions. A text is split at the matches and joined again
 with the pseudonyms between its parts, so nothing else in it changes.
 """
@@ -59,10 +63,14 @@ IBAN = (
 PHONE = (
     r"(?<![\w+])\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
     r"|(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)"
+    # National formats: North America, pairs of digits, area code after a zero.
+    r"|(?<![\w+.(/-])(?:1[ .-])?(?:\([2-9]\d{2}\) ?|[2-9]\d{2}[ .-])[2-9]\d{2}[ .-]\d{4}(?![\w-]|\.\d)"
+    r"|(?<![\w+.(/-])0[1-9](?:[ .-]\d{2}){4}(?![\w-]|[ .]\d)"
+    r"|(?<![\w+.(/-])(?:\(0[1-9]\d{1,3}\) ?|0[1-9]\d{1,3}[ /-])\d{3,4}[ -]?\d{3,5}(?![\w-]|[ ./]\d)"
 )
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)"
 ISO_DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
-DAY_FIRST = r"(?<![\d/])\d{2}/\d{2}/\d{4}(?![\d/])"
+SLASH_DATE = r"(?<![\d/])\d{2}/\d{2}/\d{4}(?![\d/])"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 # What begins another value after a separator: an expiry date, time or address, a
 # phone number, or a card number in groups of 4, 6 and 5 digits.
@@ -79,7 +87,7 @@ SECRET = (
     r"(?<!\w)AKIA[A-Z0-9]{16}(?!\w)"
     r"|(?<!\w)(?i:password|passwd|secret|token|api_?key)\s?[=:]\s?[\"']?[\w+/-]{8,}[\"']?"
 )
-ANY = "|".join((SECRET, EMAIL, IBAN, PHONE, ADDRESS, ISO_DATE, DAY_FIRST, SOCIAL, CARD))
+ANY = "|".join((SECRET, EMAIL, IBAN, PHONE, ADDRESS, ISO_DATE, SLASH_DATE, SOCIAL, CARD))
 # Every match of ANY has one of these, which most texts lack and which is quick to see.
 HINT = r"[0-9@=:]|AKIA"
 
@@ -296,7 +304,10 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(whole(PHONE), _phone(value, key))
         .when(whole(ADDRESS), _address(value, key))
         .when(whole(ISO_DATE), _date(value, "yyyy-MM-dd", key))
-        .when(whole(DAY_FIRST), _date(value, "dd/MM/yyyy", key))
+        .when(
+            whole(SLASH_DATE),
+            F.coalesce(_date(value, "dd/MM/yyyy", key), _date(value, "MM/dd/yyyy", key)),
+        )
         .when(whole(SOCIAL), _in_format(value, permuted_digits(_digits(value), key, "social")))
         .when(whole(CARD), _card(value, key))
     )
