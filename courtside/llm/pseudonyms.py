@@ -62,12 +62,17 @@ IBAN = (
 )
 PHONE = (
     r"(?<![\w+])\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
-    r"|(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)"
+    r"|(?<![\w+])\+\d{1,3}[ .-]?(?:\(0\) ?\d{1,4}|\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)"
     # National formats: North America, pairs of digits, area code after a zero.
     r"|(?<![\w+.(/-])(?:1[ .-])?(?:\([2-9]\d{2}\) ?|[2-9]\d{2}[ .-])[2-9]\d{2}[ .-]\d{4}(?![\w-]|\.\d)"
     r"|(?<![\w+.(/-])0[1-9](?:[ .-]\d{2}){4}(?![\w-]|[ .]\d)"
     r"|(?<![\w+.(/-])(?:\(0[1-9]\d{1,3}\) ?|0[1-9]\d{1,3}[ /-])\d{3,4}[ -]?\d{3,5}(?![\w-]|[ ./]\d)"
 )
+# A country code, with the zero that some write after it, or a national number's 1 or 0.
+PHONE_PREFIX = (
+    r"^(?:\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})(?:[ .-]?\(0\))?"
+    r"|1(?=[ .-])|\(?0)"
+)
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)"
 ISO_DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
 SLASH_DATE = r"(?<![\d/])\d{2}/\d{2}/\d{4}(?![\d/])"
@@ -237,8 +242,11 @@ def _account(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """The country code and the area code's first digit stay."""
-    code = F.regexp_extract(value, r"^\+\d{1,3}(?:[ .-]|(?=\())", 0)
+    """The country code or leading zero and the area code's first digit stay.
+
+    The same digits follow them in every spelling, so spellings stay linked.
+    """
+    code = F.regexp_extract(value, PHONE_PREFIX, 0)
     rest = F.substr(value, F.length(code) + 1)
     digits = _digits(rest)
     first = F.substr(digits, F.lit(1), F.lit(1))
