@@ -13,6 +13,10 @@ a window that shares a fraction s of its shingles with a template retrieves it
 with probability 1 - (1 - s)**32: 0.9999 even at s = 0.25, when three quarters
 of the window's template shingles belong to other notices. Then the share of
 the template's shingles that the window really has decides.
+
+Versions of a license differ by a word or two. So every number in a template
+must be found as well, and a match is dropped when another license's template
+matches all of its shingles and more.
 """
 
 from __future__ import annotations
@@ -32,7 +36,7 @@ BANDS = 32
 
 
 def _runs(df: DataFrame) -> DataFrame:
-    """``df`` with ``shingles``: hashes of all runs of five words of its text.
+    """``df`` with its texts' ``words`` and ``shingles``, hashes of all runs of five words.
 
     Words are lower-cased runs of letters and digits.
     """
@@ -49,7 +53,6 @@ def _runs(df: DataFrame) -> DataFrame:
                 lambda i: F.xxhash64(F.slice("words", i, SHINGLE_WORDS)),
             ),
         )
-        .drop("words")
     )
 
 
@@ -61,7 +64,10 @@ def _minima(shingles: Column) -> Column:
 
 
 def template_table(spark: SparkSession, notices: Mapping[str, Sequence[str]]) -> DataFrame:
-    """One row per template: license, template (a number), wanted (its shingles), class."""
+    """One row per template: license, template (a number), wanted (its shingles), needed, class.
+
+    ``needed`` has, for every number in the text, the shingles that contain it.
+    """
     rows = [
         (name, number, text)
         for number, (name, text) in enumerate((n, t) for n, texts in notices.items() for t in texts)
@@ -71,6 +77,14 @@ def template_table(spark: SparkSession, notices: Mapping[str, Sequence[str]]) ->
         "license",
         "template",
         F.array_distinct("shingles").alias("wanted"),
+        F.transform(
+            F.filter(F.sequence(F.lit(1), F.size("words")), lambda i: F.get("words", i - 1).rlike("^[0-9]+$")),
+            lambda i: F.slice(
+                "shingles",
+                F.greatest(i - SHINGLE_WORDS + 1, F.lit(1)),
+                F.least(i, F.lit(SHINGLE_WORDS)),
+            ),
+        ).alias("needed"),
         F.ceil(F.log2(F.size("shingles").cast("double"))).cast("int").alias("class"),
     )
 
@@ -105,7 +119,7 @@ def license_notices(
         .withColumn("minima", _minima(F.col("found.shingle")))
     )
     banded = templates.select(
-        "license", "template", "wanted", "class", F.posexplode(_minima(F.col("wanted"))).alias("band", "least")
+        "license", "template", "wanted", "needed", "class", F.posexplode(_minima(F.col("wanted"))).alias("band", "least")
     )
     retrieved = (
         windows.select("*", F.posexplode("minima").alias("band", "least"))
@@ -114,23 +128,44 @@ def license_notices(
     )
     matched = F.filter("found", lambda f: F.array_contains("wanted", f["shingle"]))
     share = F.size(F.array_distinct(F.col("matched.shingle"))) / F.size("wanted")
-    best = F.max_by(
-        F.struct(
+    complete = F.forall("needed", lambda n: F.arrays_overlap(n, F.col("matched.shingle")))
+    order = F.struct("containment", -F.col("first"), -F.col("last"))
+    by_template = (
+        retrieved.withColumn("matched", matched)
+        .withColumn("containment", share)
+        .where((F.col("containment") >= least) & complete)
+        .select(
+            "doc_id",
+            "license",
+            "template",
+            "containment",
             F.array_min("matched.place").alias("first"),
             (F.array_max("matched.place") + SHINGLE_WORDS - 1).alias("last"),
-        ),
-        F.struct("containment", -F.array_min("matched.place"), -F.array_max("matched.place")),
+            F.array_distinct("matched.shingle").alias("shingles"),
+        )
+        .groupBy("doc_id", "license", "template")
+        .agg(F.max_by(F.struct("license", "containment", "first", "last", "shingles"), order).alias("match"))
     )
+
+    def explained(one: Column) -> Column:
+        return F.exists(
+            "matches",
+            lambda other: (other["license"] != one["license"])
+            & (F.size(other["shingles"]) > F.size(one["shingles"]))
+            & (F.size(F.array_except(one["shingles"], other["shingles"])) == 0),
+        )
+
     return (
-        retrieved.withColumn("matched", matched)
-        .withColumn("containment", share)
-        .where(F.col("containment") >= least)
+        by_template.groupBy("doc_id")
+        .agg(F.collect_list("match").alias("matches"))
+        .select("doc_id", F.explode(F.filter("matches", lambda one: ~explained(one))).alias("match"))
+        .select("doc_id", "match.*")
         .groupBy("doc_id", "license")
-        .agg(F.max("containment").alias("containment"), best.alias("at"))
+        .agg(F.max_by(F.struct("containment", "first", "last"), order).alias("at"))
         .select(
             "doc_id",
             "license",
-            "containment",
+            F.col("at.containment").alias("containment"),
             F.col("at.first").alias("first_word"),
             F.col("at.last").alias("last_word"),
         )

@@ -1,4 +1,28 @@
-"""Texts by which a license announces itself: short notices and opening paragraphs."""
+"""Texts by which a license announces itself: short notices and telling paragraphs.
+"""
+
+
+def _gnu(name: str, version: str, subject: str, mark: str) -> list[str]:
+    return [
+        f"This work is licensed under the GNU {name} General Public License, version {version}.",
+        f"This {subject} is free software{mark} you can redistribute it and/or modify it under the "
+        f"terms of the GNU {name} General Public License as published by the Free Software "
+        f"Foundation{mark.replace(':', ',')} either version {version} of the License, or (at your "
+        "option) any later version.",
+    ]
+
+
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met:"
+)
+_BSD_CLAUSES = (
+    "Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. Redistributions in binary form must reproduce the "
+    "above copyright notice, this list of conditions and the following disclaimer in the "
+    "documentation and/or other materials provided with the distribution."
+)
+_BSD_END = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"'
 
 NOTICES = {
     "MIT": [
@@ -24,13 +48,21 @@ NOTICES = {
         "version 3 of the License, or (at your option) any later version.",
     ],
     "GPL-2.0": [
+        "This work is licensed under the GNU General Public License, version 2.",
         "This program is free software; you can redistribute it and/or modify it under the terms "
         "of the GNU General Public License as published by the Free Software Foundation; either "
         "version 2 of the License, or (at your option) any later version.",
     ],
+    "LGPL-2.1": _gnu("Lesser", "2.1", "library", ";"),
+    "LGPL-3.0": _gnu("Lesser", "3", "program", ":"),
+    "AGPL-3.0": _gnu("Affero", "3", "program", ":"),
+    "BSD": [_BSD],
+    "BSD-2-Clause": [f"{_BSD} {_BSD_CLAUSES} {_BSD_END}", "Licensed under the BSD 2-Clause License."],
     "BSD-3-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are "
-        "permitted provided that the following conditions are met:",
+        f"{_BSD} {_BSD_CLAUSES} Neither the name of the copyright holder nor the names of its "
+        "contributors may be used to endorse or promote products derived from this software "
+        f"without specific prior written permission. {_BSD_END}",
+        "Licensed under the BSD 3-Clause License.",
     ],
     "CC-BY-4.0": [
         "Licensed under CC BY 4.0.",
@@ -46,4 +78,19 @@ NOTICES = {
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 "
         "International License.",
     ],
+    "CC-BY-ND-4.0": [
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 "
+        "International License.",
+    ],
+    "CC-BY-NC-SA-4.0": [
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 "
+        "International License.",
+    ],
+    "CC-BY-NC-ND-4.0": [
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives "
+        "4.0 International License.",
+    ],
 }

@@ -22,13 +22,26 @@ def test_notices_are_found_inside_other_text(spark):
     expected |= {(900, "MIT"), (903, "MIT"), (904, "MIT")}
     found = license_notices(documents(spark, rows)).collect()
     pairs = {(r.doc_id, r.license) for r in found}
-    assert expected <= pairs
-    # Versions of one notice differ by few words and may be found together.
-    assert {d for d, _ in pairs} == {d for d, _ in expected}
+    assert pairs == expected
     place = {(r.doc_id, r.license): (r.first_word, r.last_word) for r in found}
     assert place[903, "MIT"] == (30000, 30004)
     assert all(0.8 <= r.containment <= 1 for r in found)
 
 
+def test_versions_are_told_apart(spark):
+    gpl, bsd = NOTICES["GPL-3.0"], NOTICES["BSD-3-Clause"][0]
+    rows = {
+        1: ("This work is licensed under the GNU General Public License, version 2.", {"GPL-2.0"}),
+        2: ("This work is licensed under the GNU General Public License, version 1.", set()),
+        3: (gpl[1].replace("General", "Affero General"), {"AGPL-3.0"}),
+        4: (f"{gpl[1]} {NOTICES['GPL-2.0'][1]}", {"GPL-3.0", "GPL-2.0"}),
+        5: (bsd.replace("Redistributions of", "1. Redistributions of").replace("Neither", "3. Neither"), {"BSD-3-Clause"}),
+        6: (bsd[: bsd.index("Redistributions")], {"BSD"}),
+    }
+    docs = documents(spark, [(i, text) for i, (text, _) in rows.items()])
+    pairs = {(r.doc_id, r.license) for r in license_notices(docs).collect()}
+    assert pairs == {(i, name) for i, (_, names) in rows.items() for name in names}
+
+
 def test_empty_table(spark):
     assert license_notices(documents(spark, [])).count() == 0
