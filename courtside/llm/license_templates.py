@@ -1,4 +1,8 @@
 """Texts by which a license announces itself: short notices and telling paragraphs.
+
+Covered: MIT, ISC, Zlib, BSL-1.0, Apache-2.0, BSD with two or three clauses ("BSD"
+where only the paragraph that both share is there), MPL-2.0, EPL-2.0, GPL, LGPL
+and AGPL, Unlicense, CC0-1.0 and the Creative Commons 4.0 licenses. Others have no row.
 """
 
 
@@ -64,6 +68,37 @@ NOTICES = {
         f"without specific prior written permission. {_BSD_END}",
         "Licensed under the BSD 3-Clause License.",
     ],
+    "MPL-2.0": [
+        "Licensed under the Mozilla Public License, version 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a "
+        "copy of the MPL was not distributed with this file, You can obtain one at "
+        "https://mozilla.org/MPL/2.0/.",
+    ],
+    "EPL-2.0": [
+        "Licensed under the Eclipse Public License, version 2.0.",
+        "This program and the accompanying materials are made available under the terms of the "
+        "Eclipse Public License 2.0 which is available at",
+    ],
+    "ISC": [
+        "Licensed under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+        "without fee is hereby granted, provided that the above copyright notice and this "
+        "permission notice appear in all copies.",
+    ],
+    "Zlib": [
+        "Permission is granted to anyone to use this software for any purpose, including "
+        "commercial applications, and to alter it and redistribute it freely, subject to the "
+        "following restrictions:",
+    ],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0."],
+    "Unlicense": [
+        "This is free and unencumbered software released into the public domain.",
+    ],
+    "CC0-1.0": [
+        "Licensed under CC0 1.0 Universal.",
+        "To the extent possible under law, the author has waived all copyright and related or "
+        "neighboring rights to this work.",
+    ],
     "CC-BY-4.0": [
         "Licensed under CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",

@@ -28,6 +28,23 @@ def test_notices_are_found_inside_other_text(spark):
     assert all(0.8 <= r.containment <= 1 for r in found)
 
 
+def test_common_licenses_are_covered(spark):
+    rows = {
+        "ISC": "Permission to use, copy, modify, and distribute this software for any purpose with or without "
+        "fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of "
+        "the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+        "LGPL-2.1": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+        "Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, "
+        "or (at your option) any later version.",
+        "Unlicense": "This is free and unencumbered software released into the public domain.",
+        "CC0-1.0": "To the extent possible under law, the author has waived all copyright and related or neighboring "
+        "rights to this work.",
+    }
+    docs = documents(spark, list(enumerate(rows.values())))
+    assert {(r.doc_id, r.license) for r in license_notices(docs).collect()} == set(enumerate(rows))
+
+
 def test_versions_are_told_apart(spark):
     gpl, bsd = NOTICES["GPL-3.0"], NOTICES["BSD-3-Clause"][0]
     rows = {
