@@ -16,6 +16,7 @@ from courtside.llm import (
     packing,
     pseudonyms,
     repeated_spans,
+    vector_codes,
 )
 from courtside.sources.tables import read_table
 
@@ -100,3 +101,17 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         "kept_sha256",
     )
+
+
+def vector_codes_of_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every complete embedding's code, with a checksum of the codebooks."""
+    vectors = read_table(spark, folder, "embeddings")
+    books = vector_codes.fit_codebooks(vectors)
+    entries = ",".join(map(str, books.ravel().tolist()))
+    return vector_codes.compress_vectors(vectors, books).select(
+        "vec_id",
+        "code",
+        "error",
+        "label_error",
+        F.sha2(F.lit(entries), 256).alias("codebooks_sha256"),
+    )
