@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from courtside.llm import (
     compression_quality,
     exact_dedup,
+    filter_audit,
     license_scan,
     line_dedup,
     line_labels,
@@ -115,3 +116,12 @@ def vector_codes_of_embeddings(spark: SparkSession, folder: str) -> DataFrame:
         "label_error",
         F.sha2(F.lit(entries), 256).alias("codebooks_sha256"),
     )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What every filter removes at every place of every order, for every language."""
+    return filter_audit.audit_orders(
+        filter_audit.failure_cells(
+            read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+        )
+    )
