@@ -36,16 +36,20 @@ from courtside.workspace import cut_lineage
 BREAK_DAYS = 28
 
 
-def rated_games(games: DataFrame) -> DataFrame:
-    """Distinct game rows with both scores and two different named teams: (home, away, margin)."""
-    usable = games.where(
+def usable_games(games: DataFrame) -> DataFrame:
+    """Distinct game rows with both scores and two different named teams."""
+    return games.where(
         F.col("home_score").isNotNull()
         & F.col("away_score").isNotNull()
         & F.col("home_team").isNotNull()
         & F.col("away_team").isNotNull()
         & (F.col("home_team") != F.col("away_team"))
     ).dropDuplicates()
-    return usable.select(
+
+
+def rated_games(games: DataFrame) -> DataFrame:
+    """(home, away, margin) of every usable game row."""
+    return usable_games(games).select(
         F.col("home_team").alias("home"),
         F.col("away_team").alias("away"),
         (F.col("home_score") - F.col("away_score")).cast("double").alias("margin"),

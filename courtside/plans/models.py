@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside.operators import models
-from courtside.sources.tables import game_log, player_box
+from courtside.operators import adjusted, models
+from courtside.sources.tables import game_log, player_box, team_box
 
 
 def team_ratings(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,3 +26,13 @@ def player_points_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def player_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """Stable player ids across spellings and teams, namesakes apart."""
     return models.player_identity(player_box(spark, folder), game_log(spark, folder))
+
+
+def adjusted_player_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Each player's own effect on the margin, apart from team-mates and opponents."""
+    return adjusted.adjusted_player_impact(player_box(spark, folder), game_log(spark, folder))
+
+
+def adjusted_referee_fouls(spark: SparkSession, folder: str) -> DataFrame:
+    """Fouls each referee adds to a game, apart from the teams' habits."""
+    return adjusted.adjusted_referee_fouls(game_log(spark, folder), team_box(spark, folder))
