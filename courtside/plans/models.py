@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside.operators import adjusted, models
+from courtside.operators import adjusted, models, similar
 from courtside.sources.tables import game_log, player_box, team_box
 
 
@@ -36,3 +36,8 @@ def adjusted_player_impact(spark: SparkSession, folder: str) -> DataFrame:
 def adjusted_referee_fouls(spark: SparkSession, folder: str) -> DataFrame:
     """Fouls each referee adds to a game, apart from the teams' habits."""
     return adjusted.adjusted_referee_fouls(game_log(spark, folder), team_box(spark, folder))
+
+
+def similar_players(spark: SparkSession, folder: str) -> DataFrame:
+    """The five players whose statistical profiles are nearest to each player's."""
+    return similar.similar_players(player_box(spark, folder))
