@@ -239,8 +239,8 @@ def upsert_games(
     accepted = crawl["games"].select("game_id").distinct()
     merged = {}
     for name in ("games", "player_stats", "team_stats"):
-        # Stored copies of one game may be many: a size-checked broadcast or
-        # salted anti-join keeps them from landing in one task.
+        # Stored copies of one game may be many: this join keeps them from
+        # landing in one task.
         kept = attach_per_key(stored[name], accepted, ["game_id"], how="left_anti")
         merged[name] = kept.unionByName(crawl[name].select(*stored[name].columns))
     return merged

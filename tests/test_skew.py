@@ -54,13 +54,11 @@ def test_small_player_table_is_broadcast(skew_session):
     assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
 
 
-def test_large_player_table_is_salted_and_the_hot_player_spread(skew_session):
+def test_hot_player_is_split_off_a_large_player_table(skew_session):
     lines = _lines(skew_session)
     joined = players.games_played_join(lines, broadcast_rows=0)
     _check_counts(joined)
-    plan = joined._jdf.queryExecution().executedPlan().toString()
-    assert "_salt" in plan and "BroadcastHashJoin" not in plan
-    # The hot player's lines are spread over many reduce partitions.
+    # The hot player's lines stay in the partitions they were read from.
     spread = joined.where("player = 'HOT'").select(F.spark_partition_id().alias("p")).distinct().count()
     assert spread >= 8
 
@@ -107,15 +105,27 @@ def test_fouls_join_splits_a_game_exported_many_times(skew_session):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_attach_per_key_salted_equals_plain_join(spark, how):
-    from courtside.operators.joins import attach_per_key
-
-    big = spark.range(3000).select((F.col("id") % 7).alias("k"), F.col("id").alias("v"))
-    small = spark.range(5).select(F.col("id").alias("k"), (F.col("id") * 10).alias("w"))
-    plain = sorted(map(tuple, big.join(small, ["k"], how).collect()), key=str)
-    salted = sorted(map(tuple, attach_per_key(big, small, ["k"], broadcast_rows=0, salts=4, how=how).collect()), key=str)
-    broadcast = sorted(map(tuple, attach_per_key(big, small, ["k"], how=how).collect()), key=str)
-    assert plain == salted == broadcast
+def test_attach_per_key_equals_plain_join_in_any_order(spark, monkeypatch, how):
+    from courtside.operators import joins
+
+    # Few keys count as frequent, so both ways are taken; key 5 has a row too wide to broadcast.
+    monkeypatch.setattr(joins, "FREQUENT", 4)
+    key = F.when(F.col("id") % 3 == 0, F.col("id") % 2 + 4).when(F.col("id") % 50 != 1, F.col("id") % 400)
+    big = spark.range(3000).select(key.alias("k"), F.col("id").alias("v"))
+    text = F.when(F.col("id") == 5, F.repeat(F.lit("x"), F.lit((64 << 20) // 4))).otherwise("y")
+    small = spark.range(300).select(F.col("id").cast("int").alias("k"), F.array(text).alias("w"))
+
+    def rows(df):
+        if how in ("inner", "left"):
+            df = df.withColumn("w", F.length(F.get("w", F.lit(0))))
+        return sorted(map(tuple, df.collect()), key=str)
+
+    plain = rows(big.join(small, ["k"], how))
+    shuffled = big.orderBy(F.desc("v")).repartition(7)
+    assert rows(joins.attach_per_key(big, small, ["k"], broadcast_rows=0, how=how)) == plain
+    assert rows(joins.attach_per_key(shuffled, small, ["k"], broadcast_rows=0, how=how)) == plain
+    assert rows(joins.attach_per_key(big, small.where("k <> 5"), ["k"], how=how)) == rows(
+        big.join(small.where("k <> 5"), ["k"], how))
 
 
 def test_latest_capture_of_a_url_fetched_a_third_of_the_time(spark):
