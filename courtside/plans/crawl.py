@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.operators import crawl
+from courtside.operators import crawl, standings
 from courtside.plans import ingest
 from courtside.schema import CAPTURE_SCHEMA, EXPORT_TABLES
 from courtside.sources.tables import crawl_ranges, page_captures, read_table
@@ -123,3 +123,12 @@ def upsert_recaptured_games(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, export).write.parquet(f"{exports}/{box}")
     ingest.merge_into_exports(spark, crawled, exports)
     return spark.read.schema(ingest.EXPORT_SCHEMAS["games"]).parquet(f"{exports}/games")
+
+
+def competition_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """League tables of the crawled games per competition and season."""
+    return standings.competition_standings(
+        ingest_games(spark, folder),
+        crawl_ranges(spark, folder),
+        read_table(spark, folder, "competitions"),
+    )
