@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courtside.functions.stats import missed_field_goals, missed_free_throws
-from courtside.operators import players, referees, teams
+from courtside.operators import minutes, players, referees, teams
 from courtside.sources.tables import game_log, player_box, team_box
 
 
@@ -148,3 +148,8 @@ def team_period_profile(spark: SparkSession, folder: str) -> DataFrame:
 def referee_home_bias(spark: SparkSession, folder: str) -> DataFrame:
     """Mean home-minus-away fouls per referee with a 95% interval."""
     return referees.referee_home_bias(_game_fouls(spark, folder))
+
+
+def player_minutes_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each player's share of the team's minutes, and totals that can't be right."""
+    return minutes.player_minutes_share(player_box(spark, folder), team_box(spark, folder))
