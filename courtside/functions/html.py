@@ -22,7 +22,11 @@ element of class X, in document order.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Iterator
 from html import unescape
+from itertools import accumulate, islice
 
 VOID_TAGS = frozenset(
     "area base br col embed hr img input keygen link meta param source track wbr".split()
@@ -47,16 +51,23 @@ _TOKEN = re.compile(
 _ATTR = re.compile(r"([^\s/=]++)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>]*+)))?+")
 
 
+# Characters copied out of one page, and what a cell costs besides its text. Rows
+# and cells without end tags hold each other, so their texts can add up to far
+# more than the page; one like that is given up instead of filling the memory.
+COPIED = 64 << 20
+CELL_COST = 64
+
+
 class Element:
-    __slots__ = ("tag", "cls", "tokens", "children", "index", "end")
+    __slots__ = ("tag", "cls", "tokens", "index", "end", "first_text", "end_text")
 
-    def __init__(self, tag: str, cls: str | None, index: int):
+    def __init__(self, tag: str, cls: str | None, index: int, first_text: int):
         self.tag = tag
         self.cls = cls
         self.tokens = frozenset(cls.split()) if cls else frozenset()
-        self.children: list = []  # Element or str (a text node)
         self.index = index
         self.end = index + 1
+        self.first_text = self.end_text = first_text
 
     def has_class(self, cls: str) -> bool:
         if self.cls is None:
@@ -65,47 +76,28 @@ class Element:
             return self.cls == cls
         return cls in self.tokens
 
-    def strings(self):
-        """Text nodes below this element, in document order, at any depth."""
-        open_ = [iter(self.children)]
-        while open_:
-            for child in open_[-1]:
-                if isinstance(child, str):
-                    yield child
-                else:
-                    open_.append(iter(child.children))
-                    break
-            else:
-                open_.pop()
-
-    def stripped_text(self) -> str:
-        """Each text node stripped of white space, joined with nothing."""
-        return "".join(s.strip() for s in self.strings())
-
-    def raw_text(self) -> str:
-        """All text below the element, as it is."""
-        return "".join(self.strings())
-
 
 class Document:
-    """Elements of a page in document order; ``elements[e.index + 1:e.end]`` is inside e."""
+    """Elements and text nodes of a page, each in document order.
+
+    ``elements[e.index + 1:e.end]`` lies inside e, and so do the text nodes from
+    ``e.first_text`` to ``e.end_text``. The text of any element is thus one slice
+    of the page's text, and no step walks over nested elements again.
+    """
 
     def __init__(self, html: str):
-        self.root = Element("#document", None, -1)
         self.elements: list[Element] = []
-        self._build(html)
-        self.root.end = len(self.elements)
-
-    def _add_text(self, parent: Element, text: str) -> None:
-        if not text:
-            return
-        children = parent.children
-        if children and isinstance(children[-1], str):
-            children[-1] += text
-        else:
-            children.append(text)
-
-    def _open(self, open_: list, tag: str, attrs: str) -> Element:
+        self._tags: dict[str, list[int]] = {}
+        self._left = COPIED
+        texts = self._build(html)
+        self._raw, self._raw_at = self._joined(texts)
+        self._stripped, self._stripped_at = self._joined([t.strip() for t in texts])
+
+    @staticmethod
+    def _joined(texts: list[str]) -> tuple[str, list[int]]:
+        return "".join(texts), [0, *accumulate(map(len, texts))]
+
+    def _open(self, tag: str, attrs: str, first_text: int) -> Element:
         cls = None
         if "class" in attrs or "CLASS" in attrs.upper():
             for name, *values in _ATTR.findall(attrs):
@@ -113,65 +105,90 @@ class Document:
                     value = "".join(values)
                     cls = unescape(value) if "&" in value else value
                     break
-        node = Element(tag, cls, len(self.elements))
+        node = Element(tag, cls, len(self.elements), first_text)
         self.elements.append(node)
-        open_[-1].children.append(node)
+        self._tags.setdefault(tag, []).append(node.index)
         return node
 
-    def _build(self, html: str) -> None:
+    def _build(self, html: str) -> list[str]:
+        """Fills the list of elements; returns the text nodes."""
         elements = self.elements
-        open_ = [self.root]
-        open_element = self._open
-        for raw_tag, raw_attrs, raw_body, close, tag, attrs, end_mark, text in _TOKEN.findall(html):
+        open_: list[Element] = []
+        opened: Counter[str] = Counter()
+        # The pieces of each text node. A tag that opens or closes an element ends
+        # the node before it.
+        texts: list[list[str]] = []
+        ended = True
+
+        def close(since: int) -> None:
+            for node in open_[since:]:
+                node.end, node.end_text = len(elements), len(texts)
+                opened[node.tag] -= 1
+            del open_[since:]
+
+        for raw_tag, raw_attrs, raw_body, slash, tag, attrs, end_mark, text in _TOKEN.findall(html):
             if tag and not end_mark:
-                text = f"<{close}{tag}{attrs}"
+                text = f"<{slash}{tag}{attrs}"
             if text:
                 if "&" in text:
                     text = unescape(text)
-                children = open_[-1].children
-                if children and children[-1].__class__ is str:
-                    children[-1] += text
-                else:
-                    children.append(text)
+                if ended:
+                    texts.append([])
+                    ended = False
+                texts[-1].append(text)
             elif tag:
                 tag = tag.lower()
-                if close:
-                    for i in range(len(open_) - 1, 0, -1):
-                        if open_[i].tag == tag:
-                            end = len(elements)
-                            for closed in open_[i:]:
-                                closed.end = end
-                            del open_[i:]
-                            break
-                    continue
-                node = open_element(open_, tag, attrs)
-                if tag not in VOID_TAGS and not attrs.rstrip().endswith("/"):
-                    open_.append(node)
+                if not slash:
+                    node = self._open(tag, attrs, len(texts))
+                    if tag not in VOID_TAGS and not attrs.rstrip().endswith("/"):
+                        open_.append(node)
+                        opened[tag] += 1
+                    ended = True
+                elif opened[tag]:
+                    # Everything passed on the way is closed, so no element is passed twice.
+                    since = len(open_) - 1
+                    while open_[since].tag != tag:
+                        since -= 1
+                    close(since)
+                    ended = True
             elif raw_tag:
-                node = open_element(open_, raw_tag.lower(), raw_attrs)
-                self._add_text(node, raw_body)
-        for still_open in open_[1:]:
-            still_open.end = len(elements)
-
-    def inside(self, parent: Element | None):
-        lo, hi = (0, len(self.elements)) if parent is None else (parent.index + 1, parent.end)
-        return self.elements[lo:hi]
-
-    def find_class(self, cls: str, parent: Element | None = None):
-        return next((e for e in self.inside(parent) if e.has_class(cls)), None)
-
-    def find_all_class(self, cls: str, parent: Element | None = None) -> list:
-        return [e for e in self.inside(parent) if e.has_class(cls)]
+                node = self._open(raw_tag.lower(), raw_attrs, len(texts))
+                if raw_body:
+                    texts.append([raw_body])
+                node.end_text = len(texts)
+                ended = True
+        close(0)
+        return ["".join(pieces) for pieces in texts]
+
+    def _copied(self, text: str, at: list[int], element: Element) -> str:
+        start, end = at[element.first_text], at[element.end_text]
+        self._left -= end - start + CELL_COST
+        if self._left < 0:
+            raise ValueError("elements without end tags hold each other too often")
+        return text[start:end]
+
+    def stripped_text(self, element: Element) -> str:
+        """Each text node below the element stripped of white space, joined with nothing."""
+        return self._copied(self._stripped, self._stripped_at, element)
+
+    def raw_text(self, element: Element) -> str:
+        """All text below the element, as it is."""
+        return self._copied(self._raw, self._raw_at, element)
 
-    def find_tag(self, tag: str, parent: Element | None = None):
-        return next((e for e in self.inside(parent) if e.tag == tag), None)
+    def find_all_class(self, cls: str, parent: Element | None = None) -> Iterator[Element]:
+        first, end = (0, len(self.elements)) if parent is None else (parent.index + 1, parent.end)
+        return (e for e in islice(self.elements, first, end) if e.has_class(cls))
 
-    def find_all_tag(self, tag: str, parent: Element | None = None) -> list:
-        return [e for e in self.inside(parent) if e.tag == tag]
+    def find_class(self, cls: str, parent: Element | None = None) -> Element | None:
+        return next(self.find_all_class(cls, parent), None)
 
+    def find_all_tag(self, tag: str, parent: Element) -> Iterator[Element]:
+        places = self._tags.get(tag, [])
+        first, end = (bisect_left(places, at) for at in (parent.index + 1, parent.end))
+        return (self.elements[places[k]] for k in range(first, end))
 
-def parse_document(html: str) -> Document:
-    return Document(html)
+    def find_tag(self, tag: str, parent: Element) -> Element | None:
+        return next(self.find_all_tag(tag, parent), None)
 
 
 def _path_text(doc: Document, outer: str, inner: str):
@@ -179,18 +196,15 @@ def _path_text(doc: Document, outer: str, inner: str):
     if container is None:
         return None
     node = doc.find_class(inner, container)
-    return None if node is None else node.stripped_text()
+    return None if node is None else doc.stripped_text(node)
 
 
 def _all_texts(doc: Document, outer: str, inner: str, by_tag: bool):
     container = doc.find_class(outer)
     if container is None:
         return None
-    if by_tag:
-        found = doc.find_all_tag(inner, container)
-    else:
-        found = doc.find_all_class(inner, container)
-    return [e.stripped_text() for e in found]
+    find = doc.find_all_tag if by_tag else doc.find_all_class
+    return [doc.stripped_text(e) for e in find(inner, container)]
 
 
 def _stats_tables(doc: Document) -> list:
@@ -201,7 +215,7 @@ def _stats_tables(doc: Document) -> list:
             tables.append({"has_table": False, "rows": None})
             continue
         rows = [
-            [td.raw_text() for td in doc.find_all_tag("td", tr)]
+            [doc.raw_text(td) for td in doc.find_all_tag("td", tr)]
             for tr in doc.find_all_tag("tr", table)
         ]
         tables.append({"has_table": True, "rows": rows})
@@ -217,7 +231,7 @@ def page_fields(html: str) -> dict:
     its rows are the raw (unstripped) ``td`` texts of every ``tr`` of the
     container's first table, or null when the container has no table.
     """
-    doc = parse_document(html)
+    doc = Document(html)
     return {
         "home_name": _path_text(doc, "columna equipo local", "nombre"),
         "home_score": _path_text(doc, "columna equipo local", "resultado"),

@@ -81,3 +81,31 @@ def test_nesting_depth_and_broken_tags_do_not_matter():
         start = time.monotonic()
         page_fields(header_page("") + piece * (1_000_000 // len(piece)))
         assert time.monotonic() - start < 5, piece
+
+
+def test_unmatched_tags_take_time_in_proportion_to_the_page():
+    size = 1_000_000
+    pieces = {
+        "end tags without partner": "<b>" * (size // 7) + "</i>" * (size // 7),
+        "end tags of an outer element": "<p>" + "<b></p>" * (size // 7),
+        "lone brackets": "<" * size,
+        "lone brackets in text": "a< " * (size // 3),
+        "open containers": '<div class="responsive-scroll">' * (size // 31),
+    }
+    for name, piece in pieces.items():
+        start = time.monotonic()
+        assert page_fields(header_page("") + piece)["home_name"] == "Home", name
+        assert time.monotonic() - start < 5, name
+
+
+def test_cells_that_hold_each_other_are_read_or_given_up_quickly():
+    row = "<tr>" + "<td>12" * 22
+    table = '<div class="responsive-scroll"><table>'
+    assert page_fields(table + row * 12) == plain_fields(table + row * 12)
+    start = time.monotonic()
+    for piece in (row, "<tr><td>", "<td>x"):
+        with pytest.raises(ValueError, match="without end tags"):
+            page_fields(table + "<tr>" + piece * (1_000_000 // len(piece)))
+    rows = page_fields(table + "<tr>" * 250_000 + "<td>x")["tables"][0]["rows"]
+    assert len(rows) == 250_000 and rows[-1] == ["x"]
+    assert time.monotonic() - start < 10
