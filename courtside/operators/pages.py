@@ -12,6 +12,7 @@ anywhere rejects the whole page without any shuffle or anti-join.
 
 from __future__ import annotations
 
+import codecs
 import os
 
 from pyspark.sql import Column, DataFrame
@@ -100,6 +101,7 @@ def parse_pages(
     html: str = "html",
     carry: tuple[str, ...] = (),
     keep_bodiless: bool = False,
+    charset: str = "UTF-8",
 ) -> DataFrame:
     """Raw selector texts of every page with a body, keyed by ``page_key``.
 
@@ -107,8 +109,10 @@ def parse_pages(
     unchanged, so that no join is needed afterwards) are sent to Python; a
     page that the parser cannot read at all gets ``parse_error`` and null
     fields instead of failing the task. With ``keep_bodiless``, rows without
-    a body are kept too, with null fields.
+    a body are kept too, with null fields. A body of bytes is text in
+    ``charset`` (any that Python knows); bytes it can't hold become U+FFFD.
     """
+    codecs.lookup(charset)
     package_root = _PACKAGE_ROOT
     carried_fields = [pages.schema[c] for c in carry]
     out_schema = T.StructType(PAGE_FIELDS_SCHEMA.fields + carried_fields)
@@ -135,6 +139,8 @@ def parse_pages(
                         fields = empty_fields()
                     else:
                         try:
+                            if isinstance(body, bytes):
+                                body = body.decode(charset, "replace")
                             fields = page_fields(body)
                         except Exception as error:  # a page must never fail the task
                             fields = failed_fields(error)

@@ -72,11 +72,26 @@ def build_outputs(frontier: DataFrame, captures: DataFrame) -> dict[str, DataFra
     to_parse = captures
     if chosen.count() <= BROADCAST_ROWS:
         to_parse = captures.join(F.broadcast(chosen), "capture_id", "left_semi")
-    # Parse each page once and keep the (small) result.
-    checked = cut_lineage(parse_ok_captures(to_parse))
+    # Parse each page once and keep what the outputs read of the result.
+    checked = cut_lineage(parse_ok_captures(to_parse).drop("tables"))
     return outputs_from(heads, checked)
 
 
+def page_tables(pages: DataFrame) -> dict[str, DataFrame]:
+    """Games, player lines and team totals of accepted pages with their ``game_id``."""
+    players = player_lines_of(pages, "game_id").select(
+        "game_id", "team", *bind_values(F.col("values"), PLAYER_VALUE_COLUMNS)
+    )
+    teams = totals_of(pages, "game_id").select(
+        "game_id", "team", *bind_values(F.col("values"), TEAM_VALUE_COLUMNS)
+    )
+    return {
+        "games": pages.select(*game_columns(F.col("game_id"))),
+        "player_stats": players,
+        "team_stats": teams,
+    }
+
+
 def outputs_from(heads: DataFrame, checked: DataFrame) -> dict[str, DataFrame]:
     """The five output tables from frontier heads and checked (parsed) pages.
 
@@ -88,20 +103,11 @@ def outputs_from(heads: DataFrame, checked: DataFrame) -> dict[str, DataFrame]:
 
     accepted = outcomes.where(F.col("outcome") == "game").select("game_id", "capture_id")
     pages = accepted.join(checked, accepted["capture_id"] == checked["page_key"])
-    games = pages.select(*game_columns(F.col("game_id")))
-    players = player_lines_of(pages, "game_id").select(
-        "game_id", "team", *bind_values(F.col("values"), PLAYER_VALUE_COLUMNS)
-    )
-    teams = totals_of(pages, "game_id").select(
-        "game_id", "team", *bind_values(F.col("values"), TEAM_VALUE_COLUMNS)
-    )
     rejects = outcomes.where(F.col("outcome") == "reject").select(
         "game_id", "error_class", "status", "detail"
     )
     return {
-        "games": games,
-        "player_stats": players,
-        "team_stats": teams,
+        **page_tables(pages),
         "rejects": rejects,
         "outcomes": outcomes.select(*OUTCOME_SCHEMA.fieldNames()),
     }

@@ -8,6 +8,30 @@ from pyspark.sql import functions as F
 from courtside.schema import CAPTURE_SCHEMA
 
 
+def list_page_files(spark: SparkSession, path: str, url_base: str) -> DataFrame:
+    """url, game_id and content (bytes) of every page file in ``path`` and below.
+
+    A page file is named by the number of its game: ``123.html`` is the page
+    ``url_base`` + ``123``. Other files are left out.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .options(pathGlobFilter="*.html", recursiveFileLookup="true")
+        .load(path)
+    )
+    number = F.regexp_extract("path", r"/([0-9]+)\.html$", 1)
+
+    def named(rows: DataFrame, *more: str) -> DataFrame:
+        return rows.where(number != "").select(
+            F.concat(F.lit(url_base), number).alias("url"), number.try_cast("long").alias("game_id"), *more
+        )
+
+    # Spark lists empty files but never reads them, so they are the names without content.
+    names = spark.createDataFrame([(name,) for name in files.inputFiles()], "path string")
+    empty = named(names).join(named(files), "url", "left_anti")
+    return named(files, "content").unionByName(empty.withColumn("content", F.lit(b"")))
+
+
 def read_page_files(
     spark: SparkSession, path: str, url_base: str = "", charset: str = "UTF-8"
 ) -> DataFrame:
