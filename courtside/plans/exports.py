@@ -7,6 +7,8 @@ checkpoint directory and return what they wrote, read back or counted.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from courtside.operators import approx, players, profile, quality, referees, tea
 from courtside.schema import EXPORT_TABLES
 from courtside.sources.csv_files import (
     read_box_score_csv,
-    read_box_score_csv_inferred,
+    read_box_score_csv_by_value,
     read_csv_text,
     write_box_score_csv,
 )
@@ -65,9 +67,16 @@ def load_box_score_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_scan_inferred(spark: SparkSession, folder: str) -> DataFrame:
-    """Team totals exported to CSV and read back with inferred column types."""
-    paths = export_csv(spark, folder, fresh_folder(spark, "csv"), {"team_box": "team_stats"})
-    return read_box_score_csv_inferred(spark, "team_stats", paths["team_stats"])
+    """The rows of all three tables, exported to CSV and read back with inferred types.
+
+    ``table`` names the table of a row; columns that it lacks are null.
+    """
+    paths = export_csv(spark, folder, fresh_folder(spark, "csv"))
+    found = [
+        read_box_score_csv_by_value(spark, table, path).select(F.lit(table).alias("table"), "*")
+        for table, path in paths.items()
+    ]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
 
 
 def export_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -134,3 +134,31 @@ def read_box_score_csv_inferred(spark: SparkSession, table: str, path: str) -> D
             for c, kind in named.dtypes
         ]
     )
+
+
+def read_box_score_csv_by_value(
+    spark: SparkSession, table: str, path: str, headers: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Read a headed CSV table by its labels, with number types inferred from the values.
+
+    Columns may stand in any order and others beside them. Only columns that hold
+    numbers are inferred: names, jerseys and times stay the text that was written,
+    even where every value looks like a number or a date. A number column without
+    any value, or with other text in it, gives integers, null where there is none.
+    ``headers`` is what the table was written with.
+    """
+    options = spark.read.options(**_DIALECT).options(multiLine="true", emptyValue=_QUOTED_EMPTY)
+    inferred = dict(options.option("inferSchema", "true").csv(path).dtypes)
+    raw = options.option("inferSchema", "false").csv(path)
+    columns = []
+    for name, dtype, label in _labelled_columns(table, headers):
+        value = raw["`" + label.replace("`", "``") + "`"]
+        text = F.when(value == _QUOTED_EMPTY, F.lit("")).otherwise(value)
+        if not isinstance(dtype, (T.IntegerType, T.LongType)):
+            columns.append(text.alias(name))
+        elif inferred[label] in ("int", "bigint"):
+            columns.append(text.try_cast(inferred[label]).alias(name))
+        else:
+            parse = parse_long if isinstance(dtype, T.LongType) else parse_int
+            columns.append(parse(text).alias(name))
+    return raw.select(*columns)
