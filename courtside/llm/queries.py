@@ -92,7 +92,7 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
-    """How many bytes of every document lie in strings that occur elsewhere too."""
+    """Every document without the strings that occur elsewhere too, and how much that removes."""
     found = repeated_spans.repeated_spans(read_table(spark, folder, "documents"))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return found.select(
@@ -101,6 +101,7 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
         removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         "kept_sha256",
+        "kept_text",
     )
 
 

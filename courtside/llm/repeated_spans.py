@@ -295,44 +295,66 @@ def tied_suffixes(texts: DataFrame, buckets: int) -> DataFrame:
     )
 
 
+def _without(data: Column, spans: Column) -> Column:
+    """``data`` (bytes) without ``spans``."""
+    starts = F.concat(F.array(F.lit(0).cast("long")), spans["end"])
+    ends = F.concat(spans["start"], F.array(F.octet_length(data).cast("long")))
+    pieces = F.zip_with(
+        starts, ends, lambda a, b: F.substring(data, (a + 1).cast("int"), (b - a).cast("int")).cast("string")
+    )
+    # Spark joins the bytes of strings without looking at them.
+    return F.array_join(pieces, "").cast("binary")
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """The repeated bytes of every row of ``docs``, its text taken as UTF-8.
 
     Columns: doc_id, n_bytes, spans (maximal runs of repeated bytes, start and
-    end, ascending), kept_sha256 (of the other bytes joined together). Every
-    copy of a repeated string counts, the first one too; copies in one document
-    may overlap. A null text is empty and has no spans.
+    end, ascending), kept_sha256 (of the other bytes joined together) and kept_text
+    (those bytes as text; a character cut in two becomes U+FFFD). Every copy of a
+    repeated string counts, the first one too; copies in one document may overlap.
+    A null text is empty and has no spans.
     """
     marks = cut_lineage(mark_copies(docs).withColumn("number", F.monotonically_increasing_id()))
 
     def keyed(digest: Column) -> Column:
-        return F.concat_ws("/", digest, F.col("doc_id").cast("string"))
+        return F.concat_ws("/", digest, F.col("doc_id").cast("string")).alias("key")
 
-    one_each = marks.where("kept").select(keyed(F.col("text_sha256")).alias("key"), "number")
-    long_enough = docs.select("doc_id", F.col("text").cast("binary").alias("data")).where(
-        F.octet_length("data") >= LENGTH
-    )
-    texts = attach_per_key(
-        long_enough.select(keyed(F.sha2("data", 256)).alias("key"), "data"), one_each, ["key"]
+    one_each = marks.where("kept").select(keyed(F.col("text_sha256")), "number")
+    data = F.coalesce("text", F.lit("")).cast("binary").alias("data")
+    texts = docs.select("doc_id", data).select("doc_id", "data", keyed(F.sha2("data", 256)))
+    sorted_texts = attach_per_key(
+        texts.where(F.octet_length("data") >= LENGTH).select("key", "data"), one_each, ["key"]
     ).select("number", "data")
     total = marks.agg(F.coalesce(F.sum("n_bytes"), F.lit(0))).first()[0]
     buckets = max(1, total // BUCKET_BYTES)
     ties = cut_lineage(
-        tied_cover_suffixes(texts, buckets)
+        tied_cover_suffixes(sorted_texts, buckets)
         .groupBy("number")
         .agg(F.collect_list("places").alias("places"))
     )
-    near = attach_per_key(texts, ties.select("number"), ["number"], how="left_semi")
+    near = attach_per_key(sorted_texts, ties.select("number"), ["number"], how="left_semi")
     found = tied_suffixes(near.join(ties, "number"), buckets).dropDuplicates(["number"])
     copied = (F.col("group_size") > 1) & (F.col("n_bytes") >= LENGTH)
     everything = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("n_bytes").alias("end")))
-    return attach_per_key(marks, found, ["number"], how="left").select(
+    # Rows stored twice share a key; texts without spans stay as they are.
+    cut = (
+        attach_per_key(marks, found, ["number"], how="left")
+        .select(
+            keyed(F.col("text_sha256")),
+            F.when(copied, everything).otherwise(F.col("spans")).alias("spans"),
+            F.when(copied, F.sha2(F.lit(""), 256)).otherwise(F.col("kept_sha256")).alias("kept_sha256"),
+        )
+        .where(F.size("spans") > 0)
+        .dropDuplicates(["key"])
+    )
+    changed = F.col("spans").isNotNull()
+    return attach_per_key(texts, cut, ["key"], how="left").select(
         "doc_id",
-        "n_bytes",
-        F.when(copied, everything)
-        .otherwise(F.coalesce("spans", F.array().cast("array<struct<start:long,end:long>>")))
-        .alias("spans"),
-        F.when(copied, F.sha2(F.lit(""), 256))
-        .otherwise(F.coalesce("kept_sha256", "text_sha256"))
-        .alias("kept_sha256"),
+        F.octet_length("data").cast("long").alias("n_bytes"),
+        F.coalesce("spans", F.array().cast("array<struct<start:long,end:long>>")).alias("spans"),
+        F.coalesce("kept_sha256", F.sha2("data", 256)).alias("kept_sha256"),
+        F.make_valid_utf8(
+            F.when(changed, _without(F.col("data"), F.col("spans"))).otherwise(F.col("data")).cast("string")
+        ).alias("kept_text"),
     )

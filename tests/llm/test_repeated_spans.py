@@ -32,16 +32,17 @@ def brute_force(texts):
                 spans.append((start, i))
                 start = None
         kept = bytes(b for b, r in zip(d, removed, strict=True) if not r)
-        yield len(d), spans, hashlib.sha256(kept).hexdigest()
+        yield len(d), spans, hashlib.sha256(kept).hexdigest(), kept
 
 
 def test_spans_equal_a_count_of_all_strings(spark):
     expected = [(i, *e) for (i, _), e in zip(ROWS, brute_force([t for _, t in ROWS]), strict=True)]
-    found = [
-        (r.doc_id, r.n_bytes, [tuple(s) for s in r.spans], r.kept_sha256)
-        for r in repeated_spans(documents(spark, ROWS)).collect()
-    ]
-    assert sorted(found, key=str) == sorted(expected, key=str)
+    rows = repeated_spans(documents(spark, ROWS)).collect()
+    found = [(r.doc_id, r.n_bytes, [tuple(s) for s in r.spans], r.kept_sha256) for r in rows]
+    assert sorted(found, key=str) == sorted([e[:4] for e in expected], key=str)
+    # A cut character may leave more than one replacement mark.
+    texts = {(e[0], e[3]): e[4].decode("utf-8", "replace").replace("\ufffd", "") for e in expected}
+    assert all(r.kept_text.replace("\ufffd", "") == texts[r.doc_id, r.kept_sha256] for r in rows)
 
 
 def test_cover_has_every_difference():
