@@ -15,11 +15,9 @@ aggregate with a map-side partial step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtside.operators.ranking import top_k
-
 SLOTS = (1, 2, 3)
 
 
@@ -185,17 +183,14 @@ FROM slots GROUP BY slot, referee
 def referee_ranking(totals: DataFrame, k: int = 1000) -> DataFrame:
     """Per slot, the first ``k`` referees by total fouls ascending, nulls first.
 
-    Each slot is a distributed top-k, so only k rows per slot are ever ordered
-    in one place.
+    Spark keeps at most ``k`` referees of each slot per task before it brings them
+    together, and ``totals`` is computed once for all slots.
     """
     order = [F.col("total_fouls").asc_nulls_first(), F.col("referee").asc_nulls_first()]
-    ranked = None
-    for s in SLOTS:
-        head = top_k(totals.where(F.col("slot") == s), order, k).select(
-            "slot", "rank", "referee", "home_fouls", "away_fouls", "total_fouls"
-        )
-        ranked = head if ranked is None else ranked.unionByName(head)
-    return ranked
+    ranked = totals.withColumn("rank", F.row_number().over(Window.partitionBy("slot").orderBy(*order)))
+    return ranked.where(F.col("rank") <= k).select(
+        "slot", "rank", "referee", "home_fouls", "away_fouls", "total_fouls"
+    )
 
 
 REFEREE_RANKING_SQL = f"""
