@@ -17,13 +17,16 @@ the template's shingles that the window really has decides.
 Versions of a license differ by a word or two. So every number in a template
 must be found as well, and a match is dropped when another license's template
 matches all of its shingles and more.
+
+Source files often state a license by an SPDX tag alone, ``SPDX-License-Identifier:
+MIT``, too short for shingles. These tags have a fixed form and are read as such.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.llm.columns import text_or_empty
@@ -89,6 +92,48 @@ def template_table(spark: SparkSession, notices: Mapping[str, Sequence[str]]) ->
     )
 
 
+_TAG = r"SPDX-License-Identifier:"
+_ID = r"[A-Za-z0-9][A-Za-z0-9.+-]*"
+# What a tag may say where it names no license.
+_NO_LICENSE = ("none", "noassertion")
+
+
+def _word_count(text: Column) -> Column:
+    return F.size(F.filter(F.split(text, r"[^\p{L}\p{N}]+"), lambda w: w != ""))
+
+
+def tagged_licenses(docs: DataFrame, names: Sequence[str]) -> DataFrame:
+    """doc_id, license, containment (1), first and last (words) of every SPDX tag.
+
+    Each license of a tag like ``(MIT OR GPL-3.0-or-later)`` is given, without what
+    follows WITH, without ``-only``, ``-or-later`` or ``+``, and spelled as in
+    ``names`` if it is there in any case.
+    """
+    known = F.create_map(*(F.lit(text) for name in names for text in (name.lower(), name)))
+    part, row = F.col("part"), Window.partitionBy("row").orderBy("pos")
+    tag = F.regexp_extract(part, rf"(?i)^{_TAG}[ \t(]*{_ID}(?:[ \t()]+(?:AND|OR|WITH)[ \t(]+{_ID})*", 0)
+    listed = F.regexp_replace(F.substr("tag", F.lit(len(_TAG) + 1)), rf"(?i)[ \t)]WITH[ \t(]+{_ID}", "")
+    name = F.regexp_replace("name", r"(?i)(\+|-only|-or-later)$", "")
+    return (
+        docs.select("doc_id", text_or_empty().alias("text"), F.monotonically_increasing_id().alias("row"))
+        .where(F.col("text").rlike(f"(?i){_TAG}"))
+        # Each part but the first begins with a tag.
+        .select("doc_id", "row", F.posexplode(F.split("text", rf"(?i)(?<![\p{{L}}\p{{N}}])(?={_TAG})")).alias("pos", "part"))
+        .withColumn("first", F.coalesce(F.sum(_word_count(part)).over(row.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        .select("doc_id", F.col("first").cast("int"), tag.alias("tag"))
+        .where("tag <> ''")
+        .select(
+            "doc_id",
+            F.lit(1.0).alias("containment"),
+            "first",
+            (F.col("first") + _word_count(F.col("tag")) - 1).alias("last"),
+            F.explode(F.regexp_extract_all(listed, F.lit(rf"({_ID})"))).alias("name"),
+        )
+        .where(~F.lower("name").isin("and", "or", *_NO_LICENSE))
+        .select("doc_id", F.coalesce(F.try_element_at(known, F.lower(name)), name).alias("license"), "containment", "first", "last")
+    )
+
+
 def license_notices(
     docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES, least: float = CONTAINMENT
 ) -> DataFrame:
@@ -96,8 +141,8 @@ def license_notices(
 
     Columns: doc_id, license, containment (largest share of a template's
     shingles found in one window), first_word and last_word of that place,
-    counted from 0. Templates under five words can't be found. Documents
-    without a notice, null and empty texts have no row; rows that share a
+    counted from 0. SPDX tags count with any license they name; other notices need
+    a template of five words or more. Documents without a notice, null and empty texts have no row; rows that share a
     doc_id are reported together.
     """
     templates = cut_lineage(template_table(docs.sparkSession, notices))
@@ -159,7 +204,8 @@ def license_notices(
         by_template.groupBy("doc_id")
         .agg(F.collect_list("match").alias("matches"))
         .select("doc_id", F.explode(F.filter("matches", lambda one: ~explained(one))).alias("match"))
-        .select("doc_id", "match.*")
+        .select("doc_id", "match.license", "match.containment", "match.first", "match.last")
+        .unionByName(tagged_licenses(docs, list(notices)))
         .groupBy("doc_id", "license")
         .agg(F.max_by(F.struct("containment", "first", "last"), order).alias("at"))
         .select(
