@@ -10,8 +10,7 @@ from courtside.operators.changes import ADDED, REMOVED, apply_changes, row_chang
 from courtside.operators.joins import attach_per_key
 from courtside.plans.crawl import run_ingest
 from courtside.plans.ingest import EXPORT_SCHEMAS, output_path, read_output
-from courtside.schema import EXPORT_TABLES
-from courtside.sources.tables import read_table
+from courtside.sources.tables import exported_tables
 from courtside.workspace import fresh_folder
 
 # What the rows of each table are called in the feed's summary.
@@ -63,11 +62,6 @@ def apply_change_feed(spark: SparkSession, stored: dict[str, DataFrame], feed_di
     return {table: apply_changes(df, read_feed(spark, feed_dir, table)) for table, df in stored.items()}
 
 
-def exported_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The exported tables of a data folder by the names of the crawl job's tables."""
-    return {box: read_table(spark, folder, export) for export, box in EXPORT_TABLES.items()}
-
-
 def crawl_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Crawl, then write the changes it makes to the exported tables; counts per game."""
     crawled = run_ingest(spark, folder)

@@ -4,7 +4,7 @@ import pytest
 
 from courtside.operators.changes import apply_changes, row_changes
 from courtside.plans import changes, ingest
-from courtside.sources.tables import crawl_ranges, page_captures
+from courtside.sources.tables import crawl_ranges, exported_tables, page_captures
 
 TABLE = "game_id long, player string, points int"
 
@@ -33,7 +33,7 @@ def crawled(spark, odd, tmp_path_factory):
 
 
 def test_feed_leads_to_the_merged_tables(spark, odd, crawled, scratch):
-    stored = changes.exported_tables(spark, odd)
+    stored = exported_tables(spark, odd)
     summary = changes.write_change_feed(stored, crawled, f"{scratch}/first").collect()
     accepted = {r.game_id for r in crawled["games"].collect()}
     assert len(summary) == len(accepted) and {r.game_id for r in summary} == accepted

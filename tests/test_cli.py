@@ -3,7 +3,8 @@ from courtside.__main__ import jobs, main
 
 def test_every_job_is_listed():
     names = jobs()
-    assert {"top_players", "ingest_game_pages", "export_box_score_csv", "team_ratings"} <= set(names)
+    assert {"top_players", "ingest_game_pages", "export_box_score_csv", "team_ratings",
+            "crawl_change_feed", "quarantine_exports", "stored_season_report"} <= set(names)
     assert main(["--list"]) == 0
 
 
