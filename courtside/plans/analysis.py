@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courtside.functions.stats import missed_field_goals, missed_free_throws
-from courtside.operators import minutes, players, referees, teams
+from courtside.operators import four_factors, minutes, players, referees, teams
 from courtside.sources.tables import game_log, player_box, team_box
 
 
@@ -153,3 +153,8 @@ def referee_home_bias(spark: SparkSession, folder: str) -> DataFrame:
 def player_minutes_share(spark: SparkSession, folder: str) -> DataFrame:
     """Each player's share of the team's minutes, and totals that can't be right."""
     return minutes.player_minutes_share(player_box(spark, folder), team_box(spark, folder))
+
+
+def team_four_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """Points per 100 possessions and the four factors, of each team and its opponents."""
+    return four_factors.team_four_factors(team_box(spark, folder))
