@@ -40,6 +40,17 @@ def typed_games(games: DataFrame) -> DataFrame:
     )
 
 
+def undisputed_games(games: DataFrame) -> DataFrame:
+    """The games whose id has exactly one distinct row, once each.
+
+    A game stored in two versions has no row. Copies are combined where they are
+    read, so a game stored very often costs no more than others.
+    """
+    row = F.struct(*games.columns)
+    versions = games.groupBy("game_id").agg(F.min(row).alias("low"), F.max(row).alias("high"))
+    return versions.where("low <=> high").select("low.*")
+
+
 def player_names(lines: DataFrame) -> DataFrame:
     """(player, name): each distinct stored name and its U+00B4-normalised form."""
     names = lines.select("player").where(F.col("player").isNotNull()).distinct()

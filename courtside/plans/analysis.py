@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courtside.functions.stats import missed_field_goals, missed_free_throws
-from courtside.operators import four_factors, minutes, players, referees, teams
+from courtside.operators import four_factors, lineups, minutes, players, record_book as records, referees, teams
 from courtside.sources.tables import game_log, player_box, team_box
 
 
@@ -158,3 +158,13 @@ def player_minutes_share(spark: SparkSession, folder: str) -> DataFrame:
 def team_four_factors(spark: SparkSession, folder: str) -> DataFrame:
     """Points per 100 possessions and the four factors, of each team and its opponents."""
     return four_factors.team_four_factors(team_box(spark, folder))
+
+
+def starting_five_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Record and points of every starting five that a team has fielded."""
+    return lineups.starting_five_records(game_log(spark, folder), player_box(spark, folder))
+
+
+def record_book(spark: SparkSession, folder: str) -> DataFrame:
+    """Every single-game record in points, rebounds and assists, and when it was broken."""
+    return records.record_book(game_log(spark, folder), player_box(spark, folder))
