@@ -17,9 +17,9 @@ import argparse
 import inspect
 import sys
 
-from courtside.plans import analysis, changes, crawl, exports, models, pages, quarantine, report, streams
+from courtside.plans import analysis, changes, crawl, exports, models, pages, quarantine, report, streams, warehouse
 
-JOB_MODULES = (analysis, changes, crawl, exports, models, pages, quarantine, report, streams)
+JOB_MODULES = (analysis, changes, crawl, exports, models, pages, quarantine, report, streams, warehouse)
 
 
 def jobs() -> dict:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside.operators import adjusted, models, similar
+from courtside.operators import adjusted, models, roles, similar
 from courtside.sources.tables import game_log, player_box, team_box
 
 
@@ -41,3 +41,8 @@ def adjusted_referee_fouls(spark: SparkSession, folder: str) -> DataFrame:
 def similar_players(spark: SparkSession, folder: str) -> DataFrame:
     """The five players whose statistical profiles are nearest to each player's."""
     return similar.similar_players(player_box(spark, folder))
+
+
+def player_roles(spark: SparkSession, folder: str) -> DataFrame:
+    """Players sorted into five roles by their statistical profiles."""
+    return roles.player_roles(player_box(spark, folder))
