@@ -5,11 +5,15 @@
 2. Nodes that agree on all minima of a band are candidates. A band's bucket
    gives one edge from each member to its smallest one, never all pairs, and
    the components of these edges are the neighbourhoods to look into.
-3. Inside a neighbourhood the full sets are compared. Large ones are split
-   into blocks, and each pair of blocks is a separate small group, so no task
-   ever holds more than two blocks. A group returns a spanning star for every
-   set of linked nodes rather than the links themselves.
-4. The components of the confirmed links are the groups of near duplicates.
+3. The full sets of a neighbourhood are compared with each other in one group. A
+   group returns a spanning star for every set of linked nodes rather than the
+   links themselves.
+4. In a neighbourhood too large for that, each node first joins the group of the
+   candidate that it shares most bands with. That links nearly all members of a
+   large family of copies at the cost of sending each set about once. Only nodes
+   that agree in a band with one they aren't linked to yet are then compared again,
+   block by block, and never within the largest family.
+5. The components of the confirmed links are the groups of near duplicates.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.llm.columns import free_name
@@ -34,8 +38,10 @@ SIMILARITY = 80
 # 0.99998 at 0.8 and more than 0.999999 at 0.85.
 ROWS = 6
 BANDS = 36
-# Nodes of a neighbourhood that are compared with each other in one group.
+# Nodes that are compared with each other in one group. A node of more than
+# SHINGLES shingles counts as several, so that a group's memory is bounded.
 BLOCK = 256
+SHINGLES = 8_192
 
 _draw = np.random.default_rng(31337)
 _A = _draw.integers(0, 1 << 31, ROWS * BANDS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -129,67 +135,174 @@ def _linked(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator
             yield int(nodes[k]), int(nodes[root])
 
 
-def confirmed_links(
-    docs: DataFrame, near: DataFrame, shingle_words: int, percent: int
-) -> DataFrame:
-    """Edges u, v between nodes of one neighbourhood whose full sets are similar enough.
+def linked_within(docs: DataFrame, placed: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Edges u, v (and ``part``) between nodes of one group whose full sets are similar enough.
 
-    ``near`` has node and component. ``docs`` gives the texts of the nodes.
+    ``placed`` has node and groups, an array of the groups (home, low, high, part) that
+    a node is in. ``docs`` gives the texts of the nodes.
     """
-    sizes = near.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    placed = attach_per_key(near, sizes, ["component"]).select(
-        F.col("node").alias("doc_id"),
-        "component",
-        blocks.alias("blocks"),
-        F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block"),
+    texts = attach_per_key(
+        docs.select(F.col("doc_id").cast("long"), "text"), placed.withColumnRenamed("node", "doc_id"), ["doc_id"]
     )
-    texts = attach_per_key(docs.select(F.col("doc_id").cast("long"), "text"), placed, ["doc_id"])
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = shingle_sets(batch.column("text").to_pylist(), shingle_words)
             yield pa.RecordBatch.from_arrays(
-                [
-                    *(batch.column(c) for c in ("doc_id", "component", "blocks", "block")),
-                    pa.array([s.tobytes() for s in sets], pa.binary()),
-                ],
-                names=["node", "component", "blocks", "block", "shingles"],
+                [batch.column("doc_id"), batch.column("groups"), pa.array([s.tobytes() for s in sets], pa.binary())],
+                names=["node", "groups", "shingles"],
             )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
-        found: list[tuple[int, int]] = []
-        for _, group in groupby(rows, key=lambda r: r[:3]):
+        found: list[tuple[int, int, int]] = []
+        for key, group in groupby(rows, key=lambda r: r[:4]):
+            # Rows that share a doc_id are one node in several versions.
             members = list(group)
             if len(members) > 1:
-                sets = [np.frombuffer(r[4], np.uint64) for r in members]
-                found += _linked(np.array([r[3] for r in members]), sets, percent)
+                sets = [np.frombuffer(r[5], np.uint64) for r in members]
+                found += ((u, v, key[3]) for u, v in _linked(np.array([r[4] for r in members]), sets, percent))
             if len(found) >= 10_000:
-                yield pa.RecordBatch.from_pylist([{"u": u, "v": v} for u, v in found], _EDGE)
+                yield pa.RecordBatch.from_pylist([dict(zip(_EDGE.names, e)) for e in found], _EDGE)
                 found = []
-        yield pa.RecordBatch.from_pylist([{"u": u, "v": v} for u, v in found], _EDGE)
+        yield pa.RecordBatch.from_pylist([dict(zip(_EDGE.names, e)) for e in found], _EDGE)
 
-    block, other = F.col("block"), F.col("other")
     return (
-        texts.mapInArrow(
-            to_sets, "node long, component long, blocks int, block int, shingles binary"
+        texts.select("doc_id", "groups", "text")
+        .mapInArrow(to_sets, f"node long, groups array<{_GROUP}>, shingles binary")
+        .select(F.inline("groups"), "node", "shingles")
+        .repartition("home", "low", "high", "part")
+        .sortWithinPartitions("home", "low", "high", "part", "node")
+        .mapInArrow(compare, "u long, v long, part int")
+    )
+
+
+def _group(home: Column, low: Column, high: Column, part: int) -> Column:
+    return F.struct(home.alias("home"), low.alias("low"), high.alias("high"), F.lit(part).alias("part")).cast(_GROUP)
+
+
+def _blocks(load: str) -> Column:
+    return F.ceil(F.col(load) / BLOCK).cast("int")
+
+
+def _by_node(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("node").agg(F.flatten(F.collect_list("groups")).alias("groups"))
+
+
+def shared_buckets(banded: DataFrame, of: str = "node") -> DataFrame:
+    """band, value, least: buckets with more than one ``of``, and the least of them."""
+    return (
+        banded.groupBy("band", "value")
+        .agg(F.min(of).alias("least"), F.max(of).alias("most"))
+        .where("least < most")
+        .select("band", "value", "least")
+    )
+
+
+def closest_groups(banded: DataFrame) -> DataFrame:
+    """node, groups: each node with the candidate that it shares most bands with.
+
+    ``banded`` has node, load, band and value. The candidates are the smallest nodes
+    of its buckets. One that many nodes choose meets them in several groups.
+    """
+    chosen = (
+        attach_per_key(banded, shared_buckets(banded), ["band", "value"])
+        .where("least < node")
+        .groupBy("node", "load", "least")
+        .agg(F.count(F.lit(1)).alias("shared"))
+        .groupBy("node", "load")
+        .agg(F.max_by("least", F.struct("shared", -F.col("least"))).alias("least"))
+    )
+    chosen = cut_lineage(chosen)
+    parts = chosen.groupBy("least").agg(F.sum("load").alias("total")).select("least", _blocks("total").alias("parts"))
+    place = F.pmod(F.xxhash64("node"), F.col("parts"))
+    followers = attach_per_key(chosen, parts, ["least"]).select(
+        "node", F.array(_group(F.col("least"), place, place, 1)).alias("groups")
+    )
+    leaders = parts.select(
+        F.col("least").alias("node"),
+        F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: _group(F.col("least"), i, i, 1)).alias("groups"),
+    )
+    return _by_node(followers.unionByName(leaders))
+
+
+def open_groups(banded: DataFrame) -> DataFrame:
+    """node, groups: where nodes meet those that may still be linked to them.
+
+    ``banded`` has node, load, component, family (nodes known to be linked), band and
+    value. Only buckets with several families matter. Their nodes meet by neighbourhood,
+    or bucket by bucket where that sends a node to fewer groups. Blocks of the largest
+    family of a meeting are not compared with each other.
+    """
+    mixed = cut_lineage(
+        attach_per_key(banded, shared_buckets(banded, "family"), ["band", "value"]).select(
+            "node", "load", "component", "family", F.xxhash64("band", "value").alias("bucket")
         )
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            "component",
-            F.least(block, other).alias("low"),
-            F.greatest(block, other).alias("high"),
-            "node",
-            "shingles",
+    )
+    nodes = mixed.select("node", "load", "component", "family").distinct()
+    wide = nodes.groupBy("component").agg(F.sum("load").alias("total")).select(
+        "component", (_blocks("total") > BANDS).alias("wide")
+    )
+    members = cut_lineage(
+        attach_per_key(nodes, wide.where("not wide"), ["component"])
+        .select(F.col("component").alias("home"), F.lit(2).alias("part"), "node", "load", "family")
+        .unionByName(
+            attach_per_key(mixed, wide.where("wide"), ["component"]).select(
+                F.col("bucket").alias("home"), F.lit(3).alias("part"), "node", "load", "family"
+            )
         )
-        .repartition("component", "low", "high")
-        .sortWithinPartitions("component", "low", "high", "node")
-        .mapInArrow(compare, "u long, v long")
     )
+    meeting = (
+        members.groupBy("home", "part", "family")
+        .agg(F.sum("load").alias("load"))
+        .groupBy("home", "part")
+        .agg(F.max_by("family", F.struct("load", "family")).alias("main"), F.max("load").alias("most"), F.sum("load").alias("total"))
+        .withColumn("rest", F.col("total") - F.col("most"))
+        .select("home", "part", "main", (F.col("total") <= BLOCK).alias("small"),
+                _blocks("most").alias("first"), (_blocks("most") + _blocks("rest")).alias("blocks"))
+    )
+    main = F.col("family") == F.col("main")
+    first, blocks, digest = F.col("first"), F.col("blocks"), F.xxhash64("node")
+    own = F.when(main, F.pmod(digest, first)).otherwise(first + F.pmod(digest, blocks - first))
+    others = F.sequence(F.when(main, first).otherwise(0), blocks - 1)
+    placed = attach_per_key(members, meeting, ["home", "part"]).withColumn("own", own.cast("int"))
+    pairs = F.transform(
+        others, lambda o: _group(F.col("home"), F.least("own", o), F.greatest("own", o), 2)
+    )
+    alone = F.array(_group(F.col("home"), F.lit(0), F.lit(0), 2))
+    return _by_node(placed.select("node", F.when(F.col("small"), alone).otherwise(pairs).alias("groups")))
 
 
-_EDGE = pa.schema([("u", pa.int64()), ("v", pa.int64())])
+def confirmed_links(docs: DataFrame, nodes: DataFrame, near: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Edges u, v between nodes of one neighbourhood whose full sets are similar enough.
+
+    ``nodes`` has node, load and bands, ``near`` node and component. ``docs`` gives the
+    texts of the nodes.
+    """
+    near = cut_lineage(attach_per_key(nodes.select("node", "load"), near, ["node"]))
+    large = near.groupBy("component").agg((F.sum("load") > BLOCK).alias("large"))
+    near = cut_lineage(attach_per_key(near, large, ["component"]))
+    groups = near.where("not large").select(
+        "node", F.array(_group(F.col("component"), F.lit(0), F.lit(0), 0)).alias("groups")
+    )
+    if near.where("large").isEmpty():
+        return linked_within(docs, groups, shingle_words, percent).select("u", "v")
+
+    wide = cut_lineage(
+        attach_per_key(nodes.select("node", "bands"), near.where("large").drop("large"), ["node"])
+    )
+    banded = F.posexplode("bands").alias("band", "value")
+    groups = groups.unionByName(closest_groups(wide.select("node", "load", banded)))
+    found = cut_lineage(linked_within(docs, groups, shingle_words, percent))
+    families = connected_components(found.where("part = 1").select("u", "v"))
+    known = attach_per_key(wide, families.withColumnRenamed("component", "family"), ["node"], how="left")
+    family = F.coalesce("family", "node").alias("family")
+    still_open = open_groups(known.select("node", "load", "component", family, banded))
+    return found.unionByName(linked_within(docs, still_open, shingle_words, percent)).select("u", "v")
+
+
+_GROUP = "struct<home:bigint,low:int,high:int,part:int>"
+_EDGE = pa.schema([("u", pa.int64()), ("v", pa.int64()), ("part", pa.int32())])
 
 
 def near_duplicates(
@@ -206,21 +319,17 @@ def near_duplicates(
     signed = cut_lineage(signatures(docs, shingle_words))
     with_words = signed.where("n_shingles > 0 and doc_id is not null")
     nodes = with_words.groupBy("set_key").agg(
-        F.min("doc_id").alias("node"), F.first("bands").alias("bands")
+        F.min("doc_id").alias("node"),
+        F.first("bands").alias("bands"),
+        F.greatest(F.lit(1.0), F.first("n_shingles") / SHINGLES).alias("load"),
     )
     nodes = cut_lineage(nodes)
     banded = nodes.select("node", F.posexplode("bands").alias("band", "value"))
-    buckets = (
-        banded.groupBy("band", "value")
-        .agg(F.min("node").alias("least"), F.max("node").alias("most"))
-        .where("least < most")
-        .select("band", "value", "least")
-    )
-    candidates = attach_per_key(banded, buckets, ["band", "value"]).select(
+    candidates = attach_per_key(banded, shared_buckets(banded), ["band", "value"]).select(
         F.col("node").alias("u"), F.col("least").alias("v")
     )
     near = connected_components(candidates)
-    links = confirmed_links(docs, near, shingle_words, percent)
+    links = confirmed_links(docs, nodes, near, shingle_words, percent)
     same_set = attach_per_key(
         with_words.select("doc_id", "set_key"), nodes.select("set_key", "node"), ["set_key"]
     ).select(F.col("doc_id").alias("u"), F.col("node").alias("v"))
