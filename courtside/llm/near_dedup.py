@@ -199,20 +199,16 @@ def shared_buckets(banded: DataFrame, of: str = "node") -> DataFrame:
     )
 
 
-def closest_groups(banded: DataFrame) -> DataFrame:
-    """node, groups: each node with the candidate that it shares most bands with.
+def closest_groups(nodes: DataFrame, candidates: DataFrame) -> DataFrame:
+    """node, groups: each of ``nodes`` with the candidate that it shares most bands with.
 
-    ``banded`` has node, load, band and value. The candidates are the smallest nodes
-    of its buckets. One that many nodes choose meets them in several groups.
+    ``nodes`` has node and load, ``candidates`` u, v and shared. A candidate that many
+    nodes choose meets them in several groups.
     """
-    chosen = (
-        attach_per_key(banded, shared_buckets(banded), ["band", "value"])
-        .where("least < node")
-        .groupBy("node", "load", "least")
-        .agg(F.count(F.lit(1)).alias("shared"))
-        .groupBy("node", "load")
-        .agg(F.max_by("least", F.struct("shared", -F.col("least"))).alias("least"))
+    best = candidates.groupBy(F.col("u").alias("node")).agg(
+        F.max_by("v", F.struct("shared", -F.col("v"))).alias("least")
     )
+    chosen = attach_per_key(best, nodes, ["node"])
     chosen = cut_lineage(chosen)
     parts = chosen.groupBy("least").agg(F.sum("load").alias("total")).select("least", _blocks("total").alias("parts"))
     place = F.pmod(F.xxhash64("node"), F.col("parts"))
@@ -273,13 +269,15 @@ def open_groups(banded: DataFrame) -> DataFrame:
     return _by_node(placed.select("node", F.when(F.col("small"), alone).otherwise(pairs).alias("groups")))
 
 
-def confirmed_links(docs: DataFrame, nodes: DataFrame, near: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def confirmed_links(
+    docs: DataFrame, nodes: DataFrame, candidates: DataFrame, shingle_words: int, percent: int
+) -> DataFrame:
     """Edges u, v between nodes of one neighbourhood whose full sets are similar enough.
 
-    ``nodes`` has node, load and bands, ``near`` node and component. ``docs`` gives the
-    texts of the nodes.
+    ``nodes`` has node, load and bands, ``candidates`` u, v and the number of bands that
+    they share. ``docs`` gives the texts of the nodes.
     """
-    near = cut_lineage(attach_per_key(nodes.select("node", "load"), near, ["node"]))
+    near = cut_lineage(attach_per_key(nodes.select("node", "load"), connected_components(candidates), ["node"]))
     large = near.groupBy("component").agg((F.sum("load") > BLOCK).alias("large"))
     near = cut_lineage(attach_per_key(near, large, ["component"]))
     groups = near.where("not large").select(
@@ -292,7 +290,7 @@ def confirmed_links(docs: DataFrame, nodes: DataFrame, near: DataFrame, shingle_
         attach_per_key(nodes.select("node", "bands"), near.where("large").drop("large"), ["node"])
     )
     banded = F.posexplode("bands").alias("band", "value")
-    groups = groups.unionByName(closest_groups(wide.select("node", "load", banded)))
+    groups = groups.unionByName(closest_groups(wide.select("node", "load"), candidates))
     found = cut_lineage(linked_within(docs, groups, shingle_words, percent))
     families = connected_components(found.where("part = 1").select("u", "v"))
     known = attach_per_key(wide, families.withColumnRenamed("component", "family"), ["node"], how="left")
@@ -325,11 +323,13 @@ def near_duplicates(
     )
     nodes = cut_lineage(nodes)
     banded = nodes.select("node", F.posexplode("bands").alias("band", "value"))
-    candidates = attach_per_key(banded, shared_buckets(banded), ["band", "value"]).select(
-        F.col("node").alias("u"), F.col("least").alias("v")
+    candidates = cut_lineage(
+        attach_per_key(banded, shared_buckets(banded), ["band", "value"])
+        .where("least < node")
+        .groupBy(F.col("node").alias("u"), F.col("least").alias("v"))
+        .agg(F.count(F.lit(1)).alias("shared"))
     )
-    near = connected_components(candidates)
-    links = confirmed_links(docs, nodes, near, shingle_words, percent)
+    links = confirmed_links(docs, nodes, candidates, shingle_words, percent)
     same_set = attach_per_key(
         with_words.select("doc_id", "set_key"), nodes.select("set_key", "node"), ["set_key"]
     ).select(F.col("doc_id").alias("u"), F.col("node").alias("v"))
