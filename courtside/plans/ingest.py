@@ -58,23 +58,26 @@ def output_path(out_dir: str, table: str) -> str:
     return f"{out_dir.rstrip('/')}/{table}"
 
 
-def build_outputs(frontier: DataFrame, captures: DataFrame) -> dict[str, DataFrame]:
-    """The five output tables of the crawl job for the given frontier ids.
+def parse_chosen(heads: DataFrame, captures: DataFrame) -> DataFrame:
+    """What the outputs read of the parse result of the captures chosen in ``heads``.
 
-    Only the chosen capture of each frontier id needs parsing. When those
-    are few enough to broadcast (counted first), the capture scan is
-    semi-joined to them on the map side before parsing, so stale copies and
-    pages of other ids are never parsed (a resume touches only its ids);
-    otherwise every 200 page is parsed rather than shuffle page bodies.
+    When the chosen captures are few enough to broadcast (counted first), the
+    capture scan is semi-joined to them on the map side before parsing, so stale
+    copies and pages of other ids are never parsed (a resume touches only its
+    ids); otherwise every 200 page is parsed rather than shuffle page bodies.
     """
-    heads = cut_lineage(frontier_heads(frontier, captures))
     chosen = heads.where(F.col("capture_id").isNotNull()).select("capture_id")
     to_parse = captures
     if chosen.count() <= BROADCAST_ROWS:
         to_parse = captures.join(F.broadcast(chosen), "capture_id", "left_semi")
-    # Parse each page once and keep what the outputs read of the result.
-    checked = cut_lineage(parse_ok_captures(to_parse).drop("tables"))
-    return outputs_from(heads, checked)
+    return parse_ok_captures(to_parse).drop("tables")
+
+
+def build_outputs(frontier: DataFrame, captures: DataFrame) -> dict[str, DataFrame]:
+    """The five output tables of the crawl job for the given frontier ids."""
+    heads = cut_lineage(frontier_heads(frontier, captures))
+    # Each page is parsed once, though the outputs read it several times.
+    return outputs_from(heads, cut_lineage(parse_chosen(heads, captures)))
 
 
 def page_tables(pages: DataFrame) -> dict[str, DataFrame]:

@@ -1,20 +1,18 @@
 """The crawl job run continuously as page captures arrive.
 
-The stream of captures is read in arrival order. Each capture's page is
-parsed and checked right after the scan (bodies never cross a shuffle).
-A keyed stateful operator (``applyInPandasWithState``, keyed by URL) keeps
-in Spark's fault-tolerant state store only the fetch time and capture id of
-each URL's current capture, and emits a capture only when it is newer than
-that one: a late-arriving older fetch never replaces a newer one. Each
-micro-batch of newly chosen captures is classified again with the batch
-job's rules and its games, player lines, team totals, rejects and outcomes
-are written as that batch's changes (see ``changelog``).
+The stream of captures is read in arrival order. Each micro-batch first finds
+the newest capture of every URL in it, on narrow columns, and drops those that
+are not newer than the URL's current capture: a late-arriving older fetch never
+replaces a newer one. Only the pages that are left are parsed, with the batch
+job's rules, and their games, player lines, team totals, rejects and outcomes
+are written as that batch's changes (see ``changelog``), as are the fetch time
+and capture id of each URL's new current capture.
 
 The current tables are, for every game id, the rows written by the latest
 batch that touched it (``current_tables``). Before the first batch, every
-frontier id is written as not yet captured. A replayed batch rewrites only
-its own folders and the state store restarts from its checkpoint, so a
-restart never duplicates anything.
+frontier id is written as not yet captured. A replayed batch compares itself
+only with the batches before it and rewrites only its own folders, so a restart
+never duplicates anything.
 """
 
 from __future__ import annotations
@@ -23,12 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtside.operators.crawl import game_frontier
-from courtside.operators.pages import parse_pages, with_checks
-from courtside.plans.ingest import OUTPUT_TABLES, OUTPUT_SCHEMAS, outputs_from
+from courtside.operators.crawl import frontier_heads, game_frontier, latest_capture_heads
+from courtside.plans.ingest import OUTPUT_TABLES, OUTPUT_SCHEMAS, outputs_from, parse_chosen
+from courtside.schema import CAPTURE_SCHEMA
 from courtside.streaming.changelog import (
     batch_path,
     committed_snapshot,
+    compact_keyed,
     read_changes,
     write_batch,
     write_snapshot,
@@ -36,72 +35,32 @@ from courtside.streaming.changelog import (
 from courtside.workspace import cut_lineage, path_exists
 
 BOOTSTRAP_BATCH = -1
-# Page fields the classification and the output tables need.
-CHECKED_COLUMNS = [
-    "home_name", "home_score", "away_name", "away_score", "spans", "played_at", "referees",
-    "venue", "address", "parse_error", "player_values", "totals_values",
-    "games_ok", "players_ok", "teams_ok", "detail",
-]
-_WINNER_STATE = T.StructType(
-    [T.StructField("fetched_us", T.LongType()), T.StructField("capture_id", T.LongType())]
+# Each URL's current capture, by the batch that brought it.
+CURRENT_CAPTURES = "current_captures"
+CURRENT_SCHEMA = T.StructType(
+    [
+        T.StructField("url", T.StringType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("capture_id", T.LongType()),
+    ]
 )
 
 
-def checked_captures(captures: DataFrame) -> DataFrame:
-    """Every capture with its page checked (null fields when it has no 200 body)."""
-    parsed = F.coalesce((F.col("status") == 200) & F.col("html").isNotNull(), F.lit(False))
-    bodies = captures.select(
-        "capture_id",
-        "url",
-        "status",
-        F.unix_micros("fetched_at").alias("fetched_us"),
-        parsed.alias("parsed"),
-        F.when(parsed, F.col("html")).alias("html"),
-    )
-    fields = parse_pages(
-        bodies, key="capture_id", carry=("url", "status", "fetched_us", "parsed"), keep_bodiless=True
-    )
-    checked = with_checks(fields)
-    return checked.select(
-        F.col("page_key").alias("capture_id"), "url", "status", "fetched_us", "parsed", *CHECKED_COLUMNS
-    )
-
-
-def _newer_captures(key, frames, state):
-    """Emit the group's newest capture if it beats the URL's current one."""
-    import pandas as pd
-
-    rows = pd.concat(list(frames), ignore_index=True)
-    newest = rows.sort_values(["fetched_us", "capture_id"], kind="stable").iloc[[-1]]
-    candidate = (int(newest["fetched_us"].iloc[0]), int(newest["capture_id"].iloc[0]))
-    if state.exists and tuple(state.get) >= candidate:
-        return
-    state.update(candidate)
-    yield newest
-
+def newer_captures(captures: DataFrame, current: DataFrame) -> DataFrame:
+    """The newest capture of each URL, without its body, where it beats the current one.
 
-def newest_captures(checked: DataFrame) -> DataFrame:
-    """Captures that became their URL's latest, as a stream of updates."""
-    return checked.groupBy("url").applyInPandasWithState(
-        _newer_captures,
-        outputStructType=checked.schema,
-        stateStructType=_WINNER_STATE,
-        outputMode="update",
-        timeoutConf="NoTimeout",
-    )
-
-
-def _outputs_for(frontier: DataFrame, winners: DataFrame) -> dict[str, DataFrame]:
-    heads = frontier.join(winners.select("url", "capture_id", "status"), "url").select(
-        "game_id", "url", "capture_id", "status"
-    )
-    checked = winners.where(F.col("parsed")).select(
-        F.col("capture_id").alias("page_key"), *CHECKED_COLUMNS
-    )
-    return outputs_from(heads, checked)
+    ``current`` holds the captures that were current once (CURRENT_SCHEMA).
+    """
+    known = current.groupBy("url").agg(F.max(F.struct("fetched_at", "capture_id")).alias("_known"))
+    newest = latest_capture_heads(captures).join(known, "url", "left")
+    newer = F.col("_known").isNull() | (F.struct("fetched_at", "capture_id") > F.col("_known"))
+    return newest.where(newer).drop("_known")
 
 
-def _write_outputs(outputs: dict, out_dir: str, batch_id: int) -> None:
+def _write_outputs(heads: DataFrame, captures: DataFrame, out_dir: str, batch_id: int) -> None:
+    # A capture stored twice is still one page.
+    checked = cut_lineage(parse_chosen(heads, captures).dropDuplicates(["page_key"]))
+    outputs = outputs_from(heads, checked)
     # Outcomes last: a batch's changes count once its outcome rows exist.
     for name in [n for n in OUTPUT_TABLES if n != "outcomes"] + ["outcomes"]:
         write_batch(outputs[name], f"{out_dir}/{name}", batch_id)
@@ -113,24 +72,21 @@ def start_capture_ingest(
     """Start the continuous crawl job; returns the streaming query."""
     spark = ranges.sparkSession
     frontier = cut_lineage(game_frontier(ranges))
-    checked = checked_captures(captures_stream)
+    current_dir = f"{out_dir}/{CURRENT_CAPTURES}"
 
     if not path_exists(spark, batch_path(f"{out_dir}/outcomes", BOOTSTRAP_BATCH)):
-        nothing = spark.createDataFrame([], checked.schema)
-        heads = frontier.select(
-            "game_id", "url", F.lit(None).cast("long").alias("capture_id"), F.lit(None).cast("int").alias("status")
-        )
-        checked_none = nothing.select(F.col("capture_id").alias("page_key"), *CHECKED_COLUMNS)
-        _write_outputs(outputs_from(heads, checked_none), out_dir, BOOTSTRAP_BATCH)
+        nothing = spark.createDataFrame([], CAPTURE_SCHEMA)
+        _write_outputs(cut_lineage(frontier_heads(frontier, nothing)), nothing, out_dir, BOOTSTRAP_BATCH)
 
-    def process(winners: DataFrame, batch_id: int) -> None:
-        winners = cut_lineage(winners)
-        _write_outputs(_outputs_for(frontier, winners), out_dir, batch_id)
+    def process(captures: DataFrame, batch_id: int) -> None:
+        before = read_changes(spark, current_dir, CURRENT_SCHEMA).where(F.col("batch") < batch_id)
+        newer = cut_lineage(newer_captures(captures, before))
+        heads = cut_lineage(frontier.join(newer, "url").select("game_id", "url", "capture_id", "status"))
+        _write_outputs(heads, captures, out_dir, batch_id)
+        write_batch(newer.select(*CURRENT_SCHEMA.fieldNames()), current_dir, batch_id)
 
     writer = (
-        newest_captures(checked)
-        .writeStream.outputMode("update")
-        .foreachBatch(process)
+        captures_stream.writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
@@ -152,7 +108,7 @@ def current_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
 
 
 def compact_ingest(spark: SparkSession, out_dir: str) -> int | None:
-    """Snapshot the five current tables up to the latest finished batch.
+    """Snapshot the five current tables and the current captures up to the latest finished batch.
 
     A batch is finished once its outcomes are written (they are written
     last). Every table's snapshot keeps, per game id, the rows of the
@@ -167,6 +123,7 @@ def compact_ingest(spark: SparkSession, out_dir: str) -> int | None:
         outcomes.where(F.col("batch") <= upto).groupBy("game_id").agg(F.max("batch").alias("batch"))
     )
     latest = cut_lineage(latest)
+    compact_keyed(spark, f"{out_dir}/{CURRENT_CAPTURES}", CURRENT_SCHEMA, ["url"])
     for name in OUTPUT_TABLES:
         table_dir = f"{out_dir}/{name}"
         if committed_snapshot(spark, table_dir) == upto:
