@@ -1,7 +1,7 @@
 """Streaming jobs over a data folder.
 
-Each job reads its table as a file stream (one file per micro-batch, in
-stored order), runs until the stream is drained, and returns the current
+Each job reads its table as a file stream (in stored order, a bounded number
+of bytes per micro-batch), runs until the stream is drained, and returns the current
 result. Outputs and the stream checkpoint live in a fresh folder under the
 session's checkpoint directory.
 """
@@ -17,11 +17,16 @@ from courtside.streaming import ingest as stream_ingest
 from courtside.workspace import fresh_folder
 
 
+# Stored bytes that a micro-batch reads. Each one has a fixed cost (its jobs, its
+# state and its output folders), so small files are taken together.
+BATCH_BYTES = 512 << 20
+
+
 def table_stream(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
     """The stored table ``name`` of ``folder`` (and any later files of it) as a stream."""
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", 1)
+        .option("maxBytesPerTrigger", BATCH_BYTES)
         .parquet(f"{folder.rstrip('/')}/{name}*.parquet")
     )
 
