@@ -153,3 +153,12 @@ def test_extractions_match_python(spark, odd):
     assert as_bag(page_jobs.extract_games(spark, odd).collect()) == as_bag(games)
     assert as_bag(page_jobs.extract_player_stats(spark, odd).collect()) == as_bag(lines)
     assert as_bag(page_jobs.extract_team_stats(spark, odd).collect()) == as_bag(totals)
+
+
+def test_filter_on_a_verdict_expands_cells_once(spark, sf0001):
+    checked = pages.with_checks(crawl.parse_captures(page_captures(spark, sf0001), only_ok=True))
+
+    def expansions(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("split(")
+
+    assert expansions(checked.where("teams_ok")) == expansions(checked) > 0
