@@ -162,3 +162,11 @@ def test_filter_on_a_verdict_expands_cells_once(spark, sf0001):
         return df._jdf.queryExecution().optimizedPlan().toString().count("split(")
 
     assert expansions(checked.where("teams_ok")) == expansions(checked) > 0
+
+
+def test_pages_are_spread_by_their_number(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(crawl, "PAGES_PER_TASK", 10)
+    captures = page_captures(spark, sf0001).limit(25).coalesce(1)
+    parsed = crawl.parse_captures(captures, min_partitions=1)
+    assert parsed.rdd.getNumPartitions() == 3
+    assert parsed.count() == captures.where("html IS NOT NULL").count()
