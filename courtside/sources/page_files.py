@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from courtside.schema import CAPTURE_SCHEMA
 
+# Page files that one task reads. Spark plans a few small files a task, since it
+# counts each as some megabytes; starting such a task takes longer than its work.
+FILES_PER_TASK = 1_000
+
 
 def list_page_files(spark: SparkSession, path: str, url_base: str) -> DataFrame:
     """url, game_id and content (bytes) of every page file in ``path`` and below.
@@ -19,6 +23,11 @@ def list_page_files(spark: SparkSession, path: str, url_base: str) -> DataFrame:
         .options(pathGlobFilter="*.html", recursiveFileLookup="true")
         .load(path)
     )
+    # Fetched as one text: an array costs a call for every name.
+    join = spark.sparkContext._jvm.org.apache.hadoop.util.StringUtils.join
+    listed = [name for name in join("\n", files._jdf.inputFiles()).split("\n") if name]
+    tasks = max(spark.sparkContext.defaultParallelism, -(-len(listed) // FILES_PER_TASK))
+    files = files.coalesce(tasks)
     number = F.regexp_extract("path", r"/([0-9]+)\.html$", 1)
 
     def named(rows: DataFrame, *more: str) -> DataFrame:
@@ -27,7 +36,7 @@ def list_page_files(spark: SparkSession, path: str, url_base: str) -> DataFrame:
         )
 
     # Spark lists empty files but never reads them, so they are the names without content.
-    names = spark.createDataFrame([(name,) for name in files.inputFiles()], "path string")
+    names = spark.createDataFrame([(name,) for name in listed], "path string")
     empty = named(names).join(named(files), "url", "left_anti")
     return named(files, "content").unionByName(empty.withColumn("content", F.lit(b"")))
 

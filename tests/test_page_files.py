@@ -2,7 +2,8 @@ import os
 
 from courtside.operators import crawl
 from courtside.schema import CAPTURE_SCHEMA
-from courtside.sources.page_files import read_page_files
+from courtside.sources import page_files
+from courtside.sources.page_files import list_page_files, read_page_files
 from tests import pages_fixture as fx
 
 
@@ -28,3 +29,18 @@ def test_broken_utf8_does_not_lose_the_page(spark, scratch):
     with open(f"{scratch}/9.html", "wb") as out:
         out.write(b"<p>caf\xe9</p>")
     assert read_page_files(spark, f"{scratch}/9.html").first()["html"] == "<p>caf�</p>"
+
+
+def test_many_small_files_share_a_task(spark, scratch, monkeypatch):
+    monkeypatch.setattr(page_files, "FILES_PER_TASK", 40)
+    parallel = spark.sparkContext.defaultParallelism
+    for number in range(80 * parallel):
+        with open(f"{scratch}/{number}.html", "w") as out:
+            out.write("" if number == 5 else f"page {number}")
+    files = list_page_files(spark, scratch, "https://a.test/")
+    # Besides the pages, the empty file's name comes from a join of its own.
+    shuffled = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert files.where("octet_length(content) > 0").rdd.getNumPartitions() <= 2 * parallel + shuffled
+    assert {(r.url, r.game_id, bytes(r.content)) for r in files.collect()} == {
+        (f"https://a.test/{n}", n, b"" if n == 5 else f"page {n}".encode()) for n in range(80 * parallel)
+    }
