@@ -6,6 +6,7 @@ with ordinary Python string operations, page by page.
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from courtside.operators import crawl, pages
 from courtside.sources.tables import page_captures
@@ -170,3 +171,21 @@ def test_pages_are_spread_by_their_number(spark, sf0001, monkeypatch):
     parsed = crawl.parse_captures(captures, min_partitions=1)
     assert parsed.rdd.getNumPartitions() == 3
     assert parsed.count() == captures.where("html IS NOT NULL").count()
+
+
+def test_rows_of_one_group_are_spread_though_the_file_has_many_splits(spark, sf0001, scratch, monkeypatch):
+    """A file's row group is read by one task, and its other splits are empty."""
+    page_captures(spark, sf0001).coalesce(1).write.parquet(f"{scratch}/captures")
+    stored = spark.read.parquet(f"{scratch}/captures")
+    monkeypatch.setattr(crawl, "PAGES_PER_TASK", 10)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes"), spark.conf.get("spark.sql.files.openCostInBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+        spark.conf.set("spark.sql.files.openCostInBytes", "1")
+        assert stored.rdd.getNumPartitions() > 10
+        parsed = crawl.parse_captures(stored, min_partitions=2)
+        tasks = parsed.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before[0])
+        spark.conf.set("spark.sql.files.openCostInBytes", before[1])
+    assert len(tasks) > 2 and max(r["count"] for r in tasks) < sum(r["count"] for r in tasks) / 2
