@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.cells import minutes_to_seconds
-from courtside.operators.joins import attach_per_key
 
 # Five players for 40 minutes, and for 5 more in every overtime, in seconds.
 REGULAR = 12_000
@@ -22,29 +21,30 @@ def player_minutes_share(lines: DataFrame, totals: DataFrame) -> DataFrame:
     can have, or none; null without such a row. Teams are matched by exact name, a
     null one to null. A share is null without playing time to divide.
     """
-    # Equality joins never match nulls, so a null team is kept apart by a flag.
-    side = F.coalesce("team", F.lit("")), F.col("team").isNull()
-    keys = ["game_id", "side", "unnamed"]
     seconds = minutes_to_seconds(F.col("minutes"))
-    played = lines.dropDuplicates().select(
-        "game_id", "team", "jersey", "player", seconds.alias("seconds"), side[0].alias("side"), side[1].alias("unnamed")
-    )
-    stated = totals.dropDuplicates().select(
-        "game_id", side[0].alias("side"), side[1].alias("unnamed"), seconds.alias("stated")
+    # Whole rows are only shuffled to find the repeated ones. What is left of them is
+    # dealt out by game once, for the sums and for the join.
+    played = (
+        lines.dropDuplicates()
+        .select("game_id", "team", "jersey", "player", seconds.alias("seconds"))
+        .repartition("game_id")
+        .withColumn("team_seconds", F.sum("seconds").over(Window.partitionBy("game_id", "team")))
     )
     extra = F.col("stated") - REGULAR
     possible = F.coalesce((extra >= 0) & (extra % OVERTIME == 0), F.lit(False))
-    per_team = played.groupBy(*keys).agg(F.sum("seconds").alias("team_seconds")).join(
-        stated.groupBy(*keys).agg(
-            F.max("stated").cast("long").alias("totals_seconds"), F.bool_or(~possible).alias("totals_wrong")
-        ),
-        keys,
-        "left",
+    # Neither the longest time nor a wrong one depends on how often a row is stored.
+    stated = (
+        totals.select("game_id", "team", seconds.alias("stated"))
+        .groupBy("game_id", "team")
+        .agg(F.max("stated").cast("long").alias("seconds"), F.bool_or(~possible).alias("wrong"))
+        .groupBy("game_id")
+        .agg(F.collect_list(F.struct("team", "seconds", "wrong")).alias("teams"))
     )
+    own = F.get(F.filter("teams", lambda t: t["team"].eqNullSafe(F.col("team"))), 0)
     share = F.when(F.col("team_seconds") > 0, F.col("seconds") / F.col("team_seconds"))
-    return attach_per_key(played, per_team, keys).select(
+    return played.join(stated, "game_id", "left").select(
         "game_id", "team", "jersey", "player", "seconds", "team_seconds",
-        share.alias("share"), "totals_seconds", "totals_wrong",
+        share.alias("share"), own["seconds"].alias("totals_seconds"), own["wrong"].alias("totals_wrong"),
     )
 
 
