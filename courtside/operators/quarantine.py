@@ -23,7 +23,7 @@ def _judged(rows: DataFrame, per_game: DataFrame, reason: Column) -> DataFrame:
     """Every row with its reason; further copies of a row are repeats."""
     columns = rows.columns
     distinct = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
-    found = attach_per_key(distinct, per_game, ["game_id"], how="left")
+    found = attach_per_key(distinct, per_game, ["game_id"], how="left", read_once=True)
     copies = F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))).alias("copy")
     return found.select(*columns, reason.alias("reason"), copies).select(
         *columns, F.when(F.col("copy") > 1, "repeat").otherwise(F.col("reason")).alias("reason")

@@ -1,7 +1,8 @@
 from collections import Counter
 
+from courtside.operators import joins
 from courtside.operators.minutes import PLAYER_MINUTES_SHARE_SQL, player_minutes_share
-from courtside.operators.quarantine import QUARANTINE_COUNTS_SQL
+from courtside.operators.quarantine import QUARANTINE_COUNTS_SQL, judge_exports
 from courtside.plans import quarantine
 from courtside.schema import EXPORT_TABLES
 from courtside.sources.tables import player_box, read_table, team_box
@@ -62,3 +63,16 @@ def test_shares_of_a_team_add_up_to_one(spark, odd):
     for r in rows.collect():
         shares[r.game_id, r.team] = shares.get((r.game_id, r.team), 0) + r.share
     assert shares and all(abs(total - 1) < 1e-9 for total in shares.values())
+
+
+def line_scans(df):
+    """How often the plan reads the stored player lines."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return sum("FileScan" in row and "player_box" in row for row in plan.splitlines())
+
+
+def test_player_lines_are_read_once_however_many_games_there_are(spark, odd, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    games, lines, totals = (read_table(spark, odd, t) for t in ("game_log", "player_box", "team_box"))
+    assert line_scans(player_minutes_share(lines, totals)) == 1
+    assert line_scans(judge_exports(games, lines, totals)["player_box"]) == 1
