@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from courtside.operators.adjusted import adjusted_player_impact, adjusted_referee_fouls
+from courtside.operators.regression import _by_observation, _product, ridge_effects
 
 GAMES = (
     "game_id long, home_team string, home_score int, away_team string, away_score int, "
@@ -82,3 +83,32 @@ def test_referee_fouls_equal_a_dense_solver(spark):
     effects = dense_ridge(table, fouls)[3:]
     assert {r.referee: r.effect for r in found} == pytest.approx(dict(zip(referees, effects - effects.mean())), abs=1e-5)
     assert {r.referee: r.games for r in found} == {r: sum(row[3 + k] for row in table) for k, r in enumerate(referees)}
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_effects_with_observations_cut_by_batches(spark, broadcast_rows):
+    draw = random.Random(3)
+    table = [[draw.choice([0, 0, 1, -2]) for _ in range(9)] for _ in range(70)]
+    outcomes = [float(draw.randrange(50)) for _ in table]
+    entries = [(g, k, float(x)) for g, row in enumerate(table) for k, x in enumerate(row) if x]
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, "3")
+    try:
+        found = ridge_effects(
+            spark.createDataFrame(list(enumerate(outcomes)), "observation long, outcome double"),
+            spark.createDataFrame(entries, "observation long, feature int, x double"),
+            10.0,
+            broadcast_rows=broadcast_rows,
+        ).collect()
+    finally:
+        spark.conf.set(batch, before)
+    assert {r.feature: r.effect for r in found} == pytest.approx(dict(enumerate(dense_ridge(table, outcomes))), abs=1e-5)
+
+
+def test_a_step_shuffles_sums_only(spark):
+    entries = spark.range(300).selectExpr("id % 50 observation", "id % 7 feature", "1.0D x").distinct()
+    ids = spark.range(7).selectExpr("id", "id feature")
+    step = _product(_by_observation(entries, ids), spark.range(7).selectExpr("id", "1.0D value"), True)
+    plan = step._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(id") == plan.count("Exchange hashpartitioning") == 1
