@@ -22,11 +22,13 @@ SLOTS = (1, 2, 3)
 
 
 def _fouls_of(team_totals: DataFrame, prefix: str) -> DataFrame:
+    # Stored totals take far less room than they do in memory, so Spark would
+    # broadcast millions of them to every task if it went by the files' size.
     return team_totals.select(
         F.col("game_id").alias(f"_{prefix}_game"),
         F.col("team").alias(f"_{prefix}_team"),
         F.col("fouls").alias(f"{prefix}_fouls"),
-    )
+    ).hint("merge")
 
 
 def home_fouls_join(games: DataFrame, team_totals: DataFrame) -> DataFrame:

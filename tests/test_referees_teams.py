@@ -112,3 +112,9 @@ def test_highs_and_means_take_any_stat(spark):
     highs = {r["player"]: r["max_steals"] for r in players.player_highs(league.lines(spark), ["steals"]).collect()}
     means = {r["player"]: r["avg_blocks"] for r in players.player_means(league.lines(spark), ["blocks"]).collect()}
     assert highs["ASH"] == 2 and means["ASH"] == 0.5
+
+
+def test_home_bias_broadcasts_no_totals(spark):
+    fouls = referees.game_fouls_join(league.games(spark), league.team_totals(spark))
+    plan = referees.referee_home_bias(fouls)._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan and plan.count("SortMergeJoin") == 2
