@@ -57,6 +57,32 @@ def adjusted_player_impact(lines: DataFrame, games: DataFrame, penalty: float =
     )
 
 
+def _counted_games(games: DataFrame, totals: DataFrame) -> DataFrame:
+    """observation (game id), outcome (both teams' fouls), teams and referees of every game that counts."""
+
+    def single(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+        """``keys`` and ``columns`` of distinct rows whose keys no other distinct row has."""
+        versions = df.dropDuplicates().groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("versions"), *(F.first(c).alias(c) for c in columns)
+        )
+        return versions.where("versions = 1").drop("versions")
+
+    fouls = single(totals.where("team IS NOT NULL"), ["game_id", "team"], ["fouls"])
+    known = single(
+        games, ["game_id"], ["home_team", "away_team", "referee_1", "referee_2", "referee_3"]
+    ).where("home_team <> away_team")
+    for side in ("home", "away"):
+        own = fouls.select("game_id", F.col("team").alias(f"{side}_team"), F.col("fouls").alias(f"{side}_fouls"))
+        # Broadcast, the totals of all games would be held by every task.
+        known = known.join(own.hint("merge"), ["game_id", f"{side}_team"])
+    return known.where("home_fouls IS NOT NULL AND away_fouls IS NOT NULL").select(
+        F.col("game_id").alias("observation"),
+        (F.col("home_fouls") + F.col("away_fouls")).cast("double").alias("outcome"),
+        F.array("home_team", "away_team").alias("teams"),
+        F.array_distinct(F.array_compact(F.array("referee_1", "referee_2", "referee_3"))).alias("referees"),
+    )
+
+
 def adjusted_referee_fouls(games: DataFrame, totals: DataFrame, penalty: float = PENALTY) -> DataFrame:
     """referee, games, effect: fouls a referee adds to a game, compared with the mean referee.
 
@@ -64,28 +90,7 @@ def adjusted_referee_fouls(games: DataFrame, totals: DataFrame, penalty: float =
     referees. A game counts if its id has one distinct row in ``games`` with two
     different teams, and each of them has one distinct totals row with fouls.
     """
-
-    def single(df: DataFrame, *keys: str) -> DataFrame:
-        """Distinct rows whose ``keys`` no other distinct row has."""
-        found = df.dropDuplicates()
-        alone = found.groupBy(*keys).agg(F.count(F.lit(1)).alias("versions")).where("versions = 1")
-        return found.join(alone.drop("versions"), [*keys], "left_semi")
-
-    fouls = single(totals.where("team IS NOT NULL"), "game_id", "team").select("game_id", "team", "fouls")
-    known = single(games, "game_id").where("home_team <> away_team").select(
-        "game_id", "home_team", "away_team", "referee_1", "referee_2", "referee_3"
-    )
-    for side in ("home", "away"):
-        own = fouls.select("game_id", F.col("team").alias(f"{side}_team"), F.col("fouls").alias(f"{side}_fouls"))
-        known = known.join(own, ["game_id", f"{side}_team"])
-    counted = cut_lineage(
-        known.where("home_fouls IS NOT NULL AND away_fouls IS NOT NULL").select(
-            F.col("game_id").alias("observation"),
-            (F.col("home_fouls") + F.col("away_fouls")).cast("double").alias("outcome"),
-            F.array("home_team", "away_team").alias("teams"),
-            F.array_distinct(F.array_compact(F.array("referee_1", "referee_2", "referee_3"))).alias("referees"),
-        )
-    )
+    counted = cut_lineage(_counted_games(games, totals))
 
     def named(kind: str) -> DataFrame:
         # A team and a referee of the same name are two features.

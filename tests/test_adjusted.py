@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from courtside.operators.adjusted import adjusted_player_impact, adjusted_referee_fouls
+from courtside.operators.adjusted import _counted_games, adjusted_player_impact, adjusted_referee_fouls
 from courtside.operators.regression import _by_observation, _product, ridge_effects
 
 GAMES = (
@@ -112,3 +112,11 @@ def test_a_step_shuffles_sums_only(spark):
     step = _product(_by_observation(entries, ids), spark.range(7).selectExpr("id", "1.0D value"), True)
     plan = step._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(id") == plan.count("Exchange hashpartitioning") == 1
+
+
+def test_no_task_holds_the_totals_of_all_games(spark):
+    games = spark.createDataFrame([(1, "X", 1, "Y", 2, "R1", None, "R1")], GAMES)
+    totals = spark.createDataFrame([(1, "X", 5), (1, "Y", 6)], "game_id long, team string, fouls int")
+    counted = _counted_games(games, totals)
+    assert [tuple(r) for r in counted.collect()] == [(1, 11.0, ["X", "Y"], ["R1"])]
+    assert "Broadcast" not in counted._jdf.queryExecution().executedPlan().toString()
