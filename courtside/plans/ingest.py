@@ -26,13 +26,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.operators.crawl import (
+    PAGES_PER_TASK,
     classify,
     frontier_heads,
     game_frontier,
-    parse_ok_captures,
+    parse_captures,
 )
 from courtside.operators.joins import BROADCAST_ROWS, attach_per_key
-from courtside.operators.pages import bind_values, game_columns, player_lines_of, totals_of
+from courtside.operators.pages import (
+    bind_values,
+    game_columns,
+    parse_pages,
+    player_lines_of,
+    totals_of,
+    with_checks,
+)
 from courtside.schema import (
     GAMES_SCHEMA,
     OUTCOME_SCHEMA,
@@ -58,19 +66,27 @@ def output_path(out_dir: str, table: str) -> str:
     return f"{out_dir.rstrip('/')}/{table}"
 
 
-def parse_chosen(heads: DataFrame, captures: DataFrame) -> DataFrame:
-    """What the outputs read of the parse result of the captures chosen in ``heads``.
+def parse_chosen(heads: DataFrame, captures: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """What the outputs read of the captures chosen in ``heads``, one row per game id.
 
-    When the chosen captures are few enough to broadcast (counted first), the
-    capture scan is semi-joined to them on the map side before parsing, so stale
-    copies and pages of other ids are never parsed (a resume touches only its
-    ids); otherwise every 200 page is parsed rather than shuffle page bodies.
+    Ids join the captures before parsing: stale copies and pages of other ids are
+    never parsed (a resume touches only its ids), and the parse result, which is
+    many times wider, takes part in no join. Up to ``broadcast_rows`` ids come to the
+    captures where these are read; otherwise both are dealt out by capture id, which
+    moves each body once.
     """
-    chosen = heads.where(F.col("capture_id").isNotNull()).select("capture_id")
-    to_parse = captures
-    if chosen.count() <= BROADCAST_ROWS:
-        to_parse = captures.join(F.broadcast(chosen), "capture_id", "left_semi")
-    return parse_ok_captures(to_parse).drop("tables")
+    chosen = heads.where(F.col("capture_id").isNotNull()).select("capture_id", "game_id")
+    count = chosen.count()
+    if count <= broadcast_rows:
+        found = captures.join(F.broadcast(chosen), "capture_id")
+        fields = parse_captures(found, only_ok=True, carry=("game_id",))
+    else:
+        parts = max(captures.sparkSession.sparkContext.defaultParallelism, -(-count // PAGES_PER_TASK))
+        bodies = captures.where("status = 200 AND html IS NOT NULL").select("capture_id", "html")
+        ids = chosen.repartition(parts, "capture_id").hint("shuffle_hash")
+        found = bodies.repartition(parts, "capture_id").join(ids, "capture_id")
+        fields = parse_pages(found, carry=("game_id",))
+    return with_checks(fields).drop("tables")
 
 
 def build_outputs(frontier: DataFrame, captures: DataFrame) -> dict[str, DataFrame]:
@@ -99,18 +115,15 @@ def outputs_from(heads: DataFrame, checked: DataFrame) -> dict[str, DataFrame]:
     """The five output tables from frontier heads and checked (parsed) pages.
 
     ``heads`` has one row per frontier id with its chosen capture (see
-    ``crawl.frontier_heads``); ``checked`` holds the verdicts of parsed pages
-    keyed by capture id (see ``crawl.parse_ok_captures``).
+    ``crawl.frontier_heads``); ``checked`` holds the parsed pages of these ids (see
+    ``parse_chosen``).
     """
     outcomes = cut_lineage(classify(heads, checked))
-
-    accepted = outcomes.where(F.col("outcome") == "game").select("game_id", "capture_id")
-    pages = accepted.join(checked, accepted["capture_id"] == checked["page_key"])
     rejects = outcomes.where(F.col("outcome") == "reject").select(
         "game_id", "error_class", "status", "detail"
     )
     return {
-        **page_tables(pages),
+        **page_tables(checked.where("teams_ok")),
         "rejects": rejects,
         "outcomes": outcomes.select(*OUTCOME_SCHEMA.fieldNames()),
     }

@@ -59,7 +59,7 @@ def newer_captures(captures: DataFrame, current: DataFrame) -> DataFrame:
 
 def _write_outputs(heads: DataFrame, captures: DataFrame, out_dir: str, batch_id: int) -> None:
     # A capture stored twice is still one page.
-    checked = cut_lineage(parse_chosen(heads, captures).dropDuplicates(["page_key"]))
+    checked = cut_lineage(parse_chosen(heads, captures).dropDuplicates(["page_key", "game_id"]))
     outputs = outputs_from(heads, checked)
     # Outcomes last: a batch's changes count once its outcome rows exist.
     for name in [n for n in OUTPUT_TABLES if n != "outcomes"] + ["outcomes"]:

@@ -211,3 +211,22 @@ def test_a_run_stopped_after_any_table_resumes_to_the_full_result(spark, sf0001,
         ingest.resume_ingest(ranges, captures, out)
         for name, rows in full.items():
             assert sorted(map(str, ingest.read_output(spark, out, name).collect())) == rows, (written, name)
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_ids_with_one_url_each_get_its_page(spark, broadcast_rows):
+    # Game 12 of the first range and game 2 of the second have the same address.
+    ranges = spark.createDataFrame(
+        [(1, 1, "2025-2026", BASE, 12, 14, None), (2, 1, "2025-2026", f"{BASE}1", 2, 3, None)], CRAWL_RANGE_SCHEMA
+    )
+    captures = spark.createDataFrame(
+        [(7, f"{BASE}12", 200, T0, fx.page()), (8, f"{BASE}13", 200, T0, None), (9, f"{BASE}99", 200, T0, fx.page())],
+        CAPTURE_SCHEMA,
+    )
+    heads = crawl.frontier_heads(crawl.game_frontier(ranges), captures)
+    tables = ingest.outputs_from(heads, ingest.parse_chosen(heads, captures, broadcast_rows))
+    assert sorted(r.game_id for r in tables["games"].collect()) == [2, 12]
+    lines = {r["game_id"]: r["count"] for r in tables["player_stats"].groupBy("game_id").count().collect()}
+    assert lines[2] == lines[12] > 0 and set(lines) == {2, 12}
+    outcomes = sorted((r.game_id, r.outcome, r.player_lines) for r in tables["outcomes"].collect())
+    assert outcomes == [(2, "game", lines[2]), (12, "game", lines[12]), (13, "reject", 0)]

@@ -65,3 +65,12 @@ def test_status_filter_reaches_the_scan(spark, sf0001):
 
     plan = _plan(crawl.parse_captures(page_captures(spark, sf0001), only_ok=True))
     assert "EqualTo(status,200)" in plan and "IsNotNull(html)" in plan
+
+
+def test_parsed_pages_take_part_in_no_join(spark, sf0001):
+    from courtside.operators.crawl import game_frontier
+    from courtside.sources.tables import crawl_ranges, page_captures
+
+    tables = ingest.build_outputs(game_frontier(crawl_ranges(spark, sf0001)), page_captures(spark, sf0001))
+    for name in ("games", "player_stats", "team_stats"):
+        assert "Join" not in _plan(tables[name]), name
