@@ -1,7 +1,10 @@
 import hashlib
+import tracemalloc
 from collections import Counter
 
-from courtside.llm.repeated_spans import COVER, LENGTH, V, repeated_spans
+import numpy as np
+
+from courtside.llm.repeated_spans import COVER, LENGTH, SLICE_BYTES, V, fingerprints, repeated_spans
 from tests.llm.rows import ODD_TEXTS, documents, words
 
 PASSAGE = " ".join(words(1, 90))
@@ -49,5 +52,19 @@ def test_cover_has_every_difference():
     assert {(int(a) - int(b)) % V for a in COVER for b in COVER} == set(range(V))
 
 
+def test_fingerprints_depend_on_the_bytes_alone_and_take_little_memory():
+    once = np.random.default_rng(5).integers(0, 256, SLICE_BYTES + 1000, dtype=np.uint8)
+    data = np.tile(once, 20)
+    starts = np.arange(0, len(once) - LENGTH, 777)
+    all_starts = np.concatenate([starts + k * len(once) for k in range(20)])
+    tracemalloc.start()
+    found = fingerprints(data, all_starts, LENGTH)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(np.unique(found)) == len(starts)
+    assert (found.reshape(20, -1) == found[: len(starts)]).all()
+    assert peak < 10 * len(data)
+
+
 def test_empty_table(spark):
     assert repeated_spans(documents(spark, [])).count() == 0
