@@ -2,6 +2,7 @@ import time
 import duckdb
 import pytest
 
+from courtside.functions import html
 from courtside.functions.html import page_fields
 from tests.html_plain import plain_fields
 from tests import pages_fixture as fx
@@ -109,3 +110,12 @@ def test_cells_that_hold_each_other_are_read_or_given_up_quickly():
     rows = page_fields(table + "<tr>" * 250_000 + "<td>x")["tables"][0]["rows"]
     assert len(rows) == 250_000 and rows[-1] == ["x"]
     assert time.monotonic() - start < 10
+
+
+def test_a_run_of_plain_cells_is_one_token():
+    cells = ["a &amp; b", "", " c ", *map(str, range(500))]
+    run = "".join(f"<td>{cell}</td>" for cell in cells)
+    assert len(html._TOKEN.findall(run)) == 1
+    page = f'<div class="responsive-scroll"><table><tr>{run}<td><a>d</a>e</td><td>f</td></tr></table></div>'
+    (table,) = html.page_fields(page)["tables"]
+    assert table["rows"] == [["a & b", *cells[1:], "de", "f"]]
