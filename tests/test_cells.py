@@ -114,3 +114,15 @@ def test_played_at_ignores_the_session_time_zone(spark):
         assert _one(spark, cells.played_at_timestamp, "06/10/2023 - 24:00") is None
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_rows_widened_as_one_text_equal_cells_widened_one_by_one(spark):
+    texts = ["", "7", "O´X, A.", "Ñ, É.", " 1/2 5% ", "1/2 50,0%", "0/0 %%", "1/2 %5%6%%", "/ ", "a/b c/d", "1/2", "1 /2 3", "x\0y",
+             "1/2 3 4", "\u3000", "\xa05", "-3", "a b", "%", "1/2 \n5", "1//2 3", "1/2 5%\0", "\x1f1/1 1%", "$1/\\2 3"]
+    rows = [([t],) for t in texts] + [([a, b, "9"],) for a in texts for b in texts] + [([],), (None,), ([None, "1/2 3%"],)]
+    df = spark.createDataFrame(rows, "cells array<string>").select(
+        "cells",
+        cells.expand_raw_cells(F.col("cells")).alias("found"),
+        cells.expand_cells(F.transform("cells", cells.strip_text)).alias("expected"),
+    )
+    assert [r for r in df.collect() if r.found != r.expected] == []
